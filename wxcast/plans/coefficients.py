@@ -155,3 +155,47 @@ def seasonal_mos_fit(
     return pooled.select(
         *CELL, F.col("p_n").cast("long").alias("n_pooled"), F.array(w).alias("weights"), b.alias("bias")
     )
+
+
+# Reference SQL (DuckDB): brute-force statements that enumerate every
+# window offset, used to test the window-based jobs above.
+
+CIRCULAR_SMOOTH_SQL = """
+WITH c AS (SELECT DISTINCT ON (station_id, forecast_id, step_id) * FROM mos_coefficients)
+SELECT t.station_id, t.forecast_id, t.step_id, CAST(count(n.bias) AS INTEGER) AS n_cells, avg(n.bias) AS bias_smooth
+FROM c t JOIN c n ON n.station_id = t.station_id AND n.step_id = t.step_id
+ AND n.forecast_id IN ((t.forecast_id + 729) % 730, t.forecast_id, (t.forecast_id + 1) % 730)
+GROUP BY ALL
+"""
+
+COEFFICIENT_SMOOTH_2D_SQL = """
+WITH c AS (SELECT DISTINCT ON (station_id, forecast_id, step_id) * FROM mos_coefficients),
+o AS (SELECT t.station_id, t.forecast_id, t.step_id, (t.forecast_id + i - 1 + 730) % 730 AS f2,
+             greatest(0, least(80, t.step_id + j - 1)) AS k2
+      FROM c t CROSS JOIN range(3) a(i) CROSS JOIN range(3) b(j))
+SELECT o.station_id, o.forecast_id, o.step_id, avg(n.weights[1]) AS weight_smooth, avg(n.bias) AS bias_smooth
+FROM o JOIN c n ON n.station_id = o.station_id AND n.forecast_id = o.f2 AND n.step_id = o.k2
+GROUP BY ALL
+"""
+
+COEFFICIENT_VARIABILITY_SQL = """
+WITH c AS (SELECT DISTINCT ON (station_id, forecast_id, step_id) * FROM mos_coefficients),
+s AS (SELECT station_id, CAST(forecast_id % 2 AS INTEGER) AS cycle, step_id, stddev_pop(weights[1]) AS sw, stddev_pop(bias) AS sb
+      FROM c GROUP BY ALL)
+SELECT cycle, step_id, count(*) AS n_stations, avg(sw) AS std_weight, avg(sb) AS std_bias FROM s GROUP BY ALL
+"""
+
+ROLLING_MOS_PREDICT_SQL = """
+WITH c AS (SELECT DISTINCT ON (station_id, forecast_id, step_id) * FROM mos_coefficients),
+p AS (SELECT p.station, p.forecast_time, p.step_id, p.gdps_2t, s.station_id,
+             CASE WHEN hour(p.forecast_time) = 0 THEN 2 * (least(dayofyear(p.forecast_time), 365) - 1)
+                  WHEN hour(p.forecast_time) = 12 THEN 2 * (least(dayofyear(p.forecast_time), 365) - 1) + 1 END AS f
+      FROM pairs p JOIN stations s ON s.station = p.station WHERE p.gdps_2t IS NOT NULL),
+o AS (SELECT p.*, (p.f + 2 * (i - 30) + 7300) % 730 AS f2,
+             CASE WHEN p.step_id + 8 * (j - 1) < 0 OR p.step_id + 8 * (j - 1) > 80 THEN p.step_id ELSE p.step_id + 8 * (j - 1) END AS k2
+      FROM p CROSS JOIN range(61) a(i) CROSS JOIN range(3) b(j) WHERE p.f IS NOT NULL)
+SELECT o.station, o.forecast_time, o.step_id,
+       avg(CASE WHEN c.station_id IS NULL THEN o.gdps_2t ELSE c.weights[1] * o.gdps_2t + c.bias END) AS prediction
+FROM o LEFT JOIN c ON c.station_id = o.station_id AND c.forecast_id = o.f2 AND c.step_id = o.k2
+GROUP BY o.station, o.forecast_time, o.step_id
+"""

@@ -312,3 +312,82 @@ def backtest_scores(spark: SparkSession, root: str) -> DataFrame:
         F.avg(F.when(F.col("n") > 0, F.col("rmse"))).alias("rmse"),
     )
     return folds.unionByName(mean)
+
+
+# Reference SQL (DuckDB) of the jobs above, for tests.
+
+MONTHLY_DEBIAS_SQL = """
+WITH r AS (SELECT * FROM pairs WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL),
+c AS (SELECT station, month(forecast_time) AS m, step_id, avg(obs_2t - gdps_2t) AS corr FROM r
+      WHERE forecast_time < TIMESTAMPTZ '2020-07-01 00:00:00+00' GROUP BY ALL)
+SELECT r.station, r.forecast_time, r.step_id, r.gdps_2t, r.gdps_2t + c.corr AS corrected, r.obs_2t FROM r
+JOIN c ON c.station = r.station AND c.m = month(r.forecast_time) AND c.step_id = r.step_id
+WHERE r.forecast_time >= TIMESTAMPTZ '2020-07-01 00:00:00+00'
+"""
+
+YEARLY_MOS_SQL = """
+WITH r AS (SELECT station, CASE WHEN hour(forecast_time) = 12 THEN 1 ELSE 0 END AS cycle, step_id % 8 AS lead_cycle,
+                  gdps_2t AS x, obs_2t AS y FROM pairs
+           WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL AND forecast_time < TIMESTAMPTZ '2020-12-01 00:00:00+00'
+             AND hour(forecast_time) IN (0, 12))
+SELECT station, CAST(cycle AS INTEGER) AS cycle, CAST(lead_cycle AS INTEGER) AS lead_cycle, count(*) AS n,
+       CASE WHEN count(*) < 2 OR min(x) = max(x) THEN 1.0 ELSE regr_slope(y, x) END AS w,
+       CASE WHEN count(*) < 2 OR min(x) = max(x) THEN 0.0 ELSE regr_intercept(y, x) END AS b
+FROM r GROUP BY ALL
+"""
+
+MOS_TRAIN_TEST_SQL = """
+WITH r AS (SELECT *, hour(forecast_time) AS h, step_id % 8 AS lc,
+             CASE WHEN forecast_time >= TIMESTAMPTZ '2019-01-01 00:00:00+00' AND forecast_time < TIMESTAMPTZ '2020-07-01 00:00:00+00' THEN 'train'
+                  WHEN forecast_time >= TIMESTAMPTZ '2020-07-01 00:00:00+00' AND forecast_time < TIMESTAMPTZ '2020-12-01 00:00:00+00' THEN 'validation'
+                  WHEN forecast_time >= TIMESTAMPTZ '2020-12-01 00:00:00+00' AND forecast_time < TIMESTAMPTZ '2021-12-01 00:00:00+00' THEN 'test' END AS split
+           FROM pairs WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL),
+c AS (SELECT station, h, lc, CASE WHEN count(*) < 2 OR min(gdps_2t) = max(gdps_2t) THEN 1.0 ELSE regr_slope(obs_2t, gdps_2t) END AS w,
+             CASE WHEN count(*) < 2 OR min(gdps_2t) = max(gdps_2t) THEN 0.0 ELSE regr_intercept(obs_2t, gdps_2t) END AS b
+      FROM r WHERE split = 'train' GROUP BY ALL),
+s AS (SELECT r.split, r.obs_2t, r.gdps_2t, coalesce(c.w, 1.0) * r.gdps_2t + coalesce(c.b, 0.0) AS pred FROM r
+      LEFT JOIN c USING (station, h, lc) WHERE r.split IN ('validation', 'test')),
+names AS (SELECT * FROM (VALUES ('validation'), ('test')) t(split))
+SELECT names.split, count(s.obs_2t) AS n, sqrt(avg((s.gdps_2t - s.obs_2t) ^ 2)) AS rmse_raw,
+       sqrt(avg((s.pred - s.obs_2t) ^ 2)) AS rmse_corrected
+FROM names LEFT JOIN s USING (split) GROUP BY names.split
+"""
+
+CONSTANT_BASELINES_SQL = """
+WITH r AS (SELECT forecast_time, gdps_2t - obs_2t AS e FROM pairs WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL),
+t AS (SELECT avg(abs(e)) AS ma, quantile_cont(abs(e), 0.5) AS md FROM r WHERE forecast_time < TIMESTAMPTZ '2020-12-01 00:00:00+00'),
+b AS (SELECT 'zero' AS baseline, 0.0 AS e FROM t UNION ALL SELECT 'plus_mean_abs', ma FROM t UNION ALL SELECT 'minus_mean_abs', -ma FROM t
+      UNION ALL SELECT 'plus_median_abs', md FROM t UNION ALL SELECT 'minus_median_abs', -md FROM t)
+SELECT b.baseline, b.e, count(r.e) AS n, avg(abs(r.e - b.e)) AS mae, sqrt(avg((r.e - b.e) ^ 2)) AS rmse
+FROM b CROSS JOIN (SELECT * FROM r WHERE forecast_time >= TIMESTAMPTZ '2020-12-01 00:00:00+00') r GROUP BY b.baseline, b.e
+"""
+
+STATION_BASELINES_SQL = """
+WITH r AS (SELECT station, forecast_time, gdps_2t - obs_2t AS e FROM pairs WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL),
+s AS (SELECT station, abs(avg(e)) AS m, abs(quantile_cont(e, 0.5)) AS md FROM r
+      WHERE forecast_time < TIMESTAMPTZ '2020-12-01 00:00:00+00' GROUP BY station),
+t AS (SELECT r.e, coalesce(s.m, 0) AS m, coalesce(s.md, 0) AS md FROM r LEFT JOIN s USING (station)
+      WHERE r.forecast_time >= TIMESTAMPTZ '2020-12-01 00:00:00+00'),
+u AS (SELECT 'plus_mean' AS baseline, e - m AS d FROM t UNION ALL SELECT 'minus_mean', e + m FROM t
+      UNION ALL SELECT 'plus_median', e - md FROM t UNION ALL SELECT 'minus_median', e + md FROM t)
+SELECT baseline, count(*) AS n, avg(abs(d)) AS mae, sqrt(avg(d ^ 2)) AS rmse FROM u GROUP BY baseline
+"""
+
+PERSISTENCE_DEBIAS_SQL = """
+SELECT t.station, t.forecast_time, t.step_id,
+       t.gdps_2t - coalesce(sum(h.gdps_2t - h.obs_2t), 0) / 7 AS prediction
+FROM pairs t LEFT JOIN pairs h ON h.station = t.station AND h.step_id = t.step_id
+  AND h.forecast_time IN (t.forecast_time - INTERVAL 1 DAY, t.forecast_time - INTERVAL 2 DAY, t.forecast_time - INTERVAL 3 DAY,
+                          t.forecast_time - INTERVAL 4 DAY, t.forecast_time - INTERVAL 5 DAY, t.forecast_time - INTERVAL 6 DAY)
+  AND h.gdps_2t IS NOT NULL AND h.obs_2t IS NOT NULL AND h.obs_valid < t.forecast_time
+WHERE t.gdps_2t IS NOT NULL
+GROUP BY t.station, t.forecast_time, t.step_id, t.gdps_2t
+"""
+
+LAST_YEAR_BASELINE_SQL = """
+WITH r AS (SELECT *, strftime(forecast_time, '%m-%d') AS md, gdps_2t - obs_2t AS e FROM pairs
+           WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL),
+h AS (SELECT station, md, avg(e) AS e_hat FROM r WHERE forecast_time < TIMESTAMPTZ '2020-12-01 00:00:00+00' GROUP BY ALL)
+SELECT r.station, r.forecast_time, r.step_id, coalesce(h.e_hat, 0.0) AS e_hat FROM r LEFT JOIN h USING (station, md)
+WHERE r.forecast_time >= TIMESTAMPTZ '2020-12-01 00:00:00+00'
+"""

@@ -311,3 +311,100 @@ def distance_weighted_interp(spark: SparkSession, root: str) -> DataFrame:
     own = F.element_at("values", first["k"]).cast("double")
     value = F.when(~all_inside, F.lit(None).cast("double")).when(first["d"] == 0, own).otherwise(blend)
     return j.select("station", "forecast_time", "step_id", value.alias("value"))
+
+
+# Reference SQL (DuckDB): direct statements of the same results, for tests.
+
+_ARCHIVE_FILES = """
+f AS (SELECT DISTINCT store, path, size, split_part(path, '/', 1) AS region,
+             regexp_extract(path, '[^/]*$') AS base FROM grid_files WHERE store = 'archive'),
+g AS (SELECT *, CASE WHEN regexp_matches(base, '^CMC_glb_latlon\\.24x\\.24_[0-9]{10}_P[0-9]{3}\\.grib2$') THEN 1
+                     WHEN regexp_matches(base, '^CMC_glb_[0-9]{10}_P[0-9]{3}\\.grib2$') THEN 2 END AS scheme,
+             regexp_extract(base, '_([0-9]{10})_P([0-9]{3})\\.grib2$', 1) AS run_text,
+             CAST(regexp_extract(base, '_([0-9]{10})_P([0-9]{3})\\.grib2$', 2) AS INTEGER) AS step_hours FROM f),
+h AS (SELECT *, timezone('UTC', try_strptime(run_text, '%Y%m%d%H')) AS run FROM g WHERE scheme IS NOT NULL)
+"""
+
+GRID_FILE_CATALOG_SQL = "WITH" + _ARCHIVE_FILES + """
+SELECT region, run, step_hours, arg_min(path, (scheme, path)) AS path, arg_min(size, (scheme, path)) AS size
+FROM h WHERE run IS NOT NULL GROUP BY ALL
+"""
+
+RUN_COMPLETENESS_SQL = "WITH" + _ARCHIVE_FILES + """
+SELECT region, run, count(DISTINCT step_hours) AS n_steps, 81 - count(DISTINCT step_hours) AS missing,
+       count(DISTINCT CASE WHEN size < 50000000 THEN path END) AS n_small
+FROM h WHERE run IS NOT NULL GROUP BY ALL
+"""
+
+MISSING_RUNS_SQL = """
+WITH regions AS (SELECT DISTINCT split_part(path, '/', 1) AS region FROM grid_files),
+held AS (SELECT DISTINCT split_part(path, '/', 1) AS region, split_part(path, '/', 2) AS label FROM grid_files),
+exp AS (SELECT t AS run FROM range(TIMESTAMPTZ '2019-01-01 00:00:00+00', TIMESTAMPTZ '2021-11-30 12:00:01+00',
+        INTERVAL 12 HOUR) x(t))
+SELECT r.region, e.run FROM regions r CROSS JOIN exp e
+WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.region = r.region AND h.label = strftime(e.run, '%Y%m%d%H'))
+"""
+
+DUPLICATE_RUNS_SQL = """
+SELECT split_part(path, '/', 1) AS region, split_part(path, '/', 2) AS run_label FROM grid_files WHERE store = 'archive'
+INTERSECT
+SELECT split_part(path, '/', 1), split_part(path, '/', 2) FROM grid_files WHERE store = 'scratch'
+"""
+
+LIMIT_PER_RUN_SQL = """
+SELECT path FROM (SELECT DISTINCT path, split_part(path, '/', 1) AS a, split_part(path, '/', 2) AS b
+                  FROM grid_files WHERE store = 'archive')
+QUALIFY row_number() OVER (PARTITION BY a, b ORDER BY path) <= 3
+"""
+
+LEVEL_THIN_SQL = """
+SELECT path, message_no, short_name, level_type, level FROM grid_messages
+WHERE level_type <> 'isobaricInhPa' OR level IN (1000, 925, 850, 700, 500, 250)
+"""
+
+FIELD_MEAN_SQL = """
+WITH m AS (SELECT * FROM grid_messages WHERE short_name = '2t'
+           QUALIFY row_number() OVER (PARTITION BY forecast_time, step_id, geometry.lat0, geometry.lon0
+                                      ORDER BY message_no DESC, path DESC) = 1),
+v AS (SELECT step_id, unnest("values") AS x FROM m)
+SELECT step_id, count(*) AS n, avg(CAST(x AS DOUBLE)) AS mean_k FROM v GROUP BY step_id
+"""
+
+_T2M_AT_STATIONS = """
+st AS (SELECT station, latitude AS lat, CASE WHEN longitude < 0 THEN longitude + 360 ELSE longitude END AS lon FROM stations),
+m AS (SELECT * FROM grid_messages WHERE short_name = '2t'),
+s AS (SELECT st.station, m.path, m.message_no, m.forecast_time, m.step_id, m.geometry AS g, m."values" AS vals,
+             (st.lat - m.geometry.lat0) / m.geometry.dlat AS fy, (st.lon - m.geometry.lon0) / m.geometry.dlon AS fx
+      FROM st CROSS JOIN m),
+i AS (SELECT *, greatest(least(floor(fy), g.ny - 2), 0) AS y0, greatest(least(floor(fx), g.nx - 2), 0) AS x0 FROM s
+      WHERE fy >= 0 AND fy <= g.ny - 1 AND fx >= 0 AND fx <= g.nx - 1),
+b AS (SELECT station, forecast_time, step_id, message_no, path, g.lat0, g.lon0,
+        (1 - (fy - y0)) * ((1 - (fx - x0)) * CAST(vals[CAST(y0 * g.nx + x0 + 1 AS BIGINT)] AS DOUBLE)
+                           + (fx - x0) * CAST(vals[CAST(y0 * g.nx + x0 + 2 AS BIGINT)] AS DOUBLE))
+        + (fy - y0) * ((1 - (fx - x0)) * CAST(vals[CAST((y0 + 1) * g.nx + x0 + 1 AS BIGINT)] AS DOUBLE)
+                       + (fx - x0) * CAST(vals[CAST((y0 + 1) * g.nx + x0 + 2 AS BIGINT)] AS DOUBLE)) AS value FROM i),
+fc AS (SELECT station, forecast_time, step_id, value FROM b
+       QUALIFY row_number() OVER (PARTITION BY station, forecast_time, step_id, lat0, lon0
+                                  ORDER BY message_no DESC, path DESC) = 1)
+"""
+
+_CLEAN = """
+clean AS (SELECT * FROM metar_reports WHERE tmpf IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY station, valid ORDER BY fetched_at, fetch_id, line_no) = 1)
+"""
+
+BUILD_PAIRS_SQL = "WITH" + _T2M_AT_STATIONS + "," + _CLEAN + """,
+cand AS (SELECT fc.*, c.valid AS obs_valid, c.tmpf,
+                abs(epoch(c.valid) - epoch(fc.forecast_time + to_hours(3 * fc.step_id))) AS d
+         FROM fc JOIN clean c ON c.station = fc.station
+          AND c.valid BETWEEN fc.forecast_time + to_hours(3 * fc.step_id) - INTERVAL 20 MINUTE
+                          AND fc.forecast_time + to_hours(3 * fc.step_id) + INTERVAL 20 MINUTE)
+SELECT station, forecast_time, step_id, CAST(step_id AS BIGINT) * 10800 AS step, obs_valid,
+       (tmpf - 32) * 5 / 9 AS obs_2t, value - 273.15 AS gdps_2t
+FROM cand QUALIFY row_number() OVER (PARTITION BY station, forecast_time, step_id ORDER BY d, obs_valid) = 1
+"""
+
+EXACT_TIME_JOIN_SQL = "WITH" + _T2M_AT_STATIONS + "," + _CLEAN + """
+SELECT fc.station, fc.forecast_time, fc.step_id, (c.tmpf - 32) * 5 / 9 AS obs_2t, fc.value - 273.15 AS gdps_2t
+FROM fc JOIN clean c ON c.station = fc.station AND c.valid = fc.forecast_time + to_hours(3 * fc.step_id)
+"""

@@ -161,3 +161,52 @@ def split_station_gap(
     tr = p.where(in_range("forecast_time", *train)).select("station").distinct()
     te = p.where(in_range("forecast_time", *test)).select("station").distinct()
     return tr.join(te, "station", "left_anti")
+
+
+# Reference SQL (DuckDB) of the jobs above, for tests.
+
+STATION_TIMESPAN_SQL = """
+SELECT station, min(forecast_time) AS first_run, max(forecast_time) AS last_run, count(*) AS n_rows,
+       count(DISTINCT forecast_time) AS n_runs FROM pairs GROUP BY station
+"""
+
+MIN_SUPPORT_FILTER_SQL = """
+SELECT station, forecast_time, step_id FROM pairs
+WHERE station IN (SELECT station FROM pairs GROUP BY station HAVING count(*) > 1400)
+"""
+
+RUN_SPACING_SQL = """
+WITH r AS (SELECT DISTINCT station, forecast_time FROM pairs),
+g AS (SELECT station, CAST(floor((epoch(forecast_time) - epoch(lag(forecast_time) OVER (PARTITION BY station ORDER BY forecast_time))) / 3600) AS BIGINT) AS gap_hours FROM r)
+SELECT station, gap_hours, count(*) AS n FROM g WHERE gap_hours IS NOT NULL GROUP BY ALL
+"""
+
+TIME_KEYS_SQL = """
+SELECT station, forecast_time, step_id, forecast_time + to_seconds(step) AS valid, CAST(step // 3600 AS BIGINT) AS lead_hours,
+       CAST(hour(forecast_time) AS INTEGER) AS run_hour,
+       CAST(CASE WHEN hour(forecast_time) = 0 THEN 2 * (least(dayofyear(forecast_time), 365) - 1)
+                 WHEN hour(forecast_time) = 12 THEN 2 * (least(dayofyear(forecast_time), 365) - 1) + 1 END AS INTEGER) AS forecast_id,
+       CAST(CASE WHEN forecast_time < TIMESTAMPTZ '2019-07-03 00:00:00+00' THEN 0
+                 WHEN forecast_time < TIMESTAMPTZ '2021-12-01 00:00:00+00' THEN 1 ELSE 2 END AS INTEGER) AS model_version
+FROM pairs
+"""
+
+STATION_ENCODE_SQL = """
+WITH d AS (SELECT station, CAST(row_number() OVER (ORDER BY station) - 1 AS INTEGER) AS idx FROM (SELECT DISTINCT station FROM stations))
+SELECT p.station, CAST(coalesce(d.idx, -1) AS INTEGER) AS station_idx FROM (SELECT DISTINCT station FROM pairs) p
+LEFT JOIN d ON d.station = p.station
+"""
+
+PENDING_WORK_SQL = """
+WITH runs AS (SELECT t AS forecast_time FROM range(TIMESTAMPTZ '2021-01-01 00:00:00+00', TIMESTAMPTZ '2021-02-01 00:00:00+00',
+              INTERVAL 12 HOUR) x(t)),
+items AS (SELECT forecast_time, CAST(s AS INTEGER) AS step_id FROM runs CROSS JOIN range(81) y(s))
+SELECT * FROM items i WHERE NOT EXISTS (SELECT 1 FROM pairs p WHERE p.forecast_time = i.forecast_time AND p.step_id = i.step_id)
+"""
+
+STATION_HOUR_PIVOT_SQL = """
+WITH v AS (SELECT station, hour(forecast_time + to_seconds(step)) AS h FROM pairs)
+SELECT station, count_if(h = 0) AS h00, count_if(h = 3) AS h03, count_if(h = 6) AS h06, count_if(h = 9) AS h09,
+       count_if(h = 12) AS h12, count_if(h = 15) AS h15, count_if(h = 18) AS h18, count_if(h = 21) AS h21
+FROM v GROUP BY station
+"""

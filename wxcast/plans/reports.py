@@ -227,3 +227,76 @@ def metar_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def observed_celsius(df: DataFrame) -> DataFrame:
     return df.withColumn("obs_2t", fahrenheit_to_celsius(F.col("tmpf")))
+
+
+# Reference SQL (DuckDB): direct, unoptimised statements of the same results.
+
+_CLEAN_REPORTS = """
+clean AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station, valid
+          ORDER BY fetched_at, fetch_id, line_no) AS rn FROM metar_reports WHERE tmpf IS NOT NULL) WHERE rn = 1)
+"""
+
+OBSERVATION_DEDUP_SQL = "WITH" + _CLEAN_REPORTS + "SELECT station, valid, tmpf, fetch_id, line_no FROM clean"
+
+DAILY_OBS_COUNTS_SQL = "WITH" + _CLEAN_REPORTS + """,
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2020-10-01', DATE '2021-01-01', INTERVAL 1 DAY) t(d)),
+st AS (SELECT DISTINCT station FROM clean),
+cnt AS (SELECT station, CAST(valid AS DATE) AS day, count(*) AS n FROM clean GROUP BY ALL)
+SELECT st.station, days.day, coalesce(cnt.n, 0) AS n, coalesce(cnt.n, 0) < 8 AS low
+FROM st CROSS JOIN days LEFT JOIN cnt ON cnt.station = st.station AND cnt.day = days.day
+"""
+
+STATION_COVERAGE_SQL = "WITH" + _CLEAN_REPORTS + """,
+d AS (SELECT station, CAST(valid AS DATE) AS day, count(*) AS n FROM clean
+      WHERE (minute(valid) <= 10 OR minute(valid) >= 50)
+        AND CAST(valid AS DATE) BETWEEN DATE '2020-10-01' AND DATE '2020-12-31' GROUP BY ALL),
+c AS (SELECT station, count(*) AS covered FROM d WHERE n > 8 GROUP BY station)
+SELECT s.station, coalesce(c.covered, 0) / 92.0 AS coverage, coalesce(c.covered, 0) / 92.0 > 0.995 AS selected
+FROM stations s LEFT JOIN c ON c.station = s.station
+"""
+
+NEAREST_OBS_GAP_SQL = "WITH" + _CLEAN_REPORTS + """,
+axis AS (SELECT t AS time FROM range(TIMESTAMPTZ '2020-10-01 03:00:00+00', TIMESTAMPTZ '2021-01-01 00:00:00+00',
+         INTERVAL 3 HOUR) r(t)),
+st AS (SELECT DISTINCT station FROM clean)
+SELECT st.station, axis.time,
+       CAST(min(abs(epoch(c.valid) - epoch(axis.time))) / 60 AS BIGINT) AS gap_minutes
+FROM st CROSS JOIN axis JOIN clean c ON c.station = st.station
+GROUP BY ALL
+"""
+
+GAP_STATISTICS_SQL = "WITH g AS (" + NEAREST_OBS_GAP_SQL + """)
+SELECT station, count_if(gap_minutes > 5) AS gt_5m, count_if(gap_minutes > 10) AS gt_10m,
+       count_if(gap_minutes > 15) AS gt_15m, count_if(gap_minutes > 20) AS gt_20m, count_if(gap_minutes > 60) AS gt_60m,
+       count_if(gap_minutes > 120) AS gt_120m, count_if(gap_minutes > 360) AS gt_6h, count_if(gap_minutes > 720) AS gt_12h,
+       count_if(gap_minutes > 1440) AS gt_24h
+FROM g GROUP BY station
+"""
+
+MATCH_RATE_SQL = """
+WITH r AS (SELECT DISTINCT station, valid FROM metar_reports WHERE tmpf IS NOT NULL),
+axis AS (SELECT t AS time FROM range(TIMESTAMPTZ '2020-10-01 00:00:00+00', TIMESTAMPTZ '2021-01-01 00:00:00+00',
+         INTERVAL 3 HOUR) x(t)),
+m AS (SELECT DISTINCT s.station, axis.time FROM stations s CROSS JOIN axis JOIN r ON r.station = s.station
+      AND abs(epoch(r.valid) - epoch(axis.time)) <= 1200)
+SELECT s.station, 736 AS n_times, 736 - count(m.time) AS n_unmatched, (736 - count(m.time)) / 736.0 AS unmatched_share,
+       (736 - count(m.time)) / 736.0 > 0.01 AS flagged
+FROM stations s LEFT JOIN m ON m.station = s.station GROUP BY s.station
+"""
+
+RANGE_CHECK_SQL = """
+SELECT DISTINCT fetch_id, line_no, rule, station, valid FROM (
+  SELECT *, 'wind_above_400' AS rule FROM metar_reports WHERE sknt > 400
+  UNION ALL SELECT *, 'temperature_below_minus_600' FROM metar_reports WHERE tmpf < -600
+  UNION ALL SELECT *, 'negative_elevation' FROM metar_reports WHERE elevation < 0)
+"""
+
+VALUE_FREQUENCY_SQL = "SELECT skyc1 AS value, count(*) AS n FROM metar_reports GROUP BY skyc1"
+
+STATION_CATALOG_EXPORT_SQL = """
+SELECT station, arg_min(lat, (valid, fetched_at, fetch_id, line_no)) AS latitude,
+       arg_min(lon, (valid, fetched_at, fetch_id, line_no)) AS longitude,
+       arg_min(elevation, (valid, fetched_at, fetch_id, line_no)) AS elevation,
+       count(DISTINCT valid) AS n_times, min(valid) AS first_valid, max(valid) AS last_valid
+FROM metar_reports GROUP BY station
+"""

@@ -183,3 +183,27 @@ def training_length_folds(
         split = test_start - timedelta(days=n_val)
         parts += [FoldPart(length, "train", begin, split), FoldPart(length, "validation", split, test_start)]
     return fold_summary(spark, load_pairs(spark, root), parts).withColumnRenamed("fold", "train_days")
+
+
+# Reference SQL (DuckDB) of the jobs above, for tests.
+
+FIXED_SIZE_BATCHES_SQL = """
+SELECT station, forecast_time, step_id,
+       CAST((row_number() OVER (ORDER BY forecast_time, station, step_id) - 1) // 10000 AS BIGINT) AS batch_id FROM pairs
+"""
+
+HISTORY_WINDOW_SQL = """
+WITH o AS (SELECT t.station, t.forecast_time, t.step_id, i,
+                  (SELECT h.gdps_2t - h.obs_2t FROM pairs h WHERE h.station = t.station AND h.step_id = t.step_id
+                     AND h.forecast_time = t.forecast_time - to_days(CAST(30 - i AS INTEGER)) AND h.obs_valid < t.forecast_time) AS v
+           FROM pairs t CROSS JOIN range(30) r(i))
+SELECT station, forecast_time, step_id, list(v ORDER BY i) AS history FROM o GROUP BY ALL
+"""
+
+CALENDAR_FOLDS_SQL = """
+WITH s AS (SELECT CAST(i AS INTEGER) AS fold, TIMESTAMPTZ '2020-12-01 00:00:00+00' + to_months(CAST(i AS INTEGER)) AS start FROM range(12) x(i)),
+parts AS (SELECT fold, 'train' AS part, start - INTERVAL 1 DAY - INTERVAL 90 DAY AS a, start - INTERVAL 1 DAY AS b FROM s
+          UNION ALL SELECT fold, 'test', start, start + INTERVAL 30 DAY FROM s)
+SELECT fold, part, count(p.forecast_time) AS n, min(p.forecast_time) AS first_run, max(p.forecast_time) AS last_run
+FROM parts LEFT JOIN pairs p ON p.forecast_time >= parts.a AND p.forecast_time < parts.b GROUP BY fold, part
+"""

@@ -254,3 +254,60 @@ def diurnal_station_flag(spark: SparkSession, root: str, threshold: int = 30) ->
     )
 
 
+
+
+# Reference SQL (DuckDB, tables as views named like the tables): the same
+# results written in the most direct form, used to test the jobs above.
+
+ERROR_BY_LEAD_SQL = """
+SELECT step_id, CAST(hour(forecast_time) AS INTEGER) AS run_hour, CAST(3 * step_id AS INTEGER) AS lead_hours,
+       count(*) AS n, avg(gdps_2t - obs_2t) AS bias, avg(abs(gdps_2t - obs_2t)) AS mae,
+       avg((gdps_2t - obs_2t) ^ 2) AS mse, sqrt(avg((gdps_2t - obs_2t) ^ 2)) AS rmse
+FROM pairs WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL
+GROUP BY ALL
+"""
+
+ERROR_BY_DIMENSION_SQL = """
+SELECT station, strftime(forecast_time, '%Y-%m') AS month, count(*) AS n, avg(gdps_2t - obs_2t) AS bias,
+       avg(abs(gdps_2t - obs_2t)) AS mae, sqrt(avg((gdps_2t - obs_2t) ^ 2)) AS rmse
+FROM pairs WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL
+GROUP BY ALL
+"""
+
+SKILL_SCORE_SQL = """
+WITH r AS (SELECT * FROM pairs WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL),
+c AS (SELECT station, month(forecast_time) AS m, step_id, avg(obs_2t - gdps_2t) AS corr
+      FROM r WHERE forecast_time < TIMESTAMPTZ '2020-12-01 00:00:00+00' GROUP BY ALL),
+s AS (SELECT r.step_id, r.gdps_2t, r.obs_2t, r.gdps_2t + c.corr AS corrected FROM r
+      JOIN c ON r.station = c.station AND month(r.forecast_time) = c.m AND r.step_id = c.step_id
+      WHERE r.forecast_time >= TIMESTAMPTZ '2020-12-01 00:00:00+00')
+SELECT step_id, count(*) AS n, avg((gdps_2t - obs_2t) ^ 2) AS mse_raw, avg((corrected - obs_2t) ^ 2) AS mse_corrected,
+       CASE WHEN avg((gdps_2t - obs_2t) ^ 2) = 0 THEN NULL
+            ELSE 1 - avg((corrected - obs_2t) ^ 2) / avg((gdps_2t - obs_2t) ^ 2) END AS skill
+FROM s GROUP BY step_id
+"""
+
+ERROR_HISTOGRAM_SQL = """
+WITH e AS (SELECT gdps_2t - obs_2t AS err FROM pairs WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL),
+b AS (SELECT CAST(i AS INTEGER) AS bin FROM range(40) t(i))
+SELECT b.bin, CAST(-20 + b.bin AS DOUBLE) AS lower, CAST(-19 + b.bin AS DOUBLE) AS upper,
+       (SELECT count(*) FROM e WHERE (err >= -20 + b.bin AND err < -19 + b.bin) OR (b.bin = 39 AND err = 20)) AS n
+FROM b
+"""
+
+COLUMN_SUMMARY_SQL = """
+WITH u AS (UNPIVOT (SELECT latitude, longitude, elevation, obs_2t, obs_2d, obs_10si, obs_prmsl, obs_10wdir, obs_2r,
+       obs_p01i, gdps_2t, gdps_2d, gdps_10si, gdps_10wdir, gdps_10u, gdps_10v, gdps_prmsl, gdps_2r, gdps_prate,
+       gdps_hpbl, gdps_al, gdps_thick, gdps_t_850, gdps_t_500, gdps_gh_1000, gdps_gh_850, gdps_gh_500, gdps_q_850,
+       gdps_q_500, gdps_u_500, gdps_v_500 FROM pairs) ON COLUMNS(*) INTO NAME column_name VALUE v)
+SELECT column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM u GROUP BY column_name
+"""
+
+WORST_STATIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY rmse DESC, station) AS INTEGER) AS rank, station, n, rmse FROM (
+  SELECT station, count(*) AS n, sqrt(avg((gdps_2t - obs_2t) ^ 2)) AS rmse FROM pairs
+  WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL GROUP BY station)
+QUALIFY rank <= 10
+"""
