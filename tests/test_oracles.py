@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from tests.conftest import normalized_rows
+from tests.conftest import data_root, normalized_rows
 from wxcast.plans import coefficients, correctors, grids, pair_audit, reports, training, verification
 
 TABLES = [
@@ -73,10 +73,12 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_reference_sql(spark, name, folder):
+    root = os.path.join(data_root(), folder)
     job, sql = CASES[name]
-    got = normalized_rows(job(spark, sf001).collect(), 6)
-    want = normalized_rows(duck(sf001).execute(sql).fetchall(), 6)
+    got = normalized_rows(job(spark, root).collect(), 6)
+    want = normalized_rows(duck(root).execute(sql).fetchall(), 6)
     assert len(got) == len(want), f"{name}: {len(got)} rows, reference {len(want)}"
     assert got == want
