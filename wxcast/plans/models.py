@@ -70,7 +70,12 @@ def fit_boosted_trees(pairs: DataFrame, features: list[str] | None = None, seed:
 
 
 def boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    _, scored, _, _ = fit_boosted_trees(load_pairs(spark, root))
+    features = [f"gdps_{f}" for f in FORECAST_FIELDS if f != "hpbl"]
+    pairs = load_pairs(spark, root)
+    usable = _complete(pairs, features).where(in_range("forecast_time", None, TREE_SPLIT["train_end"]))
+    if not usable.head(1):
+        return pairs.select(*KEY, F.lit(None).cast("double").alias("predicted_error")).limit(0)
+    _, scored, _, _ = fit_boosted_trees(pairs, features)
     return scored.select(*KEY, F.col("prediction").alias("predicted_error"))
 
 
@@ -80,11 +85,13 @@ def random_forest(spark: SparkSession, root: str, n_trees: int = 100, split: str
 
     features = [f"gdps_{f}" for f in FORECAST_FIELDS]
     rows = _assembled(_complete(load_pairs(spark, root), features), features)
+    train = rows.where(in_range("forecast_time", None, split))
+    test = rows.where(in_range("forecast_time", split, None))
+    if not train.head(1):
+        return test.select(*KEY, F.lit(None).cast("double").alias("predicted_error")).limit(0)
     rf = RandomForestRegressor(labelCol="label", featuresCol="features", numTrees=n_trees, seed=seed)
-    model = rf.fit(rows.where(in_range("forecast_time", None, split)))
-    return model.transform(rows.where(in_range("forecast_time", split, None))).select(
-        *KEY, F.col("prediction").alias("predicted_error")
-    )
+    model = rf.fit(train)
+    return model.transform(test).select(*KEY, F.col("prediction").alias("predicted_error"))
 
 
 # Inputs of the per-station linear error model.
