@@ -217,6 +217,37 @@ def build_pairs(spark: SparkSession, root: str) -> DataFrame:
     return pair_forecasts(fc, read_table(spark, root, "metar_reports"))
 
 
+class UnmatchedRunsError(RuntimeError):
+    """Runs whose forecasts found no report at all; their pairs were not written."""
+
+    def __init__(self, runs):
+        super().__init__(f"{len(runs)} run(s) without any matching report: {sorted(runs)[:10]}")
+        self.runs = runs
+
+
+def backfill_pairs(spark: SparkSession, messages: DataFrame, reports: DataFrame, stations: DataFrame, store: str) -> int:
+    """Build and write the pairs of every run not yet in ``store``; returns the runs written.
+
+    Runs already written are skipped (the store is partitioned by run date
+    and hour and each run is replaced alone).  Runs without any match are
+    reported by raising ``UnmatchedRunsError`` after the others are written.
+    """
+    from wxcast.sources.pairs import write_pairs, written_runs
+
+    todo = conform(messages, MESSAGES_SCHEMA).join(written_runs(spark, store), "forecast_time", "left_anti")
+    pairs = pair_forecasts(t2m_at_stations(todo, stations), reports).cache()
+    runs = todo.select("forecast_time").distinct()
+    matched = pairs.select("forecast_time").distinct()
+    unmatched = [r.forecast_time for r in runs.join(matched, "forecast_time", "left_anti").collect()]
+    n_runs = matched.count()
+    if n_runs:
+        write_pairs(pairs, store)
+    pairs.unpersist()
+    if unmatched:
+        raise UnmatchedRunsError(unmatched)
+    return n_runs
+
+
 def exact_time_join(spark: SparkSession, root: str) -> DataFrame:
     """Reports made exactly at a forecast valid time, paired with every run valid then."""
     fc = t2m_at_stations(messages_table(spark, root), read_table(spark, root, "stations")).withColumn(
