@@ -60,6 +60,16 @@ CASES = {
     "fixed_size_batches": (training.fixed_size_batches, training.FIXED_SIZE_BATCHES_SQL),
     "history_window": (training.history_window, training.HISTORY_WINDOW_SQL),
     "calendar_folds": (training.calendar_folds, training.CALENDAR_FOLDS_SQL),
+    "resample_observations": (reports.resample_observations, reports.RESAMPLE_OBSERVATIONS_SQL),
+    "station_series": (reports.station_series, reports.STATION_SERIES_SQL),
+    "null_profile": (reports.null_profile, reports.NULL_PROFILE_SQL),
+    "station_quality_select": (reports.station_quality_select, reports.STATION_QUALITY_SELECT_SQL),
+    "bilinear_at_stations": (grids.bilinear_at_stations, grids.BILINEAR_AT_STATIONS_SQL),
+    "grid_scan": (grids.grid_scan, grids.GRID_SCAN_SQL),
+    "grid_decimate": (grids.grid_decimate, grids.GRID_DECIMATE_SQL),
+    "field_difference": (grids.field_difference, grids.FIELD_DIFFERENCE_SQL),
+    "nearest_grid_node": (grids.nearest_grid_node, grids.NEAREST_GRID_NODE_SQL),
+    "spacetime_interp": (grids.spacetime_interp, grids.SPACETIME_INTERP_SQL),
 }
 
 

@@ -439,3 +439,81 @@ EXACT_TIME_JOIN_SQL = "WITH" + _T2M_AT_STATIONS + "," + _CLEAN + """
 SELECT fc.station, fc.forecast_time, fc.step_id, (c.tmpf - 32) * 5 / 9 AS obs_2t, fc.value - 273.15 AS gdps_2t
 FROM fc JOIN clean c ON c.station = fc.station AND c.valid = fc.forecast_time + to_hours(3 * fc.step_id)
 """
+
+_LABELLED_AT_STATIONS = """
+st AS (SELECT station, latitude AS lat, CASE WHEN longitude < 0 THEN longitude + 360 ELSE longitude END AS lon FROM stations),
+m AS (SELECT *, CASE WHEN short_name IN ('al','hpbl','prate','prmsl','thick','10si','10wdir','10u','10v','2d','2r','2t') THEN short_name
+                     WHEN level_type = 'isobaricInhPa' AND ((short_name IN ('t','q') AND level IN (850, 500))
+                          OR (short_name = 'gh' AND level IN (1000, 850, 500)) OR (short_name IN ('u','v') AND level = 500))
+                     THEN short_name || '_' || CAST(level AS VARCHAR) END AS field FROM grid_messages),
+s AS (SELECT st.station, m.path, m.message_no, m.forecast_time, m.step_id, m.field, m.geometry AS g, m."values" AS vals,
+             (st.lat - m.geometry.lat0) / m.geometry.dlat AS fy, (st.lon - m.geometry.lon0) / m.geometry.dlon AS fx
+      FROM st CROSS JOIN m WHERE m.field IS NOT NULL),
+i AS (SELECT *, greatest(least(floor(fy), g.ny - 2), 0) AS y0, greatest(least(floor(fx), g.nx - 2), 0) AS x0 FROM s
+      WHERE fy >= 0 AND fy <= g.ny - 1 AND fx >= 0 AND fx <= g.nx - 1),
+b AS (SELECT station, forecast_time, step_id, field, message_no, path, g.lat0, g.lon0,
+        (1 - (fy - y0)) * ((1 - (fx - x0)) * CAST(vals[CAST(y0 * g.nx + x0 + 1 AS BIGINT)] AS DOUBLE)
+                           + (fx - x0) * CAST(vals[CAST(y0 * g.nx + x0 + 2 AS BIGINT)] AS DOUBLE))
+        + (fy - y0) * ((1 - (fx - x0)) * CAST(vals[CAST((y0 + 1) * g.nx + x0 + 1 AS BIGINT)] AS DOUBLE)
+                       + (fx - x0) * CAST(vals[CAST((y0 + 1) * g.nx + x0 + 2 AS BIGINT)] AS DOUBLE)) AS value FROM i)
+"""
+
+BILINEAR_AT_STATIONS_SQL = "WITH" + _LABELLED_AT_STATIONS + """
+SELECT station, forecast_time, step_id, field, value FROM b
+QUALIFY row_number() OVER (PARTITION BY station, forecast_time, step_id, lat0, lon0, field ORDER BY message_no DESC, path DESC) = 1
+"""
+
+GRID_SCAN_SQL = """
+WITH m AS (SELECT *, CASE WHEN short_name IN ('al','hpbl','prate','prmsl','thick','10si','10wdir','10u','10v','2d','2r','2t') THEN short_name
+                     WHEN level_type = 'isobaricInhPa' AND ((short_name IN ('t','q') AND level IN (850, 500))
+                          OR (short_name = 'gh' AND level IN (1000, 850, 500)) OR (short_name IN ('u','v') AND level = 500))
+                     THEN short_name || '_' || CAST(level AS VARCHAR) END AS field FROM grid_messages),
+w AS (SELECT * FROM m WHERE field IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY forecast_time, step_id, geometry.lat0, geometry.lon0, field
+                                 ORDER BY message_no DESC, path DESC) = 1),
+v AS (SELECT forecast_time, step_id, field, geometry AS g, unnest("values") AS value, unnest(range(len("values"))) AS k FROM w)
+SELECT forecast_time, step_id, field, g.lat0 + (k // g.nx) * g.dlat AS latitude, g.lon0 + (k % g.nx) * g.dlon AS longitude,
+       CAST(value AS DOUBLE) AS value FROM v
+"""
+
+GRID_DECIMATE_SQL = """
+WITH v AS (SELECT path, message_no, geometry AS g, unnest("values") AS value, unnest(range(len("values"))) AS k
+           FROM grid_messages WHERE short_name = '2t')
+SELECT path, message_no, CAST(k // g.nx AS INTEGER) AS y, CAST(k % g.nx AS INTEGER) AS x, CAST(value AS DOUBLE) AS value
+FROM v WHERE (k // g.nx) % 10 = 0 AND (k % g.nx) % 10 = 0
+"""
+
+FIELD_DIFFERENCE_SQL = """
+WITH f AS (SELECT DISTINCT forecast_time, geometry.lat0 AS lat0, geometry.lon0 AS lon0, step_id,
+                  short_name || ':' || level_type || ':' || CAST(level AS VARCHAR) AS field FROM grid_messages),
+a AS (SELECT * FROM f WHERE step_id = 0), z AS (SELECT * FROM f WHERE step_id = 80),
+runs AS (SELECT DISTINCT forecast_time, lat0, lon0 FROM a INTERSECT SELECT DISTINCT forecast_time, lat0, lon0 FROM z)
+SELECT r.forecast_time, r.lat0, r.lon0, a.field, 'step_0' AS only_in FROM runs r JOIN a USING (forecast_time, lat0, lon0)
+WHERE NOT EXISTS (SELECT 1 FROM z WHERE z.forecast_time = r.forecast_time AND z.lat0 = r.lat0 AND z.lon0 = r.lon0 AND z.field = a.field)
+UNION ALL
+SELECT r.forecast_time, r.lat0, r.lon0, z.field, 'step_80' FROM runs r JOIN z USING (forecast_time, lat0, lon0)
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.forecast_time = r.forecast_time AND a.lat0 = r.lat0 AND a.lon0 = r.lon0 AND a.field = z.field)
+"""
+
+NEAREST_GRID_NODE_SQL = """
+WITH g AS (SELECT DISTINCT geometry AS g FROM grid_messages),
+nodes AS (SELECT DISTINCT g.lat0 + y * g.dlat AS node_lat, g.lon0 + x * g.dlon AS node_lon
+          FROM g CROSS JOIN range(g.ny) a(y) CROSS JOIN range(g.nx) b(x)),
+st AS (SELECT station, latitude AS lat, CASE WHEN longitude < 0 THEN longitude + 360 ELSE longitude END AS lon FROM stations)
+SELECT station, node_lat, node_lon, sqrt((lat - node_lat) ^ 2 + (lon - node_lon) ^ 2) AS distance
+FROM st CROSS JOIN nodes
+QUALIFY row_number() OVER (PARTITION BY station ORDER BY sqrt((lat - node_lat) ^ 2 + (lon - node_lon) ^ 2), node_lat, node_lon) = 1
+"""
+
+SPACETIME_INTERP_SQL = "WITH" + _T2M_AT_STATIONS + "," + _CLEAN + """,
+r AS (SELECT c.station, c.valid, c.tmpf FROM clean c WHERE c.station IN (SELECT station FROM stations)),
+runs AS (SELECT DISTINCT station, forecast_time FROM fc),
+x AS (SELECT r.*, runs.forecast_time, (epoch(r.valid) - epoch(runs.forecast_time)) / 3600.0 AS h FROM r
+      JOIN runs ON runs.station = r.station AND runs.forecast_time <= r.valid AND r.valid <= runs.forecast_time + INTERVAL 240 HOUR),
+y AS (SELECT *, CAST(floor(h / 3) AS INTEGER) AS s0, ((epoch(valid) - epoch(forecast_time)) - 10800 * floor(h / 3)) / 10800 AS w FROM x)
+SELECT y.station, y.valid, y.forecast_time, (y.tmpf - 32) * 5 / 9 AS obs_2t,
+       CASE WHEN y.w = 0 THEN a.value ELSE a.value * (1 - y.w) + b.value * y.w END - 273.15 AS value_c
+FROM y JOIN fc a ON a.station = y.station AND a.forecast_time = y.forecast_time AND a.step_id = y.s0
+LEFT JOIN fc b ON b.station = y.station AND b.forecast_time = y.forecast_time AND b.step_id = y.s0 + 1
+WHERE (y.w = 0 OR b.value IS NOT NULL) AND a.value IS NOT NULL
+"""

@@ -300,3 +300,42 @@ SELECT station, arg_min(lat, (valid, fetched_at, fetch_id, line_no)) AS latitude
        count(DISTINCT valid) AS n_times, min(valid) AS first_valid, max(valid) AS last_valid
 FROM metar_reports GROUP BY station
 """
+
+RESAMPLE_OBSERVATIONS_SQL = "WITH" + _CLEAN_REPORTS + """,
+axis AS (SELECT t AS time FROM range(TIMESTAMPTZ '2020-10-01 03:00:00+00', TIMESTAMPTZ '2021-01-01 00:00:00+00',
+         INTERVAL 3 HOUR) r(t)),
+st AS (SELECT DISTINCT station FROM clean),
+b AS (SELECT st.station, axis.time,
+        (SELECT max(valid) FROM clean c WHERE c.station = st.station AND c.valid <= axis.time) AS tp,
+        (SELECT min(valid) FROM clean c WHERE c.station = st.station AND c.valid >= axis.time) AS tn
+      FROM st CROSS JOIN axis)
+SELECT b.station, b.time,
+  CASE WHEN tp IS NULL OR tn IS NULL THEN NULL WHEN tp = tn THEN p.tmpf
+       ELSE p.tmpf + (n.tmpf - p.tmpf) * ((epoch(b.time) - epoch(tp)) / (epoch(tn) - epoch(tp))) END AS tmpf,
+  CASE WHEN tp IS NULL OR tn IS NULL THEN NULL
+       WHEN epoch(b.time) - epoch(tp) <= epoch(tn) - epoch(b.time) THEN p.p01i ELSE n.p01i END AS p01i
+FROM b LEFT JOIN clean p ON p.station = b.station AND p.valid = b.tp
+       LEFT JOIN clean n ON n.station = b.station AND n.valid = b.tn
+"""
+
+STATION_SERIES_SQL = "WITH" + _CLEAN_REPORTS + """
+SELECT station, count(*) AS n, list({'valid': valid, 'tmpf': tmpf} ORDER BY valid) AS series FROM clean GROUP BY station
+"""
+
+_REPORT_COLUMNS = [
+    ("station", False), ("valid", False), ("lon", True), ("lat", True), ("elevation", True), ("tmpf", True),
+    ("dwpf", True), ("relh", True), ("drct", True), ("sknt", True), ("p01i", True), ("alti", True), ("mslp", True),
+    ("vsby", True), ("gust", True), ("skyc1", False), ("skyc2", False), ("skyl1", True), ("skyl2", True),
+    ("wxcodes", False), ("ice_accretion_1hr", True), ("peak_wind_gust", True), ("peak_wind_drct", True),
+    ("peak_wind_time", False), ("feel", True), ("metar", False), ("fetch_id", False), ("line_no", False),
+    ("fetched_at", False),
+]
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count_if({c} IS NULL{f' OR isnan({c})' if d else ''}) AS n_null, "
+    f"count_if({c} IS NULL{f' OR isnan({c})' if d else ''}) / count(*) AS ratio FROM metar_reports"
+    for c, d in _REPORT_COLUMNS
+)
+
+STATION_QUALITY_SELECT_SQL = "WITH s AS (" + GAP_STATISTICS_SQL + """)
+SELECT station FROM s WHERE gt_24h = 0 AND gt_60m < 48 AND gt_12h < 2
+"""
