@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from tests.conftest import data_root, normalized_rows
-from wxcast.plans import coefficients, correctors, grids, pair_audit, reports, training, verification
+from wxcast.plans import coefficients, correctors, experiments, grids, pair_audit, reports, stations, training, verification
 
 TABLES = [
     "stations", "metar_reports", "metar_fetches", "pairs", "grid_messages", "grid_files", "swob_docs",
@@ -70,6 +70,30 @@ CASES = {
     "field_difference": (grids.field_difference, grids.FIELD_DIFFERENCE_SQL),
     "nearest_grid_node": (grids.nearest_grid_node, grids.NEAREST_GRID_NODE_SQL),
     "spacetime_interp": (grids.spacetime_interp, grids.SPACETIME_INTERP_SQL),
+    "error_correlation": (verification.error_correlation, verification.ERROR_CORRELATION_SQL),
+    "error_by_quantile": (verification.error_by_quantile, verification.ERROR_BY_QUANTILE_SQL),
+    "error_spatial_trend": (verification.error_spatial_trend, verification.ERROR_SPATIAL_TREND_SQL),
+    "wind_direction_error": (verification.wind_direction_error, verification.WIND_DIRECTION_ERROR_SQL),
+    "diurnal_station_flag": (verification.diurnal_station_flag, verification.DIURNAL_STATION_FLAG_SQL),
+    "standardize": (pair_audit.standardize, pair_audit.STANDARDIZE_SQL),
+    "reporting_profile": (pair_audit.reporting_profile, pair_audit.REPORTING_PROFILE_SQL),
+    "split_station_gap": (pair_audit.split_station_gap, pair_audit.SPLIT_STATION_GAP_SQL),
+    "pairs_scan": (pair_audit.pairs_scan, pair_audit.PAIRS_SCAN_SQL),
+    "history_densify": (training.history_densify, training.HISTORY_DENSIFY_SQL),
+    "fraction_split": (training.fraction_split, training.FRACTION_SPLIT_SQL),
+    "training_length_folds": (training.training_length_folds, training.TRAINING_LENGTH_FOLDS_SQL),
+    "training_export": (training.training_export, training.TRAINING_EXPORT_SQL),
+    "step_examples": (training.step_examples, training.STEP_EXAMPLES_SQL),
+    "adapt_new_stations": (correctors.adapt_new_stations, correctors.ADAPT_NEW_STATIONS_SQL),
+    "adaptation_curve": (correctors.adaptation_curve, correctors.ADAPTATION_CURVE_SQL),
+    "backtest_scores": (correctors.backtest_scores, correctors.BACKTEST_SCORES_SQL),
+    "gaussian_mos": (correctors.gaussian_mos, correctors.GAUSSIAN_MOS_SQL),
+    "great_circle_pairs": (stations.great_circle_pairs, stations.GREAT_CIRCLE_PAIRS_SQL),
+    "embedding_similarity": (stations.embedding_similarity, stations.EMBEDDING_SIMILARITY_SQL),
+    "similarity_vs_distance": (stations.similarity_vs_distance, stations.SIMILARITY_VS_DISTANCE_SQL),
+    "experiment_summary": (experiments.experiment_summary, experiments.EXPERIMENT_SUMMARY_SQL),
+    "experiment_compare": (experiments.experiment_compare, experiments.EXPERIMENT_COMPARE_SQL),
+    "experiment_duration": (experiments.experiment_duration, experiments.EXPERIMENT_DURATION_SQL),
 }
 
 

@@ -391,3 +391,54 @@ h AS (SELECT station, md, avg(e) AS e_hat FROM r WHERE forecast_time < TIMESTAMP
 SELECT r.station, r.forecast_time, r.step_id, coalesce(h.e_hat, 0.0) AS e_hat FROM r LEFT JOIN h USING (station, md)
 WHERE r.forecast_time >= TIMESTAMPTZ '2020-12-01 00:00:00+00'
 """
+
+ADAPT_NEW_STATIONS_SQL = """
+WITH r AS (SELECT * FROM pairs WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL),
+f AS (SELECT station, min(forecast_time) AS first_run FROM r GROUP BY station),
+c AS (SELECT station, count(*) AS n, avg(obs_2t - gdps_2t) AS c FROM r
+      WHERE forecast_time < TIMESTAMPTZ '2021-06-01 00:00:00+00' GROUP BY station),
+s AS (SELECT DISTINCT station FROM pairs)
+SELECT s.station, coalesce(f.first_run >= TIMESTAMPTZ '2020-07-01 00:00:00+00', false) AS is_new,
+       CASE WHEN coalesce(f.first_run >= TIMESTAMPTZ '2020-07-01 00:00:00+00', false) THEN coalesce(c.n, 0) ELSE 0 END AS n_fit,
+       CASE WHEN coalesce(f.first_run >= TIMESTAMPTZ '2020-07-01 00:00:00+00', false) THEN coalesce(c.c, 0.0) ELSE 0.0 END AS correction
+FROM s LEFT JOIN f USING (station) LEFT JOIN c USING (station)
+"""
+
+ADAPTATION_CURVE_SQL = """
+WITH r AS (SELECT station, forecast_time, obs_2t - gdps_2t AS d FROM pairs WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL),
+f AS (SELECT station, min(forecast_time) AS F FROM r GROUP BY station HAVING min(forecast_time) >= TIMESTAMPTZ '2020-07-01 00:00:00+00'),
+l AS (SELECT * FROM (VALUES (7), (14), (30), (60), (90)) v(L)),
+c AS (SELECT f.station, f.F, l.L, (SELECT count(*) FROM r WHERE r.station = f.station AND r.forecast_time >= f.F
+                                     AND r.forecast_time < f.F + to_days(l.L)) AS n_train,
+             coalesce((SELECT avg(d) FROM r WHERE r.station = f.station AND r.forecast_time >= f.F
+                       AND r.forecast_time < f.F + to_days(l.L)), 0.0) AS corr FROM f CROSS JOIN l)
+SELECT c.station, CAST(c.L AS INTEGER) AS train_days, c.n_train, count(r.d) AS n_test, sqrt(avg((r.d - c.corr) ^ 2)) AS rmse
+FROM c LEFT JOIN r ON r.station = c.station AND r.forecast_time >= c.F + INTERVAL 90 DAY AND r.forecast_time < c.F + INTERVAL 180 DAY
+GROUP BY c.station, c.L, c.n_train
+"""
+
+BACKTEST_SCORES_SQL = """
+WITH r AS (SELECT station, step_id, forecast_time, obs_2t, gdps_2t, gdps_2t - obs_2t AS e FROM pairs
+           WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL),
+s AS (SELECT CAST(i AS INTEGER) AS fold, TIMESTAMPTZ '2020-12-01 00:00:00+00' + to_months(CAST(i AS INTEGER)) AS start FROM range(12) x(i)),
+b AS (SELECT s.fold, r.station, r.step_id, avg(r.e) AS bias FROM s JOIN r
+      ON r.forecast_time >= s.start - INTERVAL 1 DAY - INTERVAL 90 DAY AND r.forecast_time < s.start - INTERVAL 1 DAY GROUP BY ALL),
+t AS (SELECT s.fold, s.start, r.obs_2t - (r.gdps_2t - coalesce(b.bias, 0.0)) AS d FROM s
+      JOIN r ON r.forecast_time >= s.start AND r.forecast_time < s.start + INTERVAL 30 DAY
+      LEFT JOIN b ON b.fold = s.fold AND b.station = r.station AND b.step_id = r.step_id),
+per AS (SELECT s.fold, s.start AS test_start, count(t.d) AS n, avg(abs(t.d)) AS mae, sqrt(avg(t.d ^ 2)) AS rmse
+        FROM s LEFT JOIN t USING (fold) GROUP BY s.fold, s.start)
+SELECT * FROM per
+UNION ALL
+SELECT -1, NULL, sum(n), avg(CASE WHEN n > 0 THEN mae END), avg(CASE WHEN n > 0 THEN rmse END) FROM per
+"""
+
+GAUSSIAN_MOS_SQL = """
+WITH r AS (SELECT gdps_2t AS x, obs_2t AS y FROM pairs WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL
+           AND forecast_time < TIMESTAMPTZ '2020-12-01 00:00:00+00'),
+m AS (SELECT count(*) AS n, regr_intercept(y, x) AS a, regr_slope(y, x) AS b, min(x) < max(x) AND count(*) >= 2 AS ok FROM r),
+s AS (SELECT regr_intercept(sqrt(pi() / 2) * abs(r.y - m.a - m.b * r.x), r.x) AS c,
+             regr_slope(sqrt(pi() / 2) * abs(r.y - m.a - m.b * r.x), r.x) AS d FROM r CROSS JOIN m)
+SELECT m.n, CASE WHEN ok THEN a END AS a, CASE WHEN ok THEN b END AS b, CASE WHEN ok THEN c END AS c,
+       CASE WHEN ok THEN d END AS d FROM m CROSS JOIN s
+"""

@@ -60,3 +60,35 @@ def flatten_params(runs: DataFrame) -> DataFrame:
     """Nested parameters as one row per (run, dotted key, value)."""
     e = runs.select("run_id", F.explode("params").alias("key", "value"))
     return e.select("run_id", F.regexp_replace("key", "/", ".").alias("key"), "value")
+
+
+# Reference SQL (DuckDB) of the jobs above, for tests.
+
+_RUN_METRICS = """
+m AS (SELECT run_id, min(CASE WHEN key = 'val_rmse' AND NOT isnan(value) THEN value END) AS best_val_rmse,
+             arg_max(CASE WHEN key = 'test_rmse' THEN value END, CASE WHEN key = 'test_rmse' THEN (step, value) END) AS test_rmse
+      FROM experiment_metrics GROUP BY run_id)
+"""
+
+EXPERIMENT_SUMMARY_SQL = "WITH" + _RUN_METRICS + """
+SELECT r.run_id, r.run_name, coalesce(r.params['model.name'], r.params['model/name']) AS model,
+       CASE WHEN regexp_matches(trim(coalesce(r.params['experiment.split.train_days'], r.params['experiment/split/train_days'])), '^[+-]?[0-9]+$')
+            THEN CAST(trim(coalesce(r.params['experiment.split.train_days'], r.params['experiment/split/train_days'])) AS INTEGER) END AS train_days,
+       m.best_val_rmse, m.test_rmse
+FROM experiment_runs r LEFT JOIN m USING (run_id)
+"""
+
+EXPERIMENT_COMPARE_SQL = "WITH" + _RUN_METRICS + """
+SELECT regexp_extract(r.run_name, '^([a-z]+)_d([0-9]+)_([0-9]{4})-([0-9]{2})$', 1) AS model,
+       CAST(regexp_extract(r.run_name, '^([a-z]+)_d([0-9]+)_([0-9]{4})-([0-9]{2})$', 2) AS INTEGER) AS train_days,
+       count(*) AS n_runs, avg(m.test_rmse) AS mean_test_rmse
+FROM experiment_runs r JOIN m USING (run_id)
+WHERE regexp_matches(r.run_name, '^([a-z]+)_d([0-9]+)_([0-9]{4})-([0-9]{2})$') AND m.test_rmse IS NOT NULL AND NOT isnan(m.test_rmse)
+GROUP BY ALL
+"""
+
+EXPERIMENT_DURATION_SQL = """
+SELECT coalesce(params['model.name'], params['model/name']) AS model, count(*) AS n_runs,
+       sum(end_time - start_time) / 3600000.0 AS hours
+FROM experiment_runs WHERE end_time IS NOT NULL GROUP BY ALL
+"""

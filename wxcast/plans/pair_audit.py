@@ -210,3 +210,32 @@ SELECT station, count_if(h = 0) AS h00, count_if(h = 3) AS h03, count_if(h = 6)
        count_if(h = 12) AS h12, count_if(h = 15) AS h15, count_if(h = 18) AS h18, count_if(h = 21) AS h21
 FROM v GROUP BY station
 """
+
+STANDARDIZE_SQL = """
+SELECT station, forecast_time, step_id,
+       CASE WHEN (SELECT stddev_pop(obs_2t) FROM pairs) = 0 THEN NULL
+            ELSE (obs_2t - (SELECT avg(obs_2t) FROM pairs)) / (SELECT stddev_pop(obs_2t) FROM pairs) END AS z_obs_2t,
+       CASE WHEN (SELECT stddev_pop(gdps_2t) FROM pairs) = 0 THEN NULL
+            ELSE (gdps_2t - (SELECT avg(gdps_2t) FROM pairs)) / (SELECT stddev_pop(gdps_2t) FROM pairs) END AS z_gdps_2t
+FROM pairs
+"""
+
+REPORTING_PROFILE_SQL = """
+WITH d AS (SELECT station, CAST(obs_valid AS DATE) AS day, count(*) AS c FROM pairs GROUP BY ALL)
+SELECT station, count(*) AS n_days, avg(c) AS mean_daily, quantile_cont(c, 0.5) AS median_daily FROM d GROUP BY station
+"""
+
+SPLIT_STATION_GAP_SQL = """
+SELECT DISTINCT station FROM pairs WHERE forecast_time >= TIMESTAMPTZ '2019-01-01 00:00:00+00'
+  AND forecast_time < TIMESTAMPTZ '2020-07-01 00:00:00+00'
+EXCEPT
+SELECT station FROM pairs WHERE forecast_time >= TIMESTAMPTZ '2020-12-01 00:00:00+00'
+  AND forecast_time < TIMESTAMPTZ '2021-12-01 00:00:00+00'
+"""
+
+PAIRS_SCAN_SQL = """
+SELECT p.station, p.forecast_time, p.step_id, p.obs_2t, p.gdps_2t FROM pairs p
+WHERE p.forecast_time >= TIMESTAMPTZ '2020-12-01 00:00:00+00' AND p.forecast_time < TIMESTAMPTZ '2021-12-01 00:00:00+00'
+  AND p.step_id > 0 AND p.obs_2t IS NOT NULL AND p.gdps_2t IS NOT NULL
+  AND p.station IN (SELECT station FROM stations WHERE subset = 'bootstrap')
+"""

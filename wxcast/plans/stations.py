@@ -94,3 +94,35 @@ def farthest_point_sample(spark: SparkSession, root: str, total: int = 200, chec
         if len(previous) > 2:
             previous.pop(0).unpersist()
     return cur.where(F.col("chosen")).select("station", "pick_order")
+
+
+# Reference SQL (DuckDB) of the jobs above, for tests.
+
+GREAT_CIRCLE_PAIRS_SQL = """
+SELECT a.station AS station_a, b.station AS station_b,
+       acos(greatest(-1, least(1, sin(radians(a.latitude)) * sin(radians(b.latitude))
+            + cos(radians(a.latitude)) * cos(radians(b.latitude)) * cos(radians(a.longitude) - radians(b.longitude))))) AS angle
+FROM stations a JOIN stations b ON a.station < b.station
+"""
+
+_VECTORS = """
+v AS (SELECT DISTINCT ON (id) id, CAST(vector AS DOUBLE[]) AS v FROM model_embeddings WHERE kind = 'station'),
+n AS (SELECT id, v, sqrt(list_sum(list_transform(v, lambda x: x * x))) AS norm FROM v)
+"""
+
+EMBEDDING_SIMILARITY_SQL = "WITH" + _VECTORS + """
+SELECT a.id AS id_a, b.id AS id_b, list_sum(list_transform(range(1, len(a.v) + 1), lambda i: a.v[i] * b.v[i])) AS dot,
+       CASE WHEN a.norm > 0 AND b.norm > 0 THEN
+            list_sum(list_transform(range(1, len(a.v) + 1), lambda i: a.v[i] * b.v[i])) / (a.norm * b.norm) END AS cosine
+FROM n a JOIN n b ON a.id < b.id
+"""
+
+SIMILARITY_VS_DISTANCE_SQL = "WITH" + _VECTORS + """,
+j AS (SELECT n.*, s.latitude, s.longitude FROM n JOIN stations s ON s.station_id = n.id WHERE n.norm > 1e-6),
+p AS (SELECT a.id AS id_a, b.id AS id_b,
+             list_sum(list_transform(range(1, len(a.v) + 1), lambda i: a.v[i] * b.v[i])) / (a.norm * b.norm) AS cosine,
+             acos(greatest(-1, least(1, sin(radians(a.latitude)) * sin(radians(b.latitude))
+                  + cos(radians(a.latitude)) * cos(radians(b.latitude)) * cos(radians(a.longitude) - radians(b.longitude))))) AS angle
+      FROM j a JOIN j b ON a.id < b.id)
+SELECT * FROM p WHERE angle <> 0
+"""

@@ -207,3 +207,54 @@ parts AS (SELECT fold, 'train' AS part, start - INTERVAL 1 DAY - INTERVAL 90 DAY
 SELECT fold, part, count(p.forecast_time) AS n, min(p.forecast_time) AS first_run, max(p.forecast_time) AS last_run
 FROM parts LEFT JOIN pairs p ON p.forecast_time >= parts.a AND p.forecast_time < parts.b GROUP BY fold, part
 """
+
+HISTORY_DENSIFY_SQL = """
+WITH t AS (SELECT CAST(max(forecast_time) AS DATE) AS last_day FROM pairs WHERE hour(forecast_time) = 0),
+days AS (SELECT CAST(t.last_day - CAST(i AS INTEGER) AS DATE) AS day FROM t CROSS JOIN range(30) r(i)),
+cube AS (SELECT s.station, d.day, CAST(k AS INTEGER) AS step_id FROM (SELECT DISTINCT station FROM pairs) s
+         CROSS JOIN days d CROSS JOIN range(81) x(k))
+SELECT c.station, c.day, c.step_id, p.obs_2t, p.gdps_2t FROM cube c
+LEFT JOIN pairs p ON p.station = c.station AND p.step_id = c.step_id AND hour(p.forecast_time) = 0
+ AND CAST(p.forecast_time AS DATE) = c.day
+"""
+
+FRACTION_SPLIT_SQL = """
+WITH r AS (SELECT station, forecast_time, step_id, row_number() OVER (ORDER BY forecast_time, station, step_id) - 1 AS i,
+                  count(*) OVER () AS n FROM pairs)
+SELECT station, forecast_time, step_id,
+       CASE WHEN i < floor(0.7 * n) THEN 'train' WHEN i < floor(0.8 * n) THEN 'validation' ELSE 'test' END AS split FROM r
+"""
+
+TRAINING_LENGTH_FOLDS_SQL = """
+WITH l AS (SELECT * FROM (VALUES (7), (14), (30), (60), (90), (180), (365)) v(L)),
+parts AS (SELECT L, 'train' AS part, TIMESTAMPTZ '2021-06-01 00:00:00+00' - to_days(L) AS a,
+                 TIMESTAMPTZ '2021-06-01 00:00:00+00' - to_days(CAST(floor(0.2 * L) AS INTEGER)) AS b FROM l
+          UNION ALL
+          SELECT L, 'validation', TIMESTAMPTZ '2021-06-01 00:00:00+00' - to_days(CAST(floor(0.2 * L) AS INTEGER)),
+                 TIMESTAMPTZ '2021-06-01 00:00:00+00' FROM l)
+SELECT CAST(L AS INTEGER) AS train_days, part, count(p.forecast_time) AS n, min(p.forecast_time) AS first_run,
+       max(p.forecast_time) AS last_run
+FROM parts LEFT JOIN pairs p ON p.forecast_time >= parts.a AND p.forecast_time < parts.b GROUP BY ALL
+"""
+
+TRAINING_EXPORT_SQL = """
+SELECT station, forecast_time, step_id, CASE WHEN year(forecast_time) = 2019 THEN 'train' ELSE 'validation' END AS split,
+       [gdps_2t, gdps_2d, gdps_10si, gdps_prmsl,
+        sin(2 * pi() * dayofyear(forecast_time + to_seconds(step)) / 366.0),
+        sin(2 * pi() * hour(forecast_time + to_seconds(step)) / 24.0), step / (237 * 3600.0)] AS features,
+       obs_2t AS target
+FROM pairs WHERE year(forecast_time) IN (2019, 2020) AND obs_2t IS NOT NULL AND gdps_2t IS NOT NULL
+  AND gdps_2d IS NOT NULL AND gdps_10si IS NOT NULL AND gdps_prmsl IS NOT NULL
+"""
+
+STEP_EXAMPLES_SQL = """
+WITH r AS (SELECT * FROM pairs WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL AND step_id < 81),
+g AS (SELECT forecast_time, step_id, CAST(count(*) AS INTEGER) AS n_real, list(station ORDER BY station) AS s,
+             list(obs_2t ORDER BY station) AS o, list(gdps_2t ORDER BY station) AS f FROM r GROUP BY ALL)
+SELECT forecast_time, step_id, n_real,
+       list_concat(s, list_transform(range(1226 - n_real), lambda x: CAST(NULL AS VARCHAR))) AS stations,
+       list_concat(o, list_transform(range(1226 - n_real), lambda x: 0.0)) AS obs,
+       list_concat(f, list_transform(range(1226 - n_real), lambda x: 0.0)) AS forecast,
+       list_concat(list_transform(range(n_real), lambda x: false), list_transform(range(1226 - n_real), lambda x: true)) AS padding
+FROM g
+"""

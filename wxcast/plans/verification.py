@@ -311,3 +311,48 @@ SELECT CAST(row_number() OVER (ORDER BY rmse DESC, station) AS INTEGER) AS rank,
   WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL GROUP BY station)
 QUALIFY rank <= 10
 """
+
+ERROR_CORRELATION_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND min({c}) < max({c}) AND min(gdps_2t - obs_2t) < max(gdps_2t - obs_2t)
+            THEN corr({c}, gdps_2t - obs_2t) END AS correlation
+       FROM pairs WHERE {c} IS NOT NULL AND gdps_2t IS NOT NULL AND obs_2t IS NOT NULL"""
+    for c in ["latitude", "longitude", "elevation", "step_id", *[f"gdps_{f}" for f in FORECAST_FIELDS]]
+)
+
+ERROR_BY_QUANTILE_SQL = """
+WITH r AS (SELECT obs_2t, abs(gdps_2t - obs_2t) AS a FROM pairs WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL),
+e AS (SELECT min(obs_2t) AS e0, quantile_cont(obs_2t, 0.25) AS e1, quantile_cont(obs_2t, 0.5) AS e2,
+             quantile_cont(obs_2t, 0.75) AS e3, max(obs_2t) AS e4 FROM r),
+q AS (SELECT 1 AS quartile, e0 AS lo, e1 AS hi FROM e UNION ALL SELECT 2, e1, e2 FROM e
+      UNION ALL SELECT 3, e2, e3 FROM e UNION ALL SELECT 4, e3, e4 FROM e)
+SELECT CAST(q.quartile AS INTEGER) AS quartile, q.lo, q.hi, count(r.a) AS n, avg(r.a) AS mae
+FROM q LEFT JOIN r ON r.obs_2t >= q.lo AND r.obs_2t < q.hi GROUP BY ALL
+"""
+
+ERROR_SPATIAL_TREND_SQL = """
+WITH c AS (SELECT station, min(latitude) AS latitude, min(longitude) AS longitude FROM pairs GROUP BY station),
+m AS (SELECT station, avg(abs(gdps_2t - obs_2t)) AS mae FROM pairs WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL GROUP BY station),
+s AS (SELECT m.mae, c.latitude, c.longitude FROM m JOIN c USING (station))
+SELECT 'latitude' AS coordinate, count(*) AS n_stations,
+       CASE WHEN count(DISTINCT latitude) >= 2 THEN regr_slope(mae, latitude) END AS slope,
+       CASE WHEN count(DISTINCT latitude) >= 2 THEN regr_intercept(mae, latitude) END AS intercept FROM s
+UNION ALL
+SELECT 'longitude', count(*), CASE WHEN count(DISTINCT longitude) >= 2 THEN regr_slope(mae, longitude) END,
+       CASE WHEN count(DISTINCT longitude) >= 2 THEN regr_intercept(mae, longitude) END FROM s
+"""
+
+WIND_DIRECTION_ERROR_SQL = """
+SELECT step_id, count(*) AS n,
+       avg(least(abs(radians(gdps_10wdir - obs_10wdir)), 2 * pi() - abs(radians(gdps_10wdir - obs_10wdir)))) AS mean_error
+FROM pairs WHERE gdps_10wdir IS NOT NULL AND obs_10wdir IS NOT NULL GROUP BY step_id
+"""
+
+DIURNAL_STATION_FLAG_SQL = """
+WITH r AS (SELECT * FROM pairs WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL AND hour(forecast_time) = 0),
+c AS (SELECT station, count_if(step_id = 2) AS c6, count_if(step_id = 6) AS c18 FROM r GROUP BY station),
+f AS (SELECT station, c6 > 0 AND c18 > 0 AND abs(c6 - c18) > 30 AS flagged FROM c)
+SELECT f.flagged, r.step_id, count(*) AS n, sqrt(avg((r.gdps_2t - r.obs_2t) ^ 2)) AS rmse
+FROM r JOIN f USING (station) GROUP BY ALL
+"""
+
