@@ -94,6 +94,9 @@ CASES = {
     "experiment_summary": (experiments.experiment_summary, experiments.EXPERIMENT_SUMMARY_SQL),
     "experiment_compare": (experiments.experiment_compare, experiments.EXPERIMENT_COMPARE_SQL),
     "experiment_duration": (experiments.experiment_duration, experiments.EXPERIMENT_DURATION_SQL),
+    "distance_weighted_interp": (grids.distance_weighted_interp, grids.DISTANCE_WEIGHTED_INTERP_SQL),
+    "expanding_folds": (training.expanding_folds, training.EXPANDING_FOLDS_SQL),
+    "metar_fetch_plan": (reports.metar_fetch_plan, reports.METAR_FETCH_PLAN_SQL),
 }
 
 

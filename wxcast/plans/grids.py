@@ -517,3 +517,31 @@ FROM y JOIN fc a ON a.station = y.station AND a.forecast_time = y.forecast_time
 LEFT JOIN fc b ON b.station = y.station AND b.forecast_time = y.forecast_time AND b.step_id = y.s0 + 1
 WHERE (y.w = 0 OR b.value IS NOT NULL) AND a.value IS NOT NULL
 """
+
+DISTANCE_WEIGHTED_INTERP_SQL = """
+WITH m AS (SELECT * FROM grid_messages WHERE short_name = '2t'
+           QUALIFY row_number() OVER (PARTITION BY forecast_time, step_id, geometry.lat0, geometry.lon0
+                                      ORDER BY message_no DESC, path DESC) = 1),
+g AS (SELECT DISTINCT geometry AS g FROM m),
+st AS (SELECT station, latitude AS lat, CASE WHEN longitude < 0 THEN longitude + 360 ELSE longitude END AS lon FROM stations),
+nn AS (SELECT st.station, st.lat, st.lon, g.g, y, x,
+              sqrt((st.lat - (g.g.lat0 + y * g.g.dlat)) ^ 2 + (st.lon - (g.g.lon0 + x * g.g.dlon)) ^ 2) AS d
+       FROM st CROSS JOIN g CROSS JOIN range(g.g.ny) a(y) CROSS JOIN range(g.g.nx) b(x)
+       QUALIFY row_number() OVER (PARTITION BY st.station, g.g ORDER BY d, y, x) = 1),
+s AS (SELECT *, CASE WHEN lat >= g.lat0 + y * g.dlat THEN 1 ELSE -1 END AS sy,
+                CASE WHEN lon >= g.lon0 + x * g.dlon THEN 1 ELSE -1 END AS sx FROM nn
+      WHERE abs(lat - (g.lat0 + y * g.dlat)) <= abs(g.dlat) AND abs(lon - (g.lon0 + x * g.dlon)) <= abs(g.dlon)),
+nodes AS (SELECT station, g, j, y + CASE WHEN j IN (1, 3) THEN sy ELSE 0 END AS yy,
+                 x + CASE WHEN j IN (2, 3) THEN sx ELSE 0 END AS xx, lat, lon FROM s CROSS JOIN range(4) r(j)),
+nd AS (SELECT *, yy >= 0 AND yy < g.ny AND xx >= 0 AND xx < g.nx AS inside,
+              sqrt((lat - (g.lat0 + yy * g.dlat)) ^ 2 + (lon - (g.lon0 + xx * g.dlon)) ^ 2) AS dd FROM nodes),
+tot AS (SELECT station, g, sum(dd) AS D, bool_and(inside) AS all_in, max(CASE WHEN j = 0 THEN dd END) AS d0 FROM nd GROUP BY ALL),
+v AS (SELECT m.forecast_time, m.step_id, nd.station, nd.g, nd.j, nd.dd,
+             CAST(m."values"[CAST(nd.yy * nd.g.nx + nd.xx + 1 AS BIGINT)] AS DOUBLE) AS val
+      FROM m JOIN nd ON nd.g = m.geometry WHERE nd.inside)
+SELECT v.station, v.forecast_time, v.step_id,
+       CASE WHEN NOT t.all_in THEN NULL WHEN t.d0 = 0 THEN max(CASE WHEN v.j = 0 THEN v.val END)
+            ELSE sum(v.val * (t.D - v.dd) / (3 * t.D)) END AS value
+FROM v JOIN tot t ON t.station = v.station AND t.g = v.g
+GROUP BY v.station, v.forecast_time, v.step_id, t.all_in, t.d0, t.D
+"""

@@ -339,3 +339,8 @@ NULL_PROFILE_SQL = " UNION ALL ".join(
 STATION_QUALITY_SELECT_SQL = "WITH s AS (" + GAP_STATISTICS_SQL + """)
 SELECT station FROM s WHERE gt_24h = 0 AND gt_60m < 48 AND gt_12h < 2
 """
+
+METAR_FETCH_PLAN_SQL = """
+SELECT station, 'data=all&tz=Etc%2FUTC&format=onlycomma&latlon=yes&elev=yes&station=' || station
+       || '&year1=2020&month1=10&day1=1&year2=2021&month2=1&day2=1' AS query FROM stations
+"""

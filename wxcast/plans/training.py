@@ -258,3 +258,16 @@ SELECT forecast_time, step_id, n_real,
        list_concat(list_transform(range(n_real), lambda x: false), list_transform(range(1226 - n_real), lambda x: true)) AS padding
 FROM g
 """
+
+EXPANDING_FOLDS_SQL = """
+WITH e AS (SELECT min(forecast_time) AS t0, max(forecast_time) AS t1 FROM pairs),
+f AS (SELECT CAST(j AS INTEGER) AS fold, t0, t0 + to_days(CAST(30 * (3 + 3 * j) AS INTEGER)) AS a,
+             t0 + to_days(CAST(30 * (6 + 3 * j) AS INTEGER)) AS b, t0 + to_days(CAST(30 * (9 + 3 * j) AS INTEGER)) AS c
+      FROM e CROSS JOIN range(1000) r(j) WHERE t0 + to_days(CAST(30 * (9 + 3 * j) AS INTEGER)) <= t1),
+parts AS (SELECT fold, 'train' AS part, t0 AS lo, a AS hi, true AS incl_lo FROM f
+          UNION ALL SELECT fold, 'validation', a, b, false FROM f UNION ALL SELECT fold, 'test', b, c, false FROM f)
+SELECT fold, part, count(p.forecast_time) AS n, min(p.forecast_time) AS first_run, max(p.forecast_time) AS last_run
+FROM parts LEFT JOIN pairs p ON (p.forecast_time > parts.lo OR (parts.incl_lo AND p.forecast_time = parts.lo))
+ AND p.forecast_time <= parts.hi
+GROUP BY fold, part
+"""
