@@ -1,7 +1,7 @@
 """Automatic-station XML documents: ingest, element census and geographic export."""
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxcast.sources.swob import accepted_and_rejected, first_temperature, parsed, positive, value
@@ -42,13 +42,19 @@ def write_swob_rejects(spark: SparkSession, docs: DataFrame, path: str) -> None:
 
 
 def key_frequency(spark: SparkSession, root: str) -> DataFrame:
-    """Documents holding each element name, and their share of well-formed documents."""
+    """Documents holding each element name, and their share of well-formed documents.
+
+    Documents are parsed once: each contributes its distinct names plus one
+    NULL marker row, so the document total is counted in the same pass.
+    """
     d = parsed(docs_table(spark, root)).where(F.col("doc.ok"))
-    n_docs = d.count()
-    names = d.select(F.explode("doc.names").alias("name"))
-    return names.groupBy("name").agg(F.count(F.lit(1)).alias("n_docs")).select(
-        "name", "n_docs", (F.col("n_docs") / F.lit(n_docs)).alias("share")
-    ) if n_docs else names.select("name", F.lit(0).cast("long").alias("n_docs"), F.lit(None).cast("double").alias("share")).limit(0)
+    names = d.select(F.explode(F.concat("doc.names", F.array(F.lit(None).cast("string")))).alias("name"))
+    counts = names.groupBy("name").agg(F.count(F.lit(1)).alias("n_docs"))
+    # One row per distinct element name: a vocabulary, small whatever the document count.
+    total = F.max(F.when(F.col("name").isNull(), F.col("n_docs"))).over(Window.partitionBy())
+    return counts.withColumn("_total", total).where(F.col("name").isNotNull()).select(
+        "name", "n_docs", (F.col("n_docs") / F.col("_total")).alias("share")
+    )
 
 
 def observation_geo_export(spark: SparkSession, root: str) -> DataFrame:

@@ -101,25 +101,27 @@ def _bad_time(name: Column, value: Column) -> Column:
 
 
 def response_lines(fetches: DataFrame) -> DataFrame:
-    """Lines of successful responses with their header, 1-based line numbers."""
-    ok = fetches.where(F.col("http_status") == 200)
+    """Lines of successful responses with their header, 1-based line numbers.
+
+    The header is taken from the same row before exploding, so lines never
+    need to be joined back to their response.
+    """
+    ok = fetches.where(F.col("http_status") == 200).select(
+        "fetch_id", "station", "fetched_at", F.split("body", "\r?\n").alias("ls")
+    )
     lines = ok.select(
-        "fetch_id", "station", "fetched_at", F.posexplode(F.split("body", "\r?\n")).alias("pos", "line")
+        "fetch_id", "station", "fetched_at",
+        F.split(F.element_at("ls", 1), ",").alias("header"),
+        F.posexplode("ls").alias("pos", "line"),
     )
-    header = F.split(F.element_at(F.split("body", "\r?\n"), 1), ",")
-    ok_h = ok.select("fetch_id", header.alias("header"))
-    return (
-        lines.where((F.col("pos") > 0) & (F.col("line") != ""))
-        .join(ok_h, "fetch_id")
-        .select(
-            "fetch_id",
-            F.col("station").alias("request_station"),
-            "fetched_at",
-            (F.col("pos") + 1).cast("int").alias("line_no"),
-            "line",
-            "header",
-            F.split("line", ",", -1).alias("fields"),
-        )
+    return lines.where((F.col("pos") > 0) & (F.col("line") != "")).select(
+        "fetch_id",
+        F.col("station").alias("request_station"),
+        "fetched_at",
+        (F.col("pos") + 1).cast("int").alias("line_no"),
+        "line",
+        "header",
+        F.split("line", ",", -1).alias("fields"),
     )
 
 
