@@ -39,3 +39,113 @@ def training_features(pairs: DataFrame) -> DataFrame:
 def write_training_set(df: DataFrame, path: str) -> None:
     """Write a training set as Parquet partitioned by split."""
     df.write.mode("overwrite").partitionBy("split").parquet(path)
+
+
+# ---------------------------------------------------------------- run labels
+
+
+def run_time_from_parts(date_int, time_int):
+    """Run time from an integer date (yyyyMMdd) and time (HHmm), padded to 8 and 4 digits."""
+    text = F.concat(F.lpad(date_int.cast("string"), 8, "0"), F.lpad(time_int.cast("string"), 4, "0"))
+    return F.try_to_timestamp(text, F.lit("yyyyMMddHHmm"))
+
+
+def run_label(ts):
+    return F.date_format(ts, "yyyyMMddHH")
+
+
+def run_time_from_label(label):
+    return F.try_to_timestamp(label, F.lit("yyyyMMddHH"))
+
+
+# ---------------------------------------------------------------- normalisation
+
+# Fixed rescalings of bounded quantities (divisors), and the elevation transform.
+RESCALE = {"obs_2r": 100.0, "gdps_2r": 100.0, "obs_10wdir": 360.0, "gdps_10wdir": 360.0, "step": 864000.0,
+           "latitude": 90.0, "longitude": 180.0}
+PRECIPITATION = ["gdps_prate", "obs_p01i"]
+
+
+def elevation_feature(c):
+    return (F.log(c + 44.0 + 1e-6) - 5.069) / 1.5448
+
+
+def normalize(df: DataFrame, zscore: dict[str, tuple[float, float]]) -> DataFrame:
+    """Rescale bounded columns, cube-root precipitation, log elevation and z-score the rest.
+
+    ``zscore`` maps a column to (mean, deviation), for example from
+    ``fit_zscore``.  Columns absent from ``df`` are skipped.
+    """
+    present = set(df.columns)
+    out = {}
+    for c, d in RESCALE.items():
+        if c in present:
+            out[c] = F.col(c) / d
+    for c in PRECIPITATION:
+        if c in present:
+            out[c] = F.pow(F.col(c), 1.0 / 3.0)
+    if "elevation" in present:
+        out["elevation"] = elevation_feature(F.col("elevation"))
+    for c, (m, s) in zscore.items():
+        if c in present and c not in out:
+            out[c] = (F.col(c) - m) / s
+    return df.withColumns(out)
+
+
+def fit_zscore(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
+    """Mean and sample deviation per column, in one aggregation."""
+    r = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)], *[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(cols)]).first()
+    return {c: (r[f"m{i}"], r[f"s{i}"]) for i, c in enumerate(cols) if r[f"s{i}"]}
+
+
+# ---------------------------------------------------------------- assembly
+
+# Forecast features of the corrector models, in order (the first is the forecast itself).
+MODEL_FEATURES = [
+    "gdps_2t", "gdps_gh_500", "gdps_thick", "gdps_q_500", "gdps_u_500", "gdps_v_500", "gdps_10si", "gdps_al",
+    "gdps_10u", "gdps_10v", "gdps_2d", "gdps_gh_1000", "gdps_gh_500", "gdps_gh_850", "gdps_prmsl", "gdps_q_850",
+    "gdps_t_500", "gdps_t_850", "elevation",
+]
+
+
+def feature_assemble(df: DataFrame, n_features: int | None = None, features: list[str] | None = None, metadata: bool = True) -> DataFrame:
+    """``features`` array: the first ``n`` listed features (positions kept) plus optional metadata.
+
+    Metadata appends latitude, longitude, elevation, day of year / 366 of the
+    run and a flag that is 1 for the 00 UTC run.
+    """
+    cols = features if features is not None else MODEL_FEATURES[: n_features or len(MODEL_FEATURES)]
+    parts = [F.col(c).cast("double") for c in cols]
+    if metadata:
+        parts += [
+            F.col("latitude").cast("double"), F.col("longitude").cast("double"), F.col("elevation").cast("double"),
+            F.dayofyear("forecast_time") / 366.0, F.when(F.hour("forecast_time") == 0, 1.0).otherwise(0.0),
+        ]
+    return df.withColumn("features", F.array(*parts))
+
+
+def as_vector(df: DataFrame, col: str = "features") -> DataFrame:
+    """The features array as an MLlib vector."""
+    from pyspark.ml.functions import array_to_vector
+
+    return df.withColumn(col, array_to_vector(col))
+
+
+def error_columns(df: DataFrame, pairs: list[tuple[str, str, str]]) -> DataFrame:
+    """Signed, squared and absolute error (forecast - observed) for each (name, forecast, observed)."""
+    out = {}
+    for name, fc, ob in pairs:
+        e = F.col(fc) - F.col(ob)
+        out[f"error_{name}"] = e
+        out[f"sq_error_{name}"] = e * e
+        out[f"abs_error_{name}"] = F.abs(e)
+    return df.withColumns(out)
+
+
+def one_hot_stations(encoded: DataFrame, n_stations: int, index_col: str = "station_idx", out_col: str = "station_onehot") -> DataFrame:
+    """One-hot vector of a dense station id over ``n_stations`` slots; unknown ids (-1) give all zeros."""
+    from pyspark.ml.functions import array_to_vector
+
+    idx = F.col(index_col)
+    hot = F.transform(F.sequence(F.lit(0), F.lit(n_stations - 1)), lambda i: F.when(i == idx, 1.0).otherwise(0.0))
+    return encoded.withColumn(out_col, array_to_vector(hot))

@@ -217,6 +217,14 @@ def build_pairs(spark: SparkSession, root: str) -> DataFrame:
     return pair_forecasts(fc, read_table(spark, root, "metar_reports"))
 
 
+def pair_table(spark: SparkSession, root: str) -> DataFrame:
+    """The wide pair table: every labelled forecast field and the report columns, nearest report within 20 minutes."""
+    from wxcast.operators.pairing import pair_table as build
+
+    fields = fields_at_stations(messages_table(spark, root), read_table(spark, root, "stations"))
+    return build(fields, read_table(spark, root, "metar_reports"))
+
+
 class UnmatchedRunsError(RuntimeError):
     """Runs whose forecasts found no report at all; their pairs were not written."""
 

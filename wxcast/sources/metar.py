@@ -198,3 +198,20 @@ def ingest_responses(spark, fetches: DataFrame, store_path: str, quarantine_path
     failed.write.mode("append").parquet(failed_path)
     fresh.unpersist()
     return n
+
+
+def network_names(regions: list[str], provinces: list[str] | None = None) -> list[str]:
+    """Observation network names of regions: ``CA_xx_ASOS`` for provinces, ``xx_ASOS`` for states, plus AWOS."""
+    names = [f"CA_{p}_ASOS" for p in (provinces or [])] + [f"{r}_ASOS" for r in regions]
+    return names + ["AWOS"]
+
+
+GEOJSON_SCHEMA = "struct<features: array<struct<properties: struct<sid: string>>>>"
+
+
+def network_stations(documents: DataFrame, text_col: str = "body") -> DataFrame:
+    """Station ids listed in network GeoJSON documents (``features[].properties.sid``)."""
+    parsed = documents.select(F.from_json(F.col(text_col), GEOJSON_SCHEMA).alias("g"))
+    return parsed.select(F.explode("g.features").alias("f")).select(F.col("f.properties.sid").alias("station")).where(
+        F.col("station").isNotNull()
+    ).distinct()
