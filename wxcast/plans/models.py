@@ -69,6 +69,22 @@ def fit_boosted_trees(pairs: DataFrame, features: list[str] | None = None, seed:
     return model, model.transform(test), losses[:rounds], importances
 
 
+def write_tree_report(spark: SparkSession, pairs: DataFrame, path: str) -> DataFrame:
+    """Fit the boosted trees and write the loss per round and the importance per feature.
+
+    Returns the test predictions.
+    """
+    _, scored, losses, importances = fit_boosted_trees(pairs)
+    spark.createDataFrame(list(enumerate(losses)), "round int, loss double").write.mode("overwrite").parquet(f"{path}/loss")
+    spark.createDataFrame(importances, "feature string, importance double").write.mode("overwrite").parquet(f"{path}/importance")
+    return scored.select(*KEY, F.col("prediction").alias("predicted_error"))
+
+
+def raw_forecast(pairs: DataFrame) -> DataFrame:
+    """The identity corrector: the prediction is the forecast itself (in degC)."""
+    return pairs.select(*KEY, F.col("gdps_2t").alias("prediction"))
+
+
 def boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     features = [f"gdps_{f}" for f in FORECAST_FIELDS if f != "hpbl"]
     pairs = load_pairs(spark, root)

@@ -38,6 +38,14 @@ def fraction_split(spark: SparkSession, root: str, train: float = 0.7, validatio
     )
 
 
+def random_split(spark: SparkSession, root: str, seed: int = 7, fractions=(0.7, 0.1, 0.2)) -> DataFrame:
+    """Seeded random train/validation/test split by a hash of the row key (repeatable, no ordering)."""
+    p = load_pairs(spark, root).select(*KEY)
+    u = F.pmod(F.xxhash64(F.lit(seed), *KEY), F.lit(1 << 30)) / float(1 << 30)
+    a, b = fractions[0], fractions[0] + fractions[1]
+    return p.select(*KEY, F.when(u < a, "train").when(u < b, "validation").otherwise("test").alias("split"))
+
+
 def shuffle_examples(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     """A full seeded permutation: positions 0..n-1 ordered by a seeded hash of the key."""
     p = load_pairs(spark, root).select(*KEY)

@@ -356,3 +356,15 @@ SELECT f.flagged, r.step_id, count(*) AS n, sqrt(avg((r.gdps_2t - r.obs_2t) ^ 2)
 FROM r JOIN f USING (station) GROUP BY ALL
 """
 
+
+
+def scores_by_dimensions(rows, dimension_sets: list[list[str]]):
+    """Error scores for several groupings in one scan (grouping sets).
+
+    ``dimension_sets`` such as ``[["step_id"], ["station", "step_id"],
+    ["valid_hour"]]``; columns not in a set are NULL in its rows and
+    ``grouping_id`` tells the sets apart.
+    """
+    cols = sorted({c for s in dimension_sets for c in s})
+    g = rows.groupingSets([[F.col(c) for c in s] for s in dimension_sets], *cols)
+    return g.agg(F.grouping_id().alias("grouping_id"), *score_aggs(F.col("error")))

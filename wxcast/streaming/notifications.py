@@ -104,3 +104,32 @@ def landed_tasks(spark: SparkSession, landing_root: str) -> DataFrame:
     return best.select("url", F.col("b.target").alias("target"), F.col("b.run_label").alias("run_label"), F.col("b.announced_at").alias("announced_at"))
 
 
+
+
+def download_tasks(tasks: DataFrame, fetcher, root: str, parallelism: int) -> DataFrame:
+    """Fetch each landed task's file into ``root/target`` on executors, idempotently by target path.
+
+    ``root`` is a shared mounted folder.  An existing target is skipped, and
+    a file is written under a temporary name and renamed, so a retried or
+    repeated task never leaves a partial file.  ``fetcher(url) -> bytes``
+    is injected.
+    """
+    import os
+
+    def run(batches):
+        for pdf in batches:
+            status = []
+            for url, target in zip(pdf["url"], pdf["target"]):
+                dest = os.path.join(root, target)
+                if os.path.exists(dest):
+                    status.append("present")
+                    continue
+                os.makedirs(os.path.dirname(dest), exist_ok=True)
+                tmp = f"{dest}.part-{os.getpid()}"
+                with open(tmp, "wb") as fh:
+                    fh.write(fetcher(url))
+                os.replace(tmp, dest)
+                status.append("fetched")
+            yield pdf[["url", "target"]].assign(status=status)
+
+    return tasks.select("url", "target").repartition(parallelism).mapInPandas(run, "url string, target string, status string")
