@@ -117,5 +117,5 @@ def test_job_matches_reference_sql(spark, name, folder):
     job, sql = CASES[name]
     got = normalized_rows(job(spark, root).collect(), 6)
     want = normalized_rows(duck(root).execute(sql).fetchall(), 6)
-    assert len(got) == len(want), f"{name}: {len(got)} rows, reference {len(want)}"
+    assert len(got) == len(want), f"{name}: {len(got)} rows, expected {len(want)}"
     assert got == want

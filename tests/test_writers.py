@@ -83,3 +83,28 @@ def test_xml_jobs_skip_minute_files_and_reject_broken_documents(spark, name):
     assert out.where(F.col("path").contains("minute")).count() == 0
     total = read_table(spark, root, "swob_docs").where(~F.col("path").contains("minute")).count()
     assert out.count() <= total
+
+
+def test_run_range_prunes_partitions_of_the_pair_store(spark):
+    from wxcast.sources.pairs import read_pairs_store, write_pairs
+
+    root = os.path.join(data_root(), "sf0.01")
+    store = os.path.join(scratch(), "pairs")
+    pairs = read_table(spark, root, "pairs")
+    write_pairs(pairs, store)
+    sel = read_pairs_store(spark, store, "2020-12-01", "2021-12-01")
+    plan = sel._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(run_date" in plan
+    want = pairs.where((F.col("forecast_time") >= "2020-12-01") & (F.col("forecast_time") < "2021-12-01")).count()
+    assert sel.count() == want
+
+
+def test_random_split_is_repeatable_and_near_fractions(spark):
+    from wxcast.plans import training
+
+    root = os.path.join(data_root(), "sf0.01")
+    a = {(r.station, r.forecast_time, r.step_id): r.split for r in training.random_split(spark, root).collect()}
+    b = {(r.station, r.forecast_time, r.step_id): r.split for r in training.random_split(spark, root).collect()}
+    assert a == b
+    share = sum(1 for v in a.values() if v == "train") / len(a)
+    assert abs(share - 0.7) < 0.03

@@ -358,6 +358,19 @@ FROM r JOIN f USING (station) GROUP BY ALL
 
 
 
+def error_by_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """Scores by lead, by station and lead, by valid hour and by lead day, from one scan of the pairs."""
+    from wxcast.functions.timekeys import valid_time
+
+    rows = scored_rows(load_pairs(spark, root)).select(
+        "station", "step_id", "error",
+        F.hour(valid_time(F.col("forecast_time"), F.col("step"))).alias("valid_hour"),
+        F.floor(F.col("step") / 86400).cast("int").alias("lead_day"),
+    )
+    sets = [["step_id"], ["station", "step_id"], ["valid_hour"], ["lead_day"]]
+    return scores_by_dimensions(rows, sets).select("grouping_id", "station", "step_id", "valid_hour", "lead_day", "n", "bias", "mae", "mse", "rmse")
+
+
 def scores_by_dimensions(rows, dimension_sets: list[list[str]]):
     """Error scores for several groupings in one scan (grouping sets).
 

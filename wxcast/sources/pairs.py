@@ -71,6 +71,28 @@ def in_range(col: str, begin: str | None, end: str | None):
     return cond
 
 
+def run_date_range(pairs: DataFrame, begin: str | None, end: str | None):
+    """Partition filter on ``run_date`` matching a run-time range, when the store is partitioned by it.
+
+    ``forecast_time`` alone cannot prune run-date partitions; this extra,
+    redundant predicate lets the scan skip whole partitions.
+    """
+    if "run_date" not in pairs.columns:
+        return F.lit(True)
+    cond = F.lit(True)
+    if begin is not None:
+        cond = cond & (F.col("run_date") >= F.to_date(F.to_timestamp(F.lit(begin))))
+    if end is not None:
+        cond = cond & (F.col("run_date") <= F.to_date(F.to_timestamp(F.lit(end))))
+    return cond
+
+
+def read_pairs_store(spark: SparkSession, path: str, begin: str | None = None, end: str | None = None) -> DataFrame:
+    """Pairs of a run-partitioned store for runs in [begin, end), pruning partitions."""
+    df = spark.read.parquet(path)
+    return df.where(in_range("forecast_time", begin, end) & run_date_range(df, begin, end))
+
+
 def scan_pairs(
     pairs: DataFrame,
     stations: DataFrame | None = None,
@@ -87,7 +109,7 @@ def scan_pairs(
     Parquet scan (and partition pruning on partitioned stores).  The
     station subset is a semi join against the catalogue.
     """
-    out = pairs.where(in_range("forecast_time", begin, end))
+    out = pairs.where(in_range("forecast_time", begin, end) & run_date_range(pairs, begin, end))
     if drop_step_zero:
         out = out.where(F.col("step_id") > 0)
     for c in required:
