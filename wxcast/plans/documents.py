@@ -82,3 +82,11 @@ def observation_geo_export(spark: SparkSession, root: str) -> DataFrame:
 def write_geo_records(records: DataFrame, table: str, mode: str = "append") -> None:
     """Write geographic records to the caller's table sink (any catalog table name)."""
     records.write.mode(mode).saveAsTable(table)
+
+
+def swob_measurements(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted documents with their wind, pressure and temperature-extreme groups typed."""
+    from wxcast.sources.swob import measurement_columns
+
+    ok, _ = accepted_and_rejected(docs_table(spark, root))
+    return ok.select("path", value("msc_id").alias("msc_id"), obs_time().alias("obs_time"), *measurement_columns())

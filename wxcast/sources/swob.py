@@ -103,3 +103,25 @@ def first_temperature() -> Column:
 
 def positive(c: Column) -> Column:
     return F.when(c > 0, c)
+
+
+# Typed measurement groups of the XML observations.
+WIND_KEYS = [
+    "avg_wnd_dir_10m_pst10mts", "avg_wnd_spd_10m_pst10mts", "avg_wnd_dir_10m_pst2mts", "avg_wnd_spd_10m_pst2mts",
+    "avg_wnd_dir_10m_pst1hr", "avg_wnd_spd_10m_pst1hr", "max_wnd_spd_10m_pst1hr", "wnd_dir_10m_pst1hr_max_spd",
+    "max_wnd_gst_spd_10m_pst10mts", "wnd_dir_10m_pst10mts_max_spd",
+]
+PRESSURE_KEYS = ["altmetr_setng", "mslp", "pres_tend_amt_pst3hrs", "pres_tend_char_pst3hrs", "stn_pres"]
+EXTREME_KEYS = [
+    "max_air_temp_pst1hr", "min_air_temp_pst1hr", "max_air_temp_pst6hrs", "min_air_temp_pst6hrs",
+    "max_air_temp_pst24hrs", "min_air_temp_pst24hrs",
+]
+
+
+def measurement_columns() -> list[Column]:
+    """Wind, pressure and temperature-extreme groups as typed columns (pressures at or below 0 are NULL)."""
+    cols = [value(k).try_cast("double").alias(k) for k in WIND_KEYS]
+    cols.append(value("pk_wnd_rmk").alias("pk_wnd_rmk"))
+    cols += [positive(value(k).try_cast("double")).alias(k) for k in PRESSURE_KEYS]
+    cols += [value(k).try_cast("double").alias(k) for k in EXTREME_KEYS]
+    return cols
