@@ -76,13 +76,15 @@ def bracketing_reports(
     rel = F.unix_seconds(time_col) - t0
     bucket = F.least(F.greatest(F.floor(rel / step_s), F.lit(-1)), F.lit(n)).cast("long")
     entry = F.struct(F.col(time_col).alias("t"), *[F.col(c) for c in payload])
-    buckets = (
-        reports.select(key, time_col, *payload)
-        .withColumn("pos", bucket)
-        .groupBy(key, "pos")
-        .agg(F.max(entry).alias("bmax"), F.min(entry).alias("bmin"))
-        .withColumn("kind", F.lit(1))
-    )
+    grouped = reports.select(key, time_col, *payload).withColumn("pos", bucket).groupBy(key, "pos")
+    if payload:
+        buckets = grouped.agg(F.max(entry).alias("bmax"), F.min(entry).alias("bmin"))
+    else:
+        # Plain timestamp extremes keep the aggregation hash-based.
+        buckets = grouped.agg(F.max(time_col).alias("_hi"), F.min(time_col).alias("_lo")).select(
+            key, "pos", F.struct(F.col("_hi").alias("t")).alias("bmax"), F.struct(F.col("_lo").alias("t")).alias("bmin")
+        )
+    buckets = buckets.withColumn("kind", F.lit(1))
     axis = stations.select(key).distinct().select(
         key, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long"))).alias("pos")
     ).withColumn("kind", F.lit(0))

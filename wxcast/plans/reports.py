@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wxcast.functions.units import fahrenheit_to_celsius
 from wxcast.operators.asof import bracketing_reports, gap_minutes
-from wxcast.sources.metar import clean_reports, has_temperature, new_reports, parse_responses, request_query
+from wxcast.sources.metar import clean_reports, has_temperature, new_reports, parse_responses, report_times, request_query
 from wxcast.sources.tables import read_table
 
 PERIOD_START = datetime(2020, 10, 1)
@@ -99,7 +99,7 @@ def daily_obs_counts(
     spark: SparkSession, root: str, first: date = date(2020, 10, 1), last: date = date(2020, 12, 31), low: int = 8
 ) -> DataFrame:
     """Reports per station and day, zero-filled over the period; days below ``low`` flagged."""
-    r = clean_reports(reports_table(spark, root), payload=[])
+    r = report_times(reports_table(spark, root))
     counts = r.groupBy("station", F.to_date("valid").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     days = r.select("station").distinct().select("station", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
     out = days.join(counts, ["station", "day"], "left").select("station", "day", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
@@ -112,7 +112,7 @@ def station_coverage(
 ) -> DataFrame:
     """Share of days with more than ``per_day`` reports within 10 minutes of an hour."""
     n_days = (last - first).days + 1
-    r = clean_reports(reports_table(spark, root), payload=[])
+    r = report_times(reports_table(spark, root))
     near = r.where((F.minute("valid") <= 10) | (F.minute("valid") >= 50))
     day = F.to_date("valid")
     daily = near.where((day >= F.lit(first)) & (day <= F.lit(last))).groupBy("station", day.alias("day")).agg(
@@ -145,7 +145,7 @@ def _axis_start() -> datetime:
 
 def nearest_obs_gap(spark: SparkSession, root: str) -> DataFrame:
     """Minutes from each 3-hourly model time to the station's closest report."""
-    r = clean_reports(reports_table(spark, root), payload=[])
+    r = report_times(reports_table(spark, root))
     br = bracketing_reports(r, r, _axis_start(), PERIOD_END)
     return br.select("station", "time", gap_minutes(F.col("prev.t"), F.col("next.t"), F.col("time")).alias("gap_minutes"))
 

@@ -36,6 +36,11 @@ def first_loaded(reports: DataFrame, keys=("station", "valid"), order=LOAD_ORDER
     return reports.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_b.{c}").alias(c) for c in [*order, *payload]])
 
 
+def report_times(reports: DataFrame) -> DataFrame:
+    """Distinct (station, valid) of reports with a temperature (a hash aggregation, no sort)."""
+    return has_temperature(reports).select("station", "valid").distinct()
+
+
 def clean_reports(reports: DataFrame, payload=None) -> DataFrame:
     """Drop reports without temperature, then keep the first loaded per (station, valid)."""
     return first_loaded(has_temperature(reports), payload=payload)
