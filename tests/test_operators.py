@@ -102,3 +102,14 @@ def test_one_hot_stations(spark):
     df = spark.createDataFrame([(0,), (2,), (-1,)], "station_idx int")
     got = [r.station_onehot.toArray().tolist() for r in one_hot_stations(df, 3).collect()]
     assert got == [[1.0, 0.0, 0.0], [0.0, 0.0, 1.0], [0.0, 0.0, 0.0]]
+
+
+def test_station_lists_keep_codes_as_text(spark, tmp_path):
+    from wxcast.sources.stations import read_station_csv, read_station_list
+
+    # Made-up station rows for the test.
+    (tmp_path / "s.csv").write_text("station,latitude,longitude,elevation\n0E0,45.5,-73.6,36.0\nCYUL,45.47,-73.74,-44.0\n")
+    (tmp_path / "s.txt").write_text(" 0E0 \n\nCYUL\n")
+    csv = read_station_csv(spark, str(tmp_path / "s.csv")).orderBy("station").collect()
+    assert [(r.station, r.elevation) for r in csv] == [("0E0", 36.0), ("CYUL", -44.0)]
+    assert sorted(r.station for r in read_station_list(spark, str(tmp_path / "s.txt")).collect()) == ["0E0", "CYUL"]
