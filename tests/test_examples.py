@@ -224,3 +224,13 @@ def test_announcement_parsing(spark):
     assert out[0].run_label == "2020112600" and not out[0].malformed
     assert out[0].target == "2020112600/CMC_glb_TMP_TGL_2_latlon.15x.15_2020112600_P012.grib2"
     assert out[1].malformed
+
+
+def test_stations_outside_the_grid_keep_a_null_forecast(spark):
+    from wxcast.plans.grids import t2m_at_stations
+
+    msg = _message(spark, [273.15, 283.15, 293.15, 303.15], 2, 2)
+    st = spark.createDataFrame([("IN", 0.25, 0.5), ("OUT", 1.5, 0.5)], "station string, latitude double, longitude double")
+    inside = {r.station: r.value for r in t2m_at_stations(msg, st).collect()}
+    both = {r.station: r.value for r in t2m_at_stations(msg, st, keep_outside=True).collect()}
+    assert inside == {"IN": 283.15} and both == {"IN": 283.15, "OUT": None}

@@ -186,11 +186,21 @@ def bilinear_at_stations(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def t2m_at_stations(messages: DataFrame, stations: DataFrame) -> DataFrame:
-    """2 m temperature (K) bilinear at the stations inside the grid, latest message per run and step."""
+def t2m_at_stations(messages: DataFrame, stations: DataFrame, keep_outside: bool = False) -> DataFrame:
+    """2 m temperature (K) bilinear at the stations, latest message per run, step and grid.
+
+    By default only stations inside the grid get a row.  With
+    ``keep_outside`` every station gets one row per run and step: a value
+    from the grid that holds it (latest message first), else NULL.
+    """
     m = messages.where(F.col("short_name") == "2t")
-    interp = interpolate_to_stations(m, stations, ["path", "message_no", "forecast_time", "step_id"])
-    return latest_message_value(interp, ["station", "forecast_time", "step_id", "lat0", "lon0"]).drop("lat0", "lon0")
+    interp = interpolate_to_stations(m, stations, ["path", "message_no", "forecast_time", "step_id"], inside_only=not keep_outside)
+    if not keep_outside:
+        return latest_message_value(interp, ["station", "forecast_time", "step_id", "lat0", "lon0"]).drop("lat0", "lon0")
+    best = interp.groupBy("station", "forecast_time", "step_id").agg(
+        F.max(F.struct("inside", "message_no", "path", "value")).alias("_w")
+    )
+    return best.select("station", "forecast_time", "step_id", F.col("_w.value").alias("value"))
 
 
 def pair_forecasts(forecasts: DataFrame, reports: DataFrame, tolerance_s: int = 20 * 60) -> DataFrame:
@@ -212,8 +222,11 @@ def pair_forecasts(forecasts: DataFrame, reports: DataFrame, tolerance_s: int =
 
 
 def build_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """The pair table: 2 m forecasts at stations with the nearest report within 20 minutes."""
-    fc = t2m_at_stations(messages_table(spark, root), read_table(spark, root, "stations"))
+    """The pair table: 2 m forecasts at stations with the nearest report within 20 minutes.
+
+    A station outside the grid keeps its pairs with a NULL forecast.
+    """
+    fc = t2m_at_stations(messages_table(spark, root), read_table(spark, root, "stations"), keep_outside=True)
     return pair_forecasts(fc, read_table(spark, root, "metar_reports"))
 
 
@@ -243,7 +256,7 @@ def backfill_pairs(spark: SparkSession, messages: DataFrame, reports: DataFrame,
     from wxcast.sources.pairs import write_pairs, written_runs
 
     todo = conform(messages, MESSAGES_SCHEMA).join(written_runs(spark, store), "forecast_time", "left_anti")
-    pairs = pair_forecasts(t2m_at_stations(todo, stations), reports).cache()
+    pairs = pair_forecasts(t2m_at_stations(todo, stations, keep_outside=True), reports).cache()
     runs = todo.select("forecast_time").distinct()
     matched = pairs.select("forecast_time").distinct()
     unmatched = [r.forecast_time for r in runs.join(matched, "forecast_time", "left_anti").collect()]
@@ -433,9 +446,12 @@ clean AS (SELECT * FROM metar_reports WHERE tmpf IS NOT NULL
 """
 
 BUILD_PAIRS_SQL = "WITH" + _T2M_AT_STATIONS + "," + _CLEAN + """,
+runs AS (SELECT DISTINCT forecast_time, step_id FROM m),
+fc_all AS (SELECT st.station, runs.forecast_time, runs.step_id, fc.value FROM st CROSS JOIN runs
+           LEFT JOIN fc ON fc.station = st.station AND fc.forecast_time = runs.forecast_time AND fc.step_id = runs.step_id),
 cand AS (SELECT fc.*, c.valid AS obs_valid, c.tmpf,
                 abs(epoch(c.valid) - epoch(fc.forecast_time + to_hours(3 * fc.step_id))) AS d
-         FROM fc JOIN clean c ON c.station = fc.station
+         FROM fc_all fc JOIN clean c ON c.station = fc.station
           AND c.valid BETWEEN fc.forecast_time + to_hours(3 * fc.step_id) - INTERVAL 20 MINUTE
                           AND fc.forecast_time + to_hours(3 * fc.step_id) + INTERVAL 20 MINUTE)
 SELECT station, forecast_time, step_id, CAST(step_id AS BIGINT) * 10800 AS step, obs_valid,
