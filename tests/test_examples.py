@@ -233,4 +233,5 @@ def test_stations_outside_the_grid_keep_a_null_forecast(spark):
     st = spark.createDataFrame([("IN", 0.25, 0.5), ("OUT", 1.5, 0.5)], "station string, latitude double, longitude double")
     inside = {r.station: r.value for r in t2m_at_stations(msg, st).collect()}
     both = {r.station: r.value for r in t2m_at_stations(msg, st, keep_outside=True).collect()}
-    assert inside == {"IN": 283.15} and both == {"IN": 283.15, "OUT": None}
+    assert inside == {"IN": pytest.approx(283.15)}
+    assert both == {"IN": pytest.approx(283.15), "OUT": None}
