@@ -173,11 +173,20 @@ def grid_scan(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- interpolation
 
 
-def fields_at_stations(messages: DataFrame, stations: DataFrame) -> DataFrame:
-    """Every labelled field bilinear at each station inside a grid (latest message wins)."""
+def fields_at_stations(messages: DataFrame, stations: DataFrame, keep_outside: bool = False) -> DataFrame:
+    """Every labelled field bilinear at each station inside a grid (latest message wins).
+
+    With ``keep_outside`` stations outside every grid get NULL values.
+    """
     lab = labelled(messages)
-    interp = interpolate_to_stations(lab, stations, ["path", "message_no", "forecast_time", "step_id", "field"])
-    return latest_message_value(interp, ["station", "forecast_time", "step_id", "lat0", "lon0", "field"]).drop("lat0", "lon0")
+    keep = ["path", "message_no", "forecast_time", "step_id", "field"]
+    interp = interpolate_to_stations(lab, stations, keep, inside_only=not keep_outside)
+    if not keep_outside:
+        return latest_message_value(interp, ["station", "forecast_time", "step_id", "lat0", "lon0", "field"]).drop("lat0", "lon0")
+    best = interp.groupBy("station", "forecast_time", "step_id", "field").agg(
+        F.max(F.struct("inside", "message_no", "path", "value")).alias("_w")
+    )
+    return best.select("station", "forecast_time", "step_id", "field", F.col("_w.value").alias("value"))
 
 
 def bilinear_at_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -234,7 +243,7 @@ def pair_table(spark: SparkSession, root: str) -> DataFrame:
     """The wide pair table: every labelled forecast field and the report columns, nearest report within 20 minutes."""
     from wxcast.operators.pairing import pair_table as build
 
-    fields = fields_at_stations(messages_table(spark, root), read_table(spark, root, "stations"))
+    fields = fields_at_stations(messages_table(spark, root), read_table(spark, root, "stations"), keep_outside=True)
     return build(fields, read_table(spark, root, "metar_reports"))
 
 
