@@ -108,3 +108,60 @@ def test_random_split_is_repeatable_and_near_fractions(spark):
     assert a == b
     share = sum(1 for v in a.values() if v == "train") / len(a)
     assert abs(share - 0.7) < 0.03
+
+
+def test_mos_writer_outputs_coefficients_and_scored_rows(spark):
+    from wxcast.plans.correctors import write_mos
+
+    root = os.path.join(data_root(), "sf0.01")
+    out = scratch()
+    write_mos(read_table(spark, root, "pairs"), out)
+    coef = spark.read.parquet(f"{out}/coefficients")
+    assert set(coef.columns) == {"station", "run_hour", "lead_cycle", "w", "b", "n"}
+    assert coef.count() == coef.select("station", "run_hour", "lead_cycle").distinct().count() > 0
+    scored = spark.read.parquet(f"{out}/scored")
+    assert {r.split for r in scored.select("split").distinct().collect()} <= {"validation", "test"}
+
+
+def test_geo_records_reach_a_table_sink(spark):
+    from wxcast.plans.documents import observation_geo_export, write_geo_records
+
+    root = os.path.join(data_root(), "sf0.01")
+    recs = observation_geo_export(spark, root)
+    write_geo_records(recs, "geo_records_test", mode="overwrite")
+    assert spark.table("geo_records_test").count() == recs.count()
+    spark.sql("DROP TABLE geo_records_test")
+
+
+def test_swob_rejects_are_quarantined_with_reason(spark):
+    from wxcast.plans.documents import write_swob_rejects
+
+    root = os.path.join(data_root(), "odd")
+    out = os.path.join(scratch(), "rejects")
+    write_swob_rejects(spark, read_table(spark, root, "swob_docs"), out)
+    rej = spark.read.parquet(out)
+    assert rej.count() > 0 and rej.where(F.col("reason").isNull()).count() == 0
+
+
+def test_training_set_is_written_by_split(spark):
+    from wxcast.operators.features import training_features, write_training_set
+
+    root = os.path.join(data_root(), "sf0.01")
+    out = os.path.join(scratch(), "train")
+    ts = training_features(read_table(spark, root, "pairs"))
+    write_training_set(ts, out)
+    assert sorted(d for d in os.listdir(out) if d.startswith("split=")) == ["split=train", "split=validation"]
+    assert spark.read.parquet(out).count() == ts.count()
+
+
+def test_tree_report_saves_loss_and_importance(spark):
+    from wxcast.plans.models import write_tree_report
+
+    root = os.path.join(data_root(), "sf0.01")
+    out = scratch()
+    preds = write_tree_report(spark, read_table(spark, root, "pairs"), out)
+    assert preds.count() > 0
+    loss = spark.read.parquet(f"{out}/loss")
+    imp = spark.read.parquet(f"{out}/importance")
+    assert loss.count() >= 1 and imp.count() == 20
+    assert abs(imp.agg(F.sum("importance")).first()[0] - 1.0) < 1e-6

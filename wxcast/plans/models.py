@@ -42,7 +42,7 @@ def fit_boosted_trees(pairs: DataFrame, features: list[str] | None = None, seed:
     that many rounds, which reproduces the same first trees.  When the
     validation window holds no rows the latest tenth of the training runs
     validates instead.  Returns (model, test rows with ``prediction``,
-    per-round validation loss, feature importances).
+    per-round (round, split, loss) on validation and test, feature importances).
     """
     from pyspark.ml.regression import GBTRegressor
 
@@ -52,10 +52,12 @@ def fit_boosted_trees(pairs: DataFrame, features: list[str] | None = None, seed:
     val = rows.where(in_range("forecast_time", TREE_SPLIT["train_end"], TREE_SPLIT["valid_end"]))
     test = rows.where(in_range("forecast_time", TREE_SPLIT["valid_end"], None))
     if not val.head(1):
-        t = fit_rows.select(F.percentile_approx(F.unix_seconds("forecast_time"), 0.9).alias("t")).first()["t"]
-        if t is not None:
-            val = fit_rows.where(F.unix_seconds("forecast_time") > t)
-            fit_rows = fit_rows.where(F.unix_seconds("forecast_time") <= t)
+        # Hold out the latest tenth of the distinct training runs (at least one; run times are few).
+        runs = [r[0] for r in fit_rows.select("forecast_time").distinct().orderBy(F.desc("forecast_time")).collect()]
+        if len(runs) >= 2:
+            cut = runs[max(1, len(runs) // 10) - 1]
+            val = fit_rows.where(F.col("forecast_time") >= F.lit(cut))
+            fit_rows = fit_rows.where(F.col("forecast_time") < F.lit(cut))
     params = dict(labelCol="label", featuresCol="features", lossType="squared", stepSize=0.3, maxDepth=3,
                   minInstancesPerNode=20, seed=seed)
     fit_rows = fit_rows.cache()
@@ -66,7 +68,9 @@ def fit_boosted_trees(pairs: DataFrame, features: list[str] | None = None, seed:
         model = GBTRegressor(maxIter=rounds, **params).fit(fit_rows)
     fit_rows.unpersist()
     importances = list(zip(features, model.featureImportances.toArray().tolist()))
-    return model, model.transform(test), losses[:rounds], importances
+    test_losses = model.evaluateEachIteration(test, "squared") if test.head(1) else []
+    curve = [(i, "validation", v) for i, v in enumerate(losses[:rounds])] + [(i, "test", v) for i, v in enumerate(test_losses)]
+    return model, model.transform(test), curve, importances
 
 
 def write_tree_report(spark: SparkSession, pairs: DataFrame, path: str) -> DataFrame:
@@ -75,7 +79,7 @@ def write_tree_report(spark: SparkSession, pairs: DataFrame, path: str) -> DataF
     Returns the test predictions.
     """
     _, scored, losses, importances = fit_boosted_trees(pairs)
-    spark.createDataFrame(list(enumerate(losses)), "round int, loss double").write.mode("overwrite").parquet(f"{path}/loss")
+    spark.createDataFrame(losses, "round int, split string, loss double").write.mode("overwrite").parquet(f"{path}/loss")
     spark.createDataFrame(importances, "feature string, importance double").write.mode("overwrite").parquet(f"{path}/importance")
     return scored.select(*KEY, F.col("prediction").alias("predicted_error"))
 
