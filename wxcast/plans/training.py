@@ -127,13 +127,12 @@ def history_window(spark: SparkSession, root: str, n_days: int = 30) -> DataFram
     p = load_pairs(spark, root)
     h = _visible_history(p, n_days)
     t = F.unix_seconds("forecast_time")
+    # Run time -> (bias, obs_valid): run times are unique within a station-lead series.
+    by_time = F.map_from_entries(F.transform("_hist", lambda e: F.struct(e["t"], e)))
 
     def element(i):
-        target = t - (n_days - i) * DAY
-        hit = F.filter("_hist", lambda e: e["t"] == target)
-        e = F.element_at(hit, 1)
-        visible = e["bias"].isNotNull() & (e["obs_valid"] < F.col("forecast_time"))
-        return F.when(F.size(hit) > 0, F.when(visible, e["bias"]))
+        e = F.element_at(by_time, t - (n_days - i) * DAY)
+        return F.when(e["bias"].isNotNull() & (e["obs_valid"] < F.col("forecast_time")), e["bias"])
 
     hist = F.transform(F.sequence(F.lit(0), F.lit(n_days - 1)), element)
     return h.select(*KEY, hist.cast("array<double>").alias("history"))
