@@ -92,6 +92,8 @@ def test_run_range_prunes_partitions_of_the_pair_store(spark):
     store = os.path.join(scratch(), "pairs")
     pairs = read_table(spark, root, "pairs")
     write_pairs(pairs, store)
+    write_pairs(pairs.where(F.col("forecast_time") >= "2021-01-01"), store, replace_runs=True)
+    assert spark.read.parquet(store).count() == pairs.count()
     sel = read_pairs_store(spark, store, "2020-12-01", "2021-12-01")
     plan = sel._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(run_date" in plan

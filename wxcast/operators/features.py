@@ -36,9 +36,9 @@ def training_features(pairs: DataFrame) -> DataFrame:
     )
 
 
-def write_training_set(df: DataFrame, path: str) -> None:
+def write_training_set(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a training set as Parquet partitioned by split."""
-    df.write.mode("overwrite").partitionBy("split").parquet(path)
+    df.write.mode(mode).partitionBy("split").parquet(path)
 
 
 # ---------------------------------------------------------------- run labels

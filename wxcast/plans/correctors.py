@@ -194,11 +194,11 @@ def mos_train_test(spark: SparkSession, root: str) -> DataFrame:
     return wide.select(F.explode(F.array(*entries)).alias("x")).select("x.*")
 
 
-def write_mos(pairs: DataFrame, path: str) -> None:
-    """Write the coefficient table and the scored validation and test rows."""
+def write_mos(pairs: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the coefficient table and the scored validation and test rows (fails if they exist unless ``mode`` says)."""
     coef, scored = fit_mos(pairs)
-    coef.select("station", "run_hour", "lead_cycle", "w", "b", "n").write.mode("overwrite").parquet(f"{path}/coefficients")
-    scored.select(*KEY, "split", "obs_2t", "gdps_2t", "prediction").write.mode("overwrite").partitionBy("split").parquet(
+    coef.select("station", "run_hour", "lead_cycle", "w", "b", "n").write.mode(mode).parquet(f"{path}/coefficients")
+    scored.select(*KEY, "split", "obs_2t", "gdps_2t", "prediction").write.mode(mode).partitionBy("split").parquet(
         f"{path}/scored"
     )
 

@@ -144,11 +144,9 @@ def level_thin(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def thin_archive(messages: DataFrame, path: str) -> None:
+def thin_archive(messages: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the kept messages, values included, as a new archive with the same schema."""
-    conform(messages, MESSAGES_SCHEMA).where(keep_level(F.col("level_type"), F.col("level"))).write.mode(
-        "overwrite"
-    ).parquet(path)
+    conform(messages, MESSAGES_SCHEMA).where(keep_level(F.col("level_type"), F.col("level"))).write.mode(mode).parquet(path)
 
 
 def current_labelled(messages: DataFrame) -> DataFrame:

@@ -73,14 +73,14 @@ def fit_boosted_trees(pairs: DataFrame, features: list[str] | None = None, seed:
     return model, model.transform(test), curve, importances
 
 
-def write_tree_report(spark: SparkSession, pairs: DataFrame, path: str) -> DataFrame:
+def write_tree_report(spark: SparkSession, pairs: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Fit the boosted trees and write the loss per round and the importance per feature.
 
     Returns the test predictions.
     """
     _, scored, losses, importances = fit_boosted_trees(pairs)
-    spark.createDataFrame(losses, "round int, split string, loss double").write.mode("overwrite").parquet(f"{path}/loss")
-    spark.createDataFrame(importances, "feature string, importance double").write.mode("overwrite").parquet(f"{path}/importance")
+    spark.createDataFrame(losses, "round int, split string, loss double").write.mode(mode).parquet(f"{path}/loss")
+    spark.createDataFrame(importances, "feature string, importance double").write.mode(mode).parquet(f"{path}/importance")
     return scored.select(*KEY, F.col("prediction").alias("predicted_error"))
 
 

@@ -198,13 +198,13 @@ def station_catalog_export(spark: SparkSession, root: str) -> DataFrame:
     return station_catalog(reports_table(spark, root))
 
 
-def write_station_catalog(catalog: DataFrame, path: str) -> None:
-    """CSV with header station,latitude,longitude,elevation, sorted by station code."""
+def write_station_catalog(catalog: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """CSV with header station,latitude,longitude,elevation, sorted by station code (one file)."""
     (
         catalog.select("station", "latitude", "longitude", "elevation")
         .orderBy("station")
         .coalesce(1)
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("header", True)
         .csv(path)
     )

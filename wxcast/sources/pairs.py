@@ -122,16 +122,23 @@ def scan_pairs(
     return out
 
 
-def write_pairs(df: DataFrame, path: str) -> None:
-    """Write pairs partitioned by run date and hour; only the runs present are replaced."""
-    (
+def write_pairs(df: DataFrame, path: str, replace_runs: bool = False) -> None:
+    """Write pairs partitioned by run date and hour.
+
+    New runs are appended.  With ``replace_runs`` the caller asks for the
+    partitions of the runs present in ``df`` to be replaced (dynamic
+    partition overwrite); other runs are left untouched either way.
+    """
+    out = (
         df.withColumn("run_date", F.to_date("forecast_time"))
         .withColumn("run_hour", F.hour("forecast_time"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date", "run_hour")
-        .parquet(path)
+        .write.partitionBy("run_date", "run_hour")
     )
+    if replace_runs:
+        out = out.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        out = out.mode("append")
+    out.parquet(path)
 
 
 def written_runs(spark: SparkSession, path: str) -> DataFrame:

@@ -65,17 +65,34 @@ def topic_filter(df: DataFrame, pattern: str = GLOBAL_GRIB_TOPIC) -> DataFrame:
     return df.where(F.col("routing_key").rlike(topic_regex(pattern)))
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a committed write (``_SUCCESS``), on any Hadoop file system."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))
+
+
 def land_batch(tasks_path: str, quarantine_path: str):
-    """foreachBatch writer: tasks and malformed values under the batch's own folder."""
+    """foreachBatch writer: tasks and malformed values under the batch's own folder.
+
+    A batch replayed after a restart finds its folder committed and writes
+    nothing; an uncommitted attempt is completed by appending, and repeats
+    collapse when tasks are read (one task per url).
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        tasks_dir = f"{tasks_path}/batch_id={batch_id}"
+        bad_dir = f"{quarantine_path}/batch_id={batch_id}"
+        spark = batch.sparkSession
+        done_tasks, done_bad = _committed(spark, tasks_dir), _committed(spark, bad_dir)
+        if done_tasks and done_bad:
+            return
         parsed = parse_announcements(batch).persist()
-        parsed.where(~F.col("malformed")).select("url", "target", "run_label", "announced_at").write.mode(
-            "overwrite"
-        ).parquet(f"{tasks_path}/batch_id={batch_id}")
-        parsed.where(F.col("malformed")).select("received_at", "routing_key", "value").write.mode("overwrite").parquet(
-            f"{quarantine_path}/batch_id={batch_id}"
-        )
+        if not done_tasks:
+            parsed.where(~F.col("malformed")).select("url", "target", "run_label", "announced_at").write.mode(
+                "append"
+            ).parquet(tasks_dir)
+        if not done_bad:
+            parsed.where(F.col("malformed")).select("received_at", "routing_key", "value").write.mode("append").parquet(bad_dir)
         parsed.unpersist()
 
     return write
