@@ -24,9 +24,10 @@ def pairs_pd(folder="sf0.01"):
     return pd.read_parquet(os.path.join(root(folder), "pairs.parquet"))
 
 
-def test_gaussian_crps_matches_closed_form(spark):
-    p = pairs_pd().dropna(subset=["obs_2t", "gdps_2t"])
-    got = {r.step_id: (r.n, r.crps) for r in verification.gaussian_crps(spark, root()).collect()}
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_gaussian_crps_matches_closed_form(spark, folder):
+    p = pairs_pd(folder).dropna(subset=["obs_2t", "gdps_2t"])
+    got = {r.step_id: (r.n, r.crps) for r in verification.gaussian_crps(spark, root(folder)).collect()}
     for step, g in p.groupby("step_id"):
         vals = []
         for mu, y in zip(g.gdps_2t, g.obs_2t):
@@ -38,10 +39,11 @@ def test_gaussian_crps_matches_closed_form(spark):
         assert got[step][1] == pytest.approx(sum(vals) / len(vals), abs=1e-6)
 
 
-def test_approximate_quantiles_are_within_rank_tolerance(spark):
-    p = pairs_pd().dropna(subset=["obs_2t", "gdps_2t"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_quantiles_are_within_rank_tolerance(spark, folder):
+    p = pairs_pd(folder).dropna(subset=["obs_2t", "gdps_2t"])
     p["a"] = (p.gdps_2t - p.obs_2t).abs()
-    got = {r.step_id: r for r in verification.error_quantiles_approx(spark, root()).collect()}
+    got = {r.step_id: r for r in verification.error_quantiles_approx(spark, root(folder)).collect()}
     for step, g in p.groupby("step_id"):
         vals = sorted(g.a)
         n = len(vals)
@@ -73,8 +75,9 @@ def test_shuffle_is_a_seeded_permutation(spark):
     assert in_key_order != sorted(in_key_order)
 
 
-def test_farthest_point_sample_matches_greedy_brute_force(spark):
-    st = pd.read_parquet(os.path.join(root(), "stations.parquet")).sort_values("station")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_farthest_point_sample_matches_greedy_brute_force(spark, folder):
+    st = pd.read_parquet(os.path.join(root(folder), "stations.parquet")).sort_values("station")
 
     def ang(a, b):
         la, lb = math.radians(a.latitude), math.radians(b.latitude)
@@ -87,7 +90,7 @@ def test_farthest_point_sample_matches_greedy_brute_force(spark):
         rest = [r for r in rows if r.station not in {c.station for c in chosen}]
         best = max(rest, key=lambda r: (min(ang(r, c) for c in chosen), [-b for b in r.station.encode()]))
         chosen.append(best)
-    got = {r.station: r.pick_order for r in stations.farthest_point_sample(spark, root()).collect()}
+    got = {r.station: r.pick_order for r in stations.farthest_point_sample(spark, root(folder)).collect()}
     assert got == {c.station: i for i, c in enumerate(chosen)}
 
 
@@ -123,9 +126,10 @@ def _parse_body(body):
             yield i, rec
 
 
-def test_metar_ingest_matches_a_plain_parser(spark):
-    f = pd.read_parquet(os.path.join(root(), "metar_fetches.parquet"))
-    stored = pd.read_parquet(os.path.join(root(), "metar_reports.parquet"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_metar_ingest_matches_a_plain_parser(spark, folder):
+    f = pd.read_parquet(os.path.join(root(folder), "metar_fetches.parquet"))
+    stored = pd.read_parquet(os.path.join(root(folder), "metar_reports.parquet"))
     have = {(s, v.to_pydatetime().replace(tzinfo=None)) for s, v in zip(stored.station, stored.valid)}
     best = {}
     for row in f[f.http_status == 200].itertuples():
@@ -137,12 +141,13 @@ def test_metar_ingest_matches_a_plain_parser(spark):
             if key not in best or order < best[key][0]:
                 best[key] = (order, rec["tmpf"], row.fetch_id)
     want = sorted((k[0], k[1], round(v[1], 6), v[2]) for k, v in best.items() if k not in have)
-    got = sorted((r.station, r.valid, round(r.tmpf, 6), r.fetch_id) for r in reports.metar_ingest(spark, root()).collect())
+    got = sorted((r.station, r.valid, round(r.tmpf, 6), r.fetch_id) for r in reports.metar_ingest(spark, root(folder)).collect())
     assert got == want
 
 
-def test_notification_landing_matches_a_plain_pass(spark):
-    n = pd.read_parquet(os.path.join(root(), "notifications.parquet"))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_notification_landing_matches_a_plain_pass(spark, folder):
+    n = pd.read_parquet(os.path.join(root(folder), "notifications.parquet"))
     rx = re.compile(topic_regex(GLOBAL_GRIB_TOPIC))
     best = defaultdict(lambda: None)
     for row in n.itertuples():
@@ -163,7 +168,7 @@ def test_notification_landing_matches_a_plain_pass(spark):
         cur = best[url]
         if cur is None or t < cur[0]:
             best[url] = (t, f"{tokens[6]}/{base}", tokens[6])
-    got = {r.url: (r.announced_at, r.target, r.run_label) for r in streams.notification_landing(spark, root()).collect()}
+    got = {r.url: (r.announced_at, r.target, r.run_label) for r in streams.notification_landing(spark, root(folder)).collect()}
     assert got == dict(best)
 
 
