@@ -167,3 +167,31 @@ def test_tree_report_saves_loss_and_importance(spark):
     imp = spark.read.parquet(f"{out}/importance")
     assert loss.count() >= 1 and imp.count() == 20
     assert abs(imp.agg(F.sum("importance")).first()[0] - 1.0) < 1e-6
+
+
+def test_restarted_stream_with_new_files_equals_the_batch_result(spark):
+    from wxcast.streaming.notifications import landed_tasks, parse_announcements, start_landing, topic_filter
+
+    root = os.path.join(data_root(), "sf0.01")
+    feed = read_table(spark, root, "notifications").orderBy("received_at")
+    rows = feed.collect()
+    half = len(rows) // 2
+    src, landing = os.path.join(scratch(), "feed"), os.path.join(scratch(), "landing")
+    spark.createDataFrame(rows[:half], feed.schema).write.parquet(os.path.join(src, "part1"))
+    schema = feed.schema
+
+    def run_once():
+        q = start_landing(spark.readStream.schema(schema).parquet(os.path.join(src, "*")), landing)
+        q.awaitTermination()
+
+    run_once()
+    first = landed_tasks(spark, landing).count()
+    spark.createDataFrame(rows[half:], feed.schema).write.parquet(os.path.join(src, "part2"))
+    run_once()
+    run_once()
+    got = sorted(landed_tasks(spark, landing).collect())
+    batch = parse_announcements(topic_filter(feed)).where(~F.col("malformed"))
+    want = batch.groupBy("url").agg(F.min(F.struct("announced_at", "target", "run_label")).alias("b")).select(
+        "url", "b.target", "b.run_label", "b.announced_at"
+    )
+    assert got == sorted(want.collect()) and 0 < first < len(got)

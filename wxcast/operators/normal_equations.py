@@ -8,7 +8,6 @@ per group) are then solved with NumPy inside ``mapInPandas``.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

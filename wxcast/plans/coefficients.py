@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxcast.functions.timekeys import forecast_id
-from wxcast.operators.seasonal import N_FORECAST_IDS, centred_offsets, circular_sums, lead_neighbours
+from wxcast.operators.seasonal import centred_offsets, circular_sums, lead_neighbours
 from wxcast.sources.pairs import in_range, load_pairs, scored_rows
 from wxcast.sources.tables import read_table
 

@@ -7,7 +7,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wxcast.functions.timekeys import valid_time
 from wxcast.operators.folds import FoldPart, calendar_fold_parts, fold_summary
 from wxcast.operators.ranking import with_positions
 from wxcast.sources.pairs import KEY, in_range, load_pairs, scored_rows
