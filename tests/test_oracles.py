@@ -97,6 +97,7 @@ CASES = {
     "distance_weighted_interp": (grids.distance_weighted_interp, grids.DISTANCE_WEIGHTED_INTERP_SQL),
     "expanding_folds": (training.expanding_folds, training.EXPANDING_FOLDS_SQL),
     "metar_fetch_plan": (reports.metar_fetch_plan, reports.METAR_FETCH_PLAN_SQL),
+    "error_by_dimensions": (verification.error_by_dimensions, verification.ERROR_BY_DIMENSIONS_SQL),
 }
 
 

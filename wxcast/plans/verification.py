@@ -381,3 +381,13 @@ def scores_by_dimensions(rows, dimension_sets: list[list[str]]):
     cols = sorted({c for s in dimension_sets for c in s})
     g = rows.groupingSets([[F.col(c) for c in s] for s in dimension_sets], *cols)
     return g.agg(F.grouping_id().alias("grouping_id"), *score_aggs(F.col("error")))
+
+ERROR_BY_DIMENSIONS_SQL = """
+WITH r AS (SELECT station, step_id, gdps_2t - obs_2t AS e, hour(forecast_time + to_seconds(step)) AS valid_hour,
+                  CAST(floor(step / 86400) AS INTEGER) AS lead_day
+           FROM pairs WHERE obs_2t IS NOT NULL AND gdps_2t IS NOT NULL)
+SELECT CAST(GROUPING_ID(lead_day, station, step_id, valid_hour) AS BIGINT) AS grouping_id, station, step_id,
+       CAST(valid_hour AS INTEGER) AS valid_hour, lead_day, count(e) AS n, avg(e) AS bias, avg(abs(e)) AS mae,
+       avg(e * e) AS mse, sqrt(avg(e * e)) AS rmse
+FROM r GROUP BY GROUPING SETS ((step_id), (station, step_id), (valid_hour), (lead_day))
+"""
