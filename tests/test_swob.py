@@ -4,6 +4,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from wxcast.plans import documents
@@ -71,3 +72,82 @@ def test_geo_export_point_is_longitude_first_as_written(spark):
     assert r.geog == "POINT(-75.8893 49.8663)" and r.network == "swob" and r.air_temperature == 3.5
     assert r.visibility == 9.7 and r.wmo_synop_id == "77369"
     assert documents.observation_geo_export(spark, root).where(F.col("elevation") == 187.0).count() == 1
+
+
+def _sax_maps(text):
+    """Independent reading of one document: (ident, meas) maps, or None when not well-formed."""
+    import xml.sax
+
+    class H(xml.sax.ContentHandler):
+        def __init__(self):
+            super().__init__()
+            self.stack, self.ident, self.meas = [], {}, {}
+
+        def startElement(self, name, attrs):
+            local = name.split(":")[-1]
+            if local == "element" and self.stack and "name" in attrs.getNames():
+                if self.stack[-1] == "identification-elements":
+                    self.ident[attrs.getValue("name")] = attrs.get("value")
+                elif self.stack[-1] == "elements":
+                    self.meas[attrs.getValue("name")] = attrs.get("value")
+            self.stack.append(local)
+
+        def endElement(self, name):
+            self.stack.pop()
+
+    h = H()
+    try:
+        xml.sax.parseString(text.encode("utf-8"), h)
+    except xml.sax.SAXException:
+        return None
+    return h.ident, h.meas
+
+
+def _num(v):
+    try:
+        return None if v in (None, "MSNG") else float(v)
+    except ValueError:
+        return None
+
+
+def _positive(v):
+    return v if v is not None and v > 0 else None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_xml_jobs_match_an_independent_reading(spark, folder):
+    import datetime as dt
+
+    import pandas as pd
+
+    from tests.conftest import data_root
+
+    root = os.path.join(data_root(), folder)
+    docs = pd.read_parquet(os.path.join(root, "swob_docs.parquet"))
+    required = ["date_tm", "stn_nam", "stn_elev", "msc_id", "lat", "long"]
+    keys = ["air_temp", "air_temp_1", "avg_air_temp_pst10mts", "avg_air_temp_pst1hr"]
+    want, names, n_ok = {}, {}, 0
+    for path, text in zip(docs.path, docs.xml):
+        maps = _sax_maps(text)
+        if maps is None:
+            continue
+        n_ok += 1
+        for k in set(maps[0]) | set(maps[1]):
+            names[k] = names.get(k, 0) + 1
+        if "minute" in path:
+            continue
+        m = {**maps[0], **maps[1]}
+        if any(k not in m for k in required):
+            continue
+        t = next(((_num(m.get(k)), k) for k in keys if _num(m.get(k)) is not None), (None, None))
+        when = m["date_tm"]
+        try:
+            obs = None if when == "MSNG" else dt.datetime.fromisoformat(when).astimezone(dt.timezone.utc).replace(tzinfo=None)
+        except ValueError:
+            obs = None
+        want[path] = (None if m["msc_id"] == "MSNG" else m["msc_id"], None if m["stn_nam"] == "MSNG" else m["stn_nam"], obs,
+                      _num(m["lat"]), _num(m["long"]), _num(m["stn_elev"]), t[0], t[1], _positive(_num(m.get("mslp"))), _positive(_num(m.get("stn_pres"))))
+    got = {r.path: tuple(r)[1:] for r in documents.swob_ingest(spark, root).collect()}
+    assert got == want
+    freq = {r.name: (r.n_docs, r.share) for r in documents.key_frequency(spark, root).collect()}
+    assert freq == {k: (v, pytest.approx(v / n_ok)) for k, v in names.items()}
