@@ -73,3 +73,19 @@ def test_swob_measurements_types(spark):
     assert dict(out.dtypes)["stn_pres"] == "double" and dict(out.dtypes)["pk_wnd_rmk"] == "string"
     assert out.where(F.col("stn_pres") <= 0).count() == 0
     assert out.where(F.col("path").contains("minute")).count() == 0
+
+
+def test_persistence_worked_example(spark):
+    # Made-up pair rows for the test: one station and lead over four daily runs.
+    t = dt.datetime(2021, 1, 10)
+    rows = [
+        ("S", t - dt.timedelta(days=3), 0, 0, t - dt.timedelta(days=3), 12.0, 10.0),  # bias 2
+        ("S", t - dt.timedelta(days=2), 0, 0, t - dt.timedelta(days=2), 14.0, 10.0),  # bias 4
+        ("S", t - dt.timedelta(days=1), 0, 0, t - dt.timedelta(days=1), None, 10.0),  # missing forecast
+        ("S", t, 0, 0, t, 10.0, 3.0),                                                  # the target
+    ]
+    d = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame(rows, "station string, forecast_time timestamp, step long, step_id int, obs_valid timestamp, "
+                                "gdps_2t double, obs_2t double").write.parquet(os.path.join(d, "pairs.parquet"))
+    got = {r.forecast_time: r.prediction for r in correctors.persistence_debias(spark, d, window=4).collect()}
+    assert got[t] == pytest.approx(10.0 - (2.0 + 4.0) / 4)
