@@ -103,20 +103,23 @@ def history_densify(spark: SparkSession, root: str, n_days: int = 30, n_steps: i
 
 
 def _visible_history(p: DataFrame, span_days: int) -> DataFrame:
-    """Collect, per row, the earlier rows of the same station and lead within ``span_days``.
+    """Collect, per row, the earlier rows of the same station, lead and time of day within ``span_days``.
 
-    A window partition holds one station-lead series, bounded by the
-    number of runs rather than by data volume.
+    Only rows a whole number of days earlier can be looked up, so the window is
+    also split by time of day: a partition holds one station-lead-hour series,
+    bounded by the number of runs rather than by data volume, and each frame
+    holds at most ``span_days`` rows. Rows without an error are left out.
     """
+    t = F.unix_seconds("forecast_time")
     w = (
-        Window.partitionBy("station", "step_id")
-        .orderBy(F.unix_seconds("forecast_time"))
+        Window.partitionBy("station", "step_id", F.pmod(t, F.lit(DAY)))
+        .orderBy(t)
         .rangeBetween(-span_days * DAY, -1)
     )
-    entry = F.struct(
-        F.unix_seconds("forecast_time").alias("t"),
-        (F.col("gdps_2t") - F.col("obs_2t")).alias("bias"),
-        F.col("obs_valid").alias("obs_valid"),
+    bias = F.col("gdps_2t") - F.col("obs_2t")
+    entry = F.when(
+        bias.isNotNull(),
+        F.struct(t.alias("t"), bias.alias("bias"), F.col("obs_valid").alias("obs_valid")),
     )
     return p.withColumn("_hist", F.collect_list(entry).over(w))
 
@@ -131,7 +134,7 @@ def history_window(spark: SparkSession, root: str, n_days: int = 30) -> DataFram
 
     def element(i):
         e = F.element_at(by_time, t - (n_days - i) * DAY)
-        return F.when(e["bias"].isNotNull() & (e["obs_valid"] < F.col("forecast_time")), e["bias"])
+        return F.when(e["obs_valid"] < F.col("forecast_time"), e["bias"])
 
     hist = F.transform(F.sequence(F.lit(0), F.lit(n_days - 1)), element)
     return h.select(*KEY, hist.cast("array<double>").alias("history"))
