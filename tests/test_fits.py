@@ -88,3 +88,18 @@ def test_seasonal_fit_matches_pooled_ridge(spark):
     assert got.keys() == want.keys()
     for k, (n, w, b) in want.items():
         assert got[k][0] == n and got[k][1] == pytest.approx(w, rel=1e-7) and got[k][2] == pytest.approx(b, rel=1e-7, abs=1e-9)
+
+
+def test_round_search_on_a_prefix_agrees_with_the_full_curve():
+    # Made-up validation curves: noisy descents, plateaus and repeated values.
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        n = int(rng.integers(1, 120))
+        drift = np.cumsum(rng.normal(-0.01, 0.05, n))
+        curve = np.round(1.0 + drift, int(rng.integers(1, 4))).tolist()
+        full = models.best_rounds(curve, patience=10)
+        for m in range(1, n + 1):
+            rounds, stopped = models._patience_search(curve[:m], 10)
+            if stopped:
+                assert rounds == full
+        assert models._patience_search(curve, 10)[0] == full

@@ -25,13 +25,18 @@ def _assembled(df: DataFrame, features: list[str]) -> DataFrame:
 
 def best_rounds(losses: list[float], patience: int = 10) -> int:
     """Rounds to keep: stop once ``patience`` rounds pass without a new best validation loss."""
+    return _patience_search(losses, patience)[0]
+
+
+def _patience_search(losses: list[float], patience: int) -> tuple[int, bool]:
+    """(rounds to keep, whether the patience rule stopped within ``losses``)."""
     best, best_i = float("inf"), 0
     for i, loss in enumerate(losses):
         if loss < best:
             best, best_i = loss, i
         elif i - best_i >= patience:
-            break
-    return best_i + 1
+            return best_i + 1, True
+    return best_i + 1, False
 
 
 def fit_boosted_trees(pairs: DataFrame, features: list[str] | None = None, seed: int = 7, max_rounds: int = 100, patience: int = 10):
@@ -39,7 +44,10 @@ def fit_boosted_trees(pairs: DataFrame, features: list[str] | None = None, seed:
 
     The validation runs pick the number of rounds (the first ``patience``
     rounds without a new best stop the search); the model is refitted with
-    that many rounds, which reproduces the same first trees.  When the
+    that many rounds, which reproduces the same first trees.  The first
+    trees do not depend on the round budget, so the search fits a growing
+    budget (four times the patience, doubled up to ``max_rounds``) only until
+    the rule has stopped, instead of always fitting ``max_rounds``.  When the
     validation window holds no rows the latest tenth of the training runs
     validates instead.  Returns (model, test rows with ``prediction``,
     per-round (round, split, loss) on validation and test, feature importances).
@@ -61,10 +69,16 @@ def fit_boosted_trees(pairs: DataFrame, features: list[str] | None = None, seed:
     params = dict(labelCol="label", featuresCol="features", lossType="squared", stepSize=0.3, maxDepth=3,
                   minInstancesPerNode=20, seed=seed)
     fit_rows = fit_rows.cache()
-    model = GBTRegressor(maxIter=max_rounds, **params).fit(fit_rows)
-    losses = model.evaluateEachIteration(val, "squared") if val.head(1) else []
-    rounds = best_rounds(losses, patience) if losses else max_rounds
-    if rounds < max_rounds:
+    has_val = bool(val.head(1))
+    budget = min(max_rounds, 4 * patience) if has_val else max_rounds
+    while True:
+        model = GBTRegressor(maxIter=budget, **params).fit(fit_rows)
+        losses = model.evaluateEachIteration(val, "squared") if has_val else []
+        rounds, stopped = _patience_search(losses, patience) if losses else (budget, True)
+        if stopped or budget >= max_rounds:
+            break
+        budget = min(max_rounds, 2 * budget)
+    if rounds < budget:
         model = GBTRegressor(maxIter=rounds, **params).fit(fit_rows)
     fit_rows.unpersist()
     importances = list(zip(features, model.featureImportances.toArray().tolist()))
