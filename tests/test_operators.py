@@ -18,11 +18,12 @@ from wxcast.operators.features import (
     run_time_from_label,
     run_time_from_parts,
 )
-from wxcast.operators.pairing import observation_project, synoptic_filter
+from wxcast.operators.pairing import forecast_project, observation_project, synoptic_filter
 from wxcast.operators.tables import ColumnRule, apply_rules, date_split, metrics_unpivot, tagged_union
 from wxcast.plans import grids
 from wxcast.sources.metar import network_stations
 from wxcast.sources.pairs import PAIRS_SCHEMA
+from wxcast.sources.tables import read_table
 
 T = dt.datetime
 
@@ -39,6 +40,16 @@ def test_pair_table_agrees_with_build_pairs(spark):
     assert wide.where(F.col("gdps_prmsl").isNotNull() & (F.col("gdps_prmsl") > 2000)).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_choosing_messages_inside_the_pivot_equals_resolving_them_first(spark, folder):
+    root = os.path.join(data_root(), folder)
+    messages, stations = grids.messages_table(spark, root), read_table(spark, root, "stations")
+    first = forecast_project(grids.fields_at_stations(messages, stations, keep_outside=True))
+    inside = forecast_project(grids.field_candidates(messages, stations), prefer=grids.CANDIDATE_ORDER)
+    assert first.schema == inside.schema
+    assert sorted(first.collect()) == sorted(inside.collect())
+
+
 def test_synoptic_filter_worked_example(spark):
     times = [T(2020, 1, 1, 2, 39), T(2020, 1, 1, 2, 40), T(2020, 1, 1, 3, 20), T(2020, 1, 1, 3, 21), T(2020, 1, 1, 4, 0)]
     df = spark.createDataFrame([("S", t, 50.0) for t in times], "station string, valid timestamp, tmpf double")

@@ -65,9 +65,22 @@ def convert_field(field: str, value: Column) -> Column:
     return value
 
 
-def forecast_project(fields_long: DataFrame) -> DataFrame:
-    """Long (station, run, step, field, value) to one row per forecast with ``gdps_<field>`` columns."""
-    wide = fields_long.groupBy("station", "forecast_time", "step_id").pivot("field", FORECAST_FIELDS).agg(F.first("value"))
+def forecast_project(fields_long: DataFrame, prefer: list[str] | None = None) -> DataFrame:
+    """Long (station, run, step, field, value) to one row per forecast with ``gdps_<field>`` columns.
+
+    With ``prefer`` the input may hold several candidate rows per field (for
+    example repeated messages); the one with the greatest ``prefer`` values
+    wins.  Choosing inside the pivot aggregation keeps it to one shuffle, and
+    candidates are combined map-side before it.
+    """
+    keys = fields_long.groupBy("station", "forecast_time", "step_id")
+    if not prefer:
+        wide = keys.pivot("field", FORECAST_FIELDS).agg(F.first("value"))
+    else:
+        # One conditional maximum per field instead of a pivot, which would group by field first.
+        wide = keys.agg(*[
+            F.max(F.when(F.col("field") == f, F.struct(*prefer, "value")))["value"].alias(f) for f in FORECAST_FIELDS
+        ])
     return wide.select(
         "station", "forecast_time", "step_id",
         (F.col("step_id").cast("long") * STEP_SECONDS).alias("step"),
@@ -75,9 +88,14 @@ def forecast_project(fields_long: DataFrame) -> DataFrame:
     )
 
 
-def pair_table(fields_long: DataFrame, reports: DataFrame, tolerance_s: int = 20 * 60) -> DataFrame:
-    """Wide pairs: all forecast fields and the nearest report within the tolerance (both ends included)."""
-    fc = forecast_project(fields_long).withColumn("valid", valid_time_from_step_id(F.col("forecast_time"), F.col("step_id")))
+def pair_table(
+    fields_long: DataFrame, reports: DataFrame, tolerance_s: int = 20 * 60, prefer: list[str] | None = None
+) -> DataFrame:
+    """Wide pairs: all forecast fields and the nearest report within the tolerance (both ends included).
+
+    ``prefer`` is passed to ``forecast_project`` when ``fields_long`` holds candidate rows.
+    """
+    fc = forecast_project(fields_long, prefer).withColumn("valid", valid_time_from_step_id(F.col("forecast_time"), F.col("step_id")))
     obs = observation_project(clean_reports(reports))
     payload = [c for c in obs.columns if c not in ("station", "obs_valid")]
     best = nearest_within(fc, obs, tolerance_s, payload=payload)

@@ -171,18 +171,27 @@ def grid_scan(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- interpolation
 
 
+# Among the candidate values of one station, run, step and field: a grid that holds the
+# station first, then the latest message (highest message number, then path).
+CANDIDATE_ORDER = ["inside", "message_no", "path"]
+
+
+def field_candidates(messages: DataFrame, stations: DataFrame, inside_only: bool = False) -> DataFrame:
+    """Every labelled field bilinear at every station, one row per message (repeats not resolved)."""
+    keep = ["path", "message_no", "forecast_time", "step_id", "field"]
+    return interpolate_to_stations(labelled(messages), stations, keep, inside_only=inside_only)
+
+
 def fields_at_stations(messages: DataFrame, stations: DataFrame, keep_outside: bool = False) -> DataFrame:
     """Every labelled field bilinear at each station inside a grid (latest message wins).
 
     With ``keep_outside`` stations outside every grid get NULL values.
     """
-    lab = labelled(messages)
-    keep = ["path", "message_no", "forecast_time", "step_id", "field"]
-    interp = interpolate_to_stations(lab, stations, keep, inside_only=not keep_outside)
     if not keep_outside:
+        interp = field_candidates(messages, stations, inside_only=True)
         return latest_message_value(interp, ["station", "forecast_time", "step_id", "lat0", "lon0", "field"]).drop("lat0", "lon0")
-    best = interp.groupBy("station", "forecast_time", "step_id", "field").agg(
-        F.max(F.struct("inside", "message_no", "path", "value")).alias("_w")
+    best = field_candidates(messages, stations).groupBy("station", "forecast_time", "step_id", "field").agg(
+        F.max(F.struct(*CANDIDATE_ORDER, "value")).alias("_w")
     )
     return best.select("station", "forecast_time", "step_id", "field", F.col("_w.value").alias("value"))
 
@@ -241,8 +250,8 @@ def pair_table(spark: SparkSession, root: str) -> DataFrame:
     """The wide pair table: every labelled forecast field and the report columns, nearest report within 20 minutes."""
     from wxcast.operators.pairing import pair_table as build
 
-    fields = fields_at_stations(messages_table(spark, root), read_table(spark, root, "stations"), keep_outside=True)
-    return build(fields, read_table(spark, root, "metar_reports"))
+    candidates = field_candidates(messages_table(spark, root), read_table(spark, root, "stations"))
+    return build(candidates, read_table(spark, root, "metar_reports"), prefer=CANDIDATE_ORDER)
 
 
 class UnmatchedRunsError(RuntimeError):
