@@ -89,3 +89,18 @@ def test_persistence_worked_example(spark):
                                 "gdps_2t double, obs_2t double").write.parquet(os.path.join(d, "pairs.parquet"))
     got = {r.forecast_time: r.prediction for r in correctors.persistence_debias(spark, d, window=4).collect()}
     assert got[t] == pytest.approx(10.0 - (2.0 + 4.0) / 4)
+
+
+@pytest.mark.parametrize("offsets", [(-8, 0, 8), (-1, 0, 1), (0,), (-30, 5)])
+def test_served_leads_invert_own_neighbours(spark, offsets):
+    from collections import Counter
+
+    from wxcast.operators.seasonal import lead_neighbours, leads_served_own
+
+    n = 81
+    ks = spark.range(n).select(F.col("id").cast("int").alias("k"))
+    forward = ks.select("k", F.explode(lead_neighbours(F.col("k"), list(offsets), n, "own")).alias("lead"))
+    back = ks.select(F.col("k").alias("lead"), F.explode(leads_served_own(F.col("k"), list(offsets), n)).alias("k"))
+    assert Counter(tuple(r) for r in forward.select("k", "lead").collect()) == Counter(
+        tuple(r) for r in back.select("k", "lead").collect()
+    )

@@ -61,6 +61,25 @@ def circular_sums(
     return out.select(*keys, F.col("_p").alias(pos), *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in sums], F.col("n_cells").cast("int"))
 
 
+def leads_served_own(lead: Column, offsets: list[int], n_leads: int) -> Column:
+    """Leads k whose ``own``-mode neighbours include ``lead``, once per offset that reaches it.
+
+    The inverse of ``lead_neighbours(k, offsets, n_leads, "own")``: for an
+    offset o, k = lead - o when that is a lead, and k = lead itself when
+    lead + o falls outside (an outside neighbour is replaced by k).  Summing
+    what each lead sends to its served leads equals summing, per k, over its
+    neighbours.
+    """
+    out = []
+    for o in offsets:
+        k = lead - o
+        out.append(F.when((k >= 0) & (k <= n_leads - 1), k))
+        if o != 0:
+            c = lead + o
+            out.append(F.when((c < 0) | (c > n_leads - 1), lead))
+    return F.filter(F.array(*out), lambda x: x.isNotNull())
+
+
 def lead_neighbours(k: Column, offsets: list[int], n_leads: int, mode: str) -> Column:
     """Neighbouring leads of ``k``: ``clamp`` repeats the edge, ``own`` replaces an outside lead by k."""
     out = []

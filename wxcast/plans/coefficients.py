@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxcast.functions.timekeys import forecast_id
-from wxcast.operators.seasonal import centred_offsets, circular_sums, lead_neighbours
+from wxcast.operators.seasonal import centred_offsets, circular_sums, lead_neighbours, leads_served_own
 from wxcast.sources.pairs import in_range, load_pairs, scored_rows
 from wxcast.sources.tables import read_table
 
@@ -94,19 +94,27 @@ ROLLING_LEADS = (-8, 0, 8)
 
 
 def rolling_cell_factors(cells: DataFrame, targets: DataFrame) -> DataFrame:
-    """Average weight and bias over the rolling window, missing cells as the identity."""
+    """Average weight and bias over the rolling window, missing cells as the identity.
+
+    Window sums are computed once per needed (station, forecast id, lead)
+    probe and sent to the target leads that use that probe, so the targets
+    are read once.  Cells that receive sums but are no target are dropped
+    by the caller's join.
+    """
     n_off = (2 * ROLLING_F_HALF + 1) * len(ROLLING_LEADS)
     sums = {"wsum": F.col("weights")[0] - 1.0, "bsum": F.col("bias")}
-    expanded = targets.select(
-        *CELL, F.posexplode(lead_neighbours(F.col("step_id"), list(ROLLING_LEADS), N_LEADS, "own")).alias("j", "lead")
-    )
-    probes = expanded.select("station_id", "forecast_id", F.col("lead").alias("step_id")).distinct()
+    probes = targets.select(
+        "station_id", "forecast_id",
+        F.explode(lead_neighbours(F.col("step_id"), list(ROLLING_LEADS), N_LEADS, "own")).alias("step_id"),
+    ).distinct()
     s = circular_sums(
         cells, probes, ["station_id", "step_id"], "forecast_id", sums, ROLLING_F_STRIDE, -ROLLING_F_HALF, ROLLING_F_HALF
-    ).withColumnRenamed("step_id", "lead")
-    agg = expanded.join(s, ["station_id", "forecast_id", "lead"]).groupBy(*CELL).agg(
-        F.sum("wsum").alias("wsum"), F.sum("bsum").alias("bsum")
     )
+    served = s.select(
+        "station_id", "forecast_id", F.explode(leads_served_own(F.col("step_id"), list(ROLLING_LEADS), N_LEADS)).alias("step_id"),
+        "wsum", "bsum",
+    )
+    agg = served.groupBy(*CELL).agg(F.sum("wsum").alias("wsum"), F.sum("bsum").alias("bsum"))
     return agg.select(*CELL, (1.0 + F.col("wsum") / n_off).alias("w_mean"), (F.col("bsum") / n_off).alias("b_mean"))
 
 
