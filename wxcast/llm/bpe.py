@@ -8,12 +8,13 @@ and repeat far more often than words do, so most are encoded once per worker.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from wxcast.llm.pieces import Memo, PieceFile, plain_chunks
@@ -113,6 +114,23 @@ def bpe_functions(spark: SparkSession, path: str):
     return encode, decode
 
 
-def encoded_digest(ids: Column) -> Column:
-    """SHA-256 of the decimal ids with one space between each two."""
-    return F.sha2(F.encode(F.array_join(ids.cast("array<string>"), " "), "UTF-8"), 256)
+def digest_function(spark: SparkSession, path: str):
+    """Column function from text to ``n_tokens`` and the digests of its ids and of the text decoded from them.
+
+    Both digests are SHA-256 in lower-case hexadecimal digits; ids are written in decimals with one
+    space between each two.  Ids and decoded texts stay in the worker that made them.
+    """
+    pieces = spark.sparkContext.broadcast(PieceFile.load(path))
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(path, pieces)
+        for batch in texts:
+            rows = []
+            for text in batch:
+                ids = codec.encode(text or "")
+                written, decoded = " ".join(map(str, ids)), codec.decode(ids)
+                rows.append((len(ids), sha256(written.encode()).hexdigest(), sha256(decoded.encode()).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests

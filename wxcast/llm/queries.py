@@ -110,11 +110,6 @@ def toxicity_grades(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Byte-pair encoding of every document: its length, and digests of the ids and of the text decoded from them."""
-    encode, decode = bpe.bpe_functions(spark, vocabulary_path())
-    encoded = read_table(spark, root, "documents").select("doc_id", encode("text").alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        bpe.encoded_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2(F.encode(decode("ids"), "UTF-8"), 256).alias("decoded_sha256"),
-    )
+    digests = bpe.digest_function(spark, vocabulary_path())
+    encoded = read_table(spark, root, "documents").select("doc_id", digests("text").alias("e"))
+    return encoded.select("doc_id", "e.*")
