@@ -16,14 +16,11 @@ from wxcast.llm.queries import vocabulary_path
 from wxcast.llm.storage import stored
 from wxcast.sources.tables import read_table
 
-#: Documents that are at least so likely to be toxic are rejected.
-TOXIC_FROM = 0.5
-
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not toxic, judged by a model fitted on the labelled ones."""
     model = toxicity.train_severity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return docs.where(toxicity.severity_function(model)("text")["toxic"] < TOXIC_FROM)
+    return docs.where(toxicity.severity_function(model)("text")["toxic"] < toxicity.TOXIC_FROM)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

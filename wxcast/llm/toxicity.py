@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wxcast.llm.pieces import Memo
 from wxcast.llm.samples import sample_by_id
+from wxcast.llm.storage import stored
 
 #: Labelled documents, features and gradient steps of a fit.
 TRAIN_ROWS, FEATURES, STEPS = 8_000, 600, 400
@@ -62,36 +63,53 @@ class SeverityModel:
         return 1 / (1 + np.exp(self.thresholds - score))
 
 
-def _features(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, list[tuple[str, int]]]:
-    """Presence of the features that best tell toxic from clean texts."""
-    held: list[set[tuple[str, int]]] = []
-    for text in texts:
-        words = _WORD.findall(text.lower())
-        found: Counter = Counter()
-        for word, n in Counter(words).items():
-            for part in _parts(word):
-                found[part] += n
-        held.append({(p, k) for p, n in found.items() for k in range(_levels(n, len(words)) + 1)})
-    counts = [Counter(f for h, t in zip(held, toxic) if t == side for f in h) for side in (0, 1)]
-    size = [max(1, int((toxic == side).sum())) for side in (0, 1)]
-    gap = {
-        f: (n / size[1] - counts[0][f] / size[0]) / np.sqrt((n + counts[0][f] + 2) / sum(size))
-        for f, n in counts[1].items()
-        if n > 2
-    }
-    chosen = sorted(gap, key=lambda f: (-gap[f], f))[:FEATURES]
-    return np.array([[f in h for f in chosen] for h in held], np.float32).reshape(len(held), -1), chosen
-
-
-def fit_severity(texts: list[str], toxic: np.ndarray, penalty: float = 2e-3) -> SeverityModel:
-    """Fit the model on texts labelled 0 or 1.
+def text_features(text: str | None) -> set[tuple[str, int]]:
+    """The parts of a text's words, at each level that they reach."""
+    words = _WORD.findall((text or "").lower())
+    found: Counter = Counter()
+    for word, n in Counter(words).items():
+        for part in _parts(word):
+            found[part] += n
+    return {(p, k) for p, n in found.items() for k in range(_levels(n, len(words)) + 1)}
+
+
+def _feature_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many toxic and how many clean texts have each feature, summed over some texts at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), 200):
+            counts: dict[tuple[str, int], list[int]] = {}
+            some = batch.iloc[start : start + 200]
+            for text, toxic in zip(some["text"], some["toxic"]):
+                for feature in text_features(text):
+                    counts.setdefault(feature, [0, 0])[toxic] += 1
+            yield pd.DataFrame(
+                [(p, k, clean, toxic) for (p, k), (clean, toxic) in counts.items()],
+                columns=["part", "level", "clean", "toxic"],
+            )
+
+
+def telling_features(drawn: DataFrame, most: int = FEATURES) -> list[tuple[str, int]]:
+    """The features that are most over-represented in toxic texts (``text``, ``toxic``)."""
+    sizes = drawn.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
+    if not sizes["toxic"] or not sizes["clean"]:
+        return []
+    counts = drawn.mapInPandas(_feature_counts, "part string, level int, clean long, toxic long")
+    counts = counts.groupBy("part", "level").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    gap = (F.col("toxic") / sizes["toxic"] - F.col("clean") / sizes["clean"]) / F.sqrt(F.col("toxic") + F.col("clean") + 2)
+    best = counts.where("toxic > 4").orderBy(gap.desc(), "part", "level").limit(most)
+    return [(r["part"], r["level"]) for r in best.collect()]
+
+
+def fit_severity(
+    chosen: list[tuple[str, int]], x: np.ndarray, toxic: np.ndarray, penalty: float = 2e-4
+) -> SeverityModel:
+    """Fit the model on the presence ``x`` of the ``chosen`` features in texts labelled 0 or 1.
 
     Grades split the toxic texts at their median number of telling features.  Without texts of
     both labels no text is toxic.
     """
     if len(set(toxic.tolist())) < 2:
         return SeverityModel({}, np.array([20.0, 21.0]))
-    x, chosen = _features(texts, toxic)
     richness = x.sum(1)
     grade = toxic * (1 + (richness > np.median(richness[toxic == 1])))
     w, low, gap = np.zeros(x.shape[1]), 2.0, 0.0
@@ -121,10 +139,25 @@ def fit_severity(texts: list[str], toxic: np.ndarray, penalty: float = 2e-3) ->
 
 def train_severity(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> SeverityModel:
     """Fit on at most ``rows`` labelled documents (``labels``: ``doc_id``, ``toxic``)."""
-    known = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").alias("_toxic"))
-    drawn = sample_by_id(docs.select("doc_id", "text"), known, rows).select("text", "_toxic").toPandas()
-    return fit_severity([t or "" for t in drawn["text"]], drawn["_toxic"].to_numpy(np.int64))
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    drawn = stored(sample_by_id(docs.select("doc_id", "text"), known, rows).select("text", "toxic"), "toxicity-sample")
+    chosen = telling_features(drawn)
+    place = {feature: i for i, feature in enumerate(chosen)}
+
+    def present(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            held = [[place[f] for f in text_features(t) if f in place] for t in batch["text"]]
+            yield pd.DataFrame({"toxic": batch["toxic"], "held": held})
+
+    texts = drawn.mapInPandas(present, "toxic int, held array<int>").toPandas()
+    x = np.zeros((len(texts), len(chosen)), np.float32)
+    for row, held in enumerate(texts["held"]):
+        x[row, np.asarray(held, int)] = 1
+    return fit_severity(chosen, x, texts["toxic"].to_numpy(np.int64))
+
 
+#: Documents that are at least so likely to be toxic count as toxic.
+TOXIC_FROM = 0.2
 
 #: A worker's memo of the telling parts of words.
 MEMO_WORDS = 200_000
@@ -146,7 +179,7 @@ def severity_function(model: SeverityModel):
     return grade
 
 
-def grade_documents(docs: DataFrame, model: SeverityModel, at_least: float = 0.5) -> DataFrame:
+def grade_documents(docs: DataFrame, model: SeverityModel, at_least: float = TOXIC_FROM) -> DataFrame:
     """``doc_id``, ``severity``, ``toxic`` (probability) and ``is_toxic`` for every row of ``docs``."""
     graded = docs.select("doc_id", severity_function(model)("text").alias("g"))
     return graded.select("doc_id", "g.severity", "g.toxic", (F.col("g.toxic") >= at_least).alias("is_toxic"))
