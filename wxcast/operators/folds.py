@@ -13,6 +13,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wxcast.sources.tables import utc
+
 
 @dataclass(frozen=True)
 class FoldPart:
@@ -54,11 +56,11 @@ def fold_array(parts: list[FoldPart]) -> Column:
             F.struct(
                 F.lit(p.fold).alias("fold"),
                 F.lit(p.part).alias("part"),
-                F.lit(p.start).alias("start"),
-                F.lit(p.end).alias("end"),
+                utc(p.start).alias("start"),
+                utc(p.end).alias("end"),
                 F.lit(p.left_closed).alias("lc"),
                 F.lit(p.right_closed).alias("rc"),
-                F.lit(p.include).cast("timestamp").alias("inc"),
+                utc(p.include).alias("inc"),
             )
             for p in parts
         ]

@@ -15,9 +15,14 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def with_positions(df: DataFrame, order_cols: list, name: str = "position") -> DataFrame:
-    """Add ``name`` = 0-based position of each row in the total order ``order_cols``."""
+    """Add ``name`` = 0-based position of each row in the total order ``order_cols``.
+
+    All other columns break ties.  As sort keys they also stay in both readings of the sorted
+    rows, which therefore share one sort and its partition bounds.
+    """
+    others = [c for c in df.columns if c not in order_cols]
     ordered = (
-        df.orderBy(*order_cols)
+        df.orderBy(*order_cols, *others)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
     )

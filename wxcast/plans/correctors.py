@@ -12,6 +12,7 @@ from wxcast.operators.linear import fit_cells, ols_moments, solve_ols
 from wxcast.operators.ranking import exact_quantiles
 from wxcast.plans.verification import monthly_corrections
 from wxcast.sources.pairs import KEY, in_range, load_pairs, scored_rows
+from wxcast.sources.tables import utc
 
 DAY = 86400
 
@@ -298,9 +299,8 @@ def backtest_scores(spark: SparkSession, root: str) -> DataFrame:
     test = assigned.where(F.col("part") == "test").join(bias, ["fold", "station", "step_id"], "left")
     d = F.col("obs_2t") - (F.col("gdps_2t") - F.coalesce(F.col("bias"), F.lit(0.0)))
     per_fold = test.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(d)).alias("mae"), F.sqrt(F.avg(d * d)).alias("rmse"))
-    starts = spark.createDataFrame(
-        [(p.fold, p.start) for p in parts if p.part == "test"], "fold int, test_start timestamp"
-    )
+    tests = [F.struct(F.lit(p.fold).alias("fold"), utc(p.start).alias("test_start")) for p in parts if p.part == "test"]
+    starts = spark.range(1).select(F.inline(F.array(*tests)))
     folds = starts.join(per_fold, "fold", "left").select(
         "fold", "test_start", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mae", "rmse"
     )

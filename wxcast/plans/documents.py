@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxcast.sources.swob import accepted_and_rejected, first_temperature, parsed, positive, value
-from wxcast.sources.tables import read_table
+from wxcast.sources.tables import append_new, read_table
 
 
 def docs_table(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +38,7 @@ def swob_ingest(spark: SparkSession, root: str) -> DataFrame:
 def write_swob_rejects(spark: SparkSession, docs: DataFrame, path: str) -> None:
     """Quarantine rejected documents with their path and reason."""
     _, bad = accepted_and_rejected(docs)
-    bad.write.mode("append").parquet(path)
+    append_new(bad, path)
 
 
 def key_frequency(spark: SparkSession, root: str) -> DataFrame:

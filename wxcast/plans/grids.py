@@ -29,7 +29,7 @@ from wxcast.sources.grid import (
     superseded_messages,
 )
 from wxcast.sources.metar import clean_reports
-from wxcast.sources.tables import conform, read_table, sized_broadcast
+from wxcast.sources.tables import conform, read_table, sized_broadcast, utc
 
 ORIGIN = ["lat0", "lon0"]
 
@@ -70,7 +70,7 @@ def missing_runs(
     held = parts.select("region", "run_label").distinct()
     regions = parts.select("region").distinct()
     expected = regions.select(
-        "region", F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 12 HOURS"))).alias("run")
+        "region", F.explode(F.sequence(utc(first), utc(last), F.expr("INTERVAL 12 HOURS"))).alias("run")
     ).withColumn("run_label", F.date_format("run", "yyyyMMddHH"))
     return expected.join(held, ["region", "run_label"], "left_anti").select("region", "run")
 

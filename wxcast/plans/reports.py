@@ -129,8 +129,10 @@ def match_rate(spark: SparkSession, root: str, tolerance_min: int = 20, flag_abo
     reports = has_temperature(reports_table(spark, root)).select("station", "valid")
     stations = read_table(spark, root, "stations").select("station")
     br = bracketing_reports(reports, stations, PERIOD_START, PERIOD_END)
-    gap = gap_minutes(F.col("prev.t"), F.col("next.t"), F.col("time"))
-    matched = F.coalesce(gap <= tolerance_min, F.lit(False))
+    gap = F.least(
+        F.unix_micros("time") - F.unix_micros("prev.t"), F.unix_micros("next.t") - F.unix_micros("time")
+    )
+    matched = F.coalesce(gap <= tolerance_min * 60_000_000, F.lit(False))
     per = br.groupBy("station").agg(F.count(F.lit(1)).alias("n_times"), F.count_if(~matched).alias("n_unmatched"))
     share = F.col("n_unmatched") / F.col("n_times")
     return per.select(
@@ -202,8 +204,8 @@ def write_station_catalog(catalog: DataFrame, path: str, mode: str = "errorifexi
     """CSV with header station,latitude,longitude,elevation, sorted by station code (one file)."""
     (
         catalog.select("station", "latitude", "longitude", "elevation")
-        .orderBy("station")
         .coalesce(1)
+        .sortWithinPartitions("station")
         .write.mode(mode)
         .option("header", True)
         .csv(path)

@@ -3,6 +3,7 @@ from __future__ import annotations
 
 import math
 from datetime import datetime, timedelta
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from wxcast.operators.folds import FoldPart, calendar_fold_parts, fold_summary
 from wxcast.operators.ranking import with_positions
 from wxcast.sources.pairs import KEY, in_range, load_pairs, scored_rows
+from wxcast.sources.tables import utc_time
 
 N_STATIONS = 1226
 DAY = 86400
@@ -22,12 +24,18 @@ def fixed_size_batches(spark: SparkSession, root: str, size: int = 10000) -> Dat
     return pos.select(*KEY, F.floor(F.col("position") / size).cast("long").alias("batch_id"))
 
 
+def fraction_bounds(n: int, train: float, validation: float) -> tuple[int, int]:
+    """Positions at which validation and test start; fractions count as written, so 0.7 + 0.1 is 0.8."""
+    first, second = Fraction(str(train)), Fraction(str(validation))
+    return math.floor(first * n), math.floor((first + second) * n)
+
+
 def fraction_split(spark: SparkSession, root: str, train: float = 0.7, validation: float = 0.1) -> DataFrame:
     """Ordered train/validation/test split by row count in run order."""
     p = load_pairs(spark, root).select(*KEY)
     n = p.count()
     pos = with_positions(p, ["forecast_time", "station", "step_id"])
-    n_train, n_val = math.floor(train * n), math.floor((train + validation) * n)
+    n_train, n_val = fraction_bounds(n, train, validation)
     return pos.select(
         *KEY,
         F.when(F.col("position") < n_train, "train")
@@ -83,14 +91,13 @@ def step_examples(spark: SparkSession, root: str, length: int = N_STATIONS, n_st
 def history_densify(spark: SparkSession, root: str, n_days: int = 30, n_steps: int = 81) -> DataFrame:
     """Dense station x day x lead cube of the 00 UTC runs over the last ``n_days`` days."""
     p = load_pairs(spark, root)
-    last = p.where(F.hour("forecast_time") == 0).agg(F.max("forecast_time").alias("t")).first()["t"]
+    last_day = p.where(F.hour("forecast_time") == 0).agg(F.max(F.to_date("forecast_time")).alias("t")).first()["t"]
     stations = p.select("station").distinct()
-    if last is None:
+    if last_day is None:
         return stations.select(
             "station", F.lit(None).cast("date").alias("day"), F.lit(None).cast("int").alias("step_id"),
             F.lit(None).cast("double").alias("obs_2t"), F.lit(None).cast("double").alias("gdps_2t"),
         ).limit(0)
-    last_day = last.date()
     first_day = last_day - timedelta(days=n_days - 1)
     cube = stations.select(
         "station", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day")
@@ -174,8 +181,8 @@ def expanding_fold_parts(t0: datetime, t_end: datetime, month_days: int = 30, st
 
 def expanding_folds(spark: SparkSession, root: str) -> DataFrame:
     p = load_pairs(spark, root)
-    ext = p.agg(F.min("forecast_time").alias("a"), F.max("forecast_time").alias("b")).first()
-    parts = [] if ext["a"] is None else expanding_fold_parts(ext["a"], ext["b"])
+    ext = p.agg(utc_time(F.min("forecast_time")).alias("a"), utc_time(F.max("forecast_time")).alias("b")).first()
+    parts = [] if ext["a"] is None else expanding_fold_parts(*map(datetime.fromisoformat, ext))
     if not parts:
         return spark.createDataFrame([], "fold int, part string, n long, first_run timestamp, last_run timestamp")
     return fold_summary(spark, p, parts)

@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wxcast.sources.tables import append_new
+
 # Numeric fields of an archive response line (parsed as doubles).
 NUMERIC_FIELDS = [
     "lon", "lat", "elevation", "tmpf", "dwpf", "relh", "drct", "sknt", "p01i", "alti", "mslp", "vsby",
@@ -199,16 +201,16 @@ def ingest_responses(spark, fetches: DataFrame, store_path: str, quarantine_path
     n = fresh.count()
     if n:
         fresh.write.mode("append").parquet(store_path)
-    rejected.write.mode("append").parquet(quarantine_path)
-    failed.write.mode("append").parquet(failed_path)
+    append_new(rejected, quarantine_path)
+    append_new(failed, failed_path)
     fresh.unpersist()
     return n
 
 
 def network_names(regions: list[str], provinces: list[str] | None = None) -> list[str]:
-    """Observation network names of regions: ``CA_xx_ASOS`` for provinces, ``xx_ASOS`` for states, plus AWOS."""
+    """Observation network names: ``CA_xx_ASOS`` for provinces, ``xx_ASOS`` for states, and with states also AWOS."""
     names = [f"CA_{p}_ASOS" for p in (provinces or [])] + [f"{r}_ASOS" for r in regions]
-    return names + ["AWOS"]
+    return names + (["AWOS"] if regions else [])
 
 
 GEOJSON_SCHEMA = "struct<features: array<struct<properties: struct<sid: string>>>>"

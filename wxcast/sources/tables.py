@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,18 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def utc(moment: datetime | None) -> Column:
+    """Timestamp literal of a naive UTC time, whatever time zone the driver runs in."""
+    if moment is None:
+        return F.lit(None).cast("timestamp")
+    return F.timestamp_seconds(F.lit(int((moment - datetime(1970, 1, 1)).total_seconds())))
+
+
+def utc_time(column: Column) -> Column:
+    """A timestamp as text that ``datetime.fromisoformat`` reads as naive UTC, to bring single times to the driver."""
+    return F.date_format(column, "yyyy-MM-dd'T'HH:mm:ss")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     use_utc(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -28,6 +42,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def append_new(rows: DataFrame, path: str) -> None:
+    """Append the distinct rows that the Parquet table at ``path`` does not hold yet."""
+    try:
+        rows = rows.subtract(rows.sparkSession.read.parquet(path).select(rows.columns))
+    except AnalysisException:
+        rows = rows.distinct()
+    rows.write.mode("append").parquet(path)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast ``df`` to a declared schema; absent columns become NULL.
 

@@ -50,7 +50,7 @@ def parse_announcements(df: DataFrame) -> DataFrame:
     base = F.substring_index(path, "/", -1)
     stem = F.regexp_replace(base, r"\.[^.]*$", "")
     label = F.split_part(stem, F.lit("_"), F.lit(RUN_LABEL_TOKEN))
-    malformed = ~(ok_parts & ok_time) | (label == "")
+    malformed = ~(ok_parts & ok_time)
     return df.select(
         "received_at", "routing_key", "value",
         F.concat(F.try_element_at(parts, F.lit(2)), path).alias("url"),
