@@ -22,8 +22,8 @@ from wxcast.llm.storage import stored
 #: Vectors that a list should hold, most heads, and the sampled vectors that place them.
 LIST_SIZE, MOST_HEADS, TRAIN_ROWS = 256, 16_384, 40_000
 
-#: Neighbours of a head in the graph, and heads kept while walking it.
-LINKS, BEAM = 24, 96
+#: Neighbours of a head in the graph.
+LINKS = 24
 
 #: Most lists for a vector and for a query, and how much farther than the nearest head they may be.
 COPIES, COPY_RATIO = 4, 1.15
@@ -53,23 +53,24 @@ class HeadGraph:
 
     def nearest(self, vector: np.ndarray, most: int, ratio: float) -> np.ndarray:
         """Up to ``most`` heads whose distance is at most ``ratio`` times the nearest one's."""
+        beam = max(24, 2 * most)
         seen = set(self.entries.tolist())
         found = sorted(zip(_squares(vector[None], self.heads[self.entries])[0].tolist(), self.entries.tolist()))
         open_, best = list(found), [(-d, h) for d, h in found]
         best.sort()
         while open_:
             distance, head = heappop(open_)
-            if len(best) >= BEAM and distance > -best[0][0]:
+            if len(best) >= beam and distance > -best[0][0]:
                 break
             new = [h for h in self.links[head].tolist() if h not in seen]
             seen.update(new)
             if not new:
                 continue
             for d, h in zip(_squares(vector[None], self.heads[new])[0].tolist(), new):
-                if len(best) < BEAM or d < -best[0][0]:
+                if len(best) < beam or d < -best[0][0]:
                     heappush(open_, (d, h))
                     heappush(best, (-d, h))
-                    if len(best) > BEAM:
+                    if len(best) > beam:
                         heappop(best)
         ordered = sorted((-d, h) for d, h in best)
         reach = ratio**2 * max(ordered[0][0], 1e-12)
