@@ -29,6 +29,9 @@ LINKS = 24
 COPIES, COPY_RATIO = 4, 1.15
 PROBES, PROBE_RATIO = 48, 1.6
 
+#: Lists that a query reads however near its nearest head is, as when the query itself became a head.
+LEAST_PROBES = 16
+
 #: Vectors in a piece of a list.
 PIECE_SIZE = 4_096
 
@@ -51,8 +54,8 @@ class HeadGraph:
         far = rng.integers(0, n, (n, 4))
         return cls(heads, np.c_[np.concatenate(near), far], np.unique(rng.integers(0, n, 32)))
 
-    def nearest(self, vector: np.ndarray, most: int, ratio: float) -> np.ndarray:
-        """Up to ``most`` heads whose distance is at most ``ratio`` times the nearest one's."""
+    def nearest(self, vector: np.ndarray, most: int, ratio: float, least: int = 1) -> np.ndarray:
+        """The ``least`` nearest heads, and up to ``most`` within ``ratio`` times the nearest one's distance."""
         beam = max(24, 2 * most)
         seen = set(self.entries.tolist())
         found = sorted(zip(_squares(vector[None], self.heads[self.entries])[0].tolist(), self.entries.tolist()))
@@ -74,7 +77,7 @@ class HeadGraph:
                         heappop(best)
         ordered = sorted((-d, h) for d, h in best)
         reach = ratio**2 * max(ordered[0][0], 1e-12)
-        return np.array([h for d, h in ordered[:most] if d <= reach], np.int64)
+        return np.array([h for i, (d, h) in enumerate(ordered[:most]) if i < least or d <= reach], np.int64)
 
 
 def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -109,10 +112,10 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _listed(graph, most: int, ratio: float):
+def _listed(graph, most: int, ratio: float, least: int = 1):
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            lists = [graph.value.nearest(np.asarray(v), most, ratio) for v in batch["v"]]
+            lists = [graph.value.nearest(np.asarray(v), most, ratio, least) for v in batch["v"]]
             yield batch.assign(list=lists)
 
     return assign
@@ -159,7 +162,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
     queries = rows.where(is_query).dropDuplicates(["vec_id"])
     asked = queries.select("v").distinct()
     probes = (
-        asked.mapInPandas(_listed(graph, PROBES, PROBE_RATIO), "v array<double>, list array<long>")
+        asked.mapInPandas(_listed(graph, PROBES, PROBE_RATIO, LEAST_PROBES), "v array<double>, list array<long>")
         .withColumn("list", F.explode("list"))
         .join(pieces, "list")
         .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
