@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from tests.conftest import data_root, normalized_rows
-from wxcast.plans import coefficients, correctors, experiments, grids, pair_audit, reports, stations, training, verification
+from wxcast.plans import coefficients, correctors, experiments, grids, pair_audit, reports, scorecards, stations, training, verification
 
 TABLES = [
     "stations", "metar_reports", "metar_fetches", "pairs", "grid_messages", "grid_files", "swob_docs",
@@ -97,6 +97,12 @@ CASES = {
     "distance_weighted_interp": (grids.distance_weighted_interp, grids.DISTANCE_WEIGHTED_INTERP_SQL),
     "expanding_folds": (training.expanding_folds, training.EXPANDING_FOLDS_SQL),
     "metar_fetch_plan": (reports.metar_fetch_plan, reports.METAR_FETCH_PLAN_SQL),
+    "verification_scorecard": (scorecards.verification_scorecard, scorecards.VERIFICATION_SCORECARD_SQL),
+    "corrector_comparison": (scorecards.corrector_comparison, scorecards.CORRECTOR_COMPARISON_SQL),
+    "evaluation_set_scores": (scorecards.evaluation_set_scores, scorecards.EVALUATION_SET_SCORES_SQL),
+    "training_length_scores": (scorecards.training_length_scores, scorecards.TRAINING_LENGTH_SCORES_SQL),
+    "model_features": (training.model_features, training.MODEL_FEATURES_SQL),
+    "synoptic_observations": (reports.synoptic_observations, reports.SYNOPTIC_OBSERVATIONS_SQL),
     "error_by_dimensions": (verification.error_by_dimensions, verification.ERROR_BY_DIMENSIONS_SQL),
 }
 

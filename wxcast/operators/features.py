@@ -3,7 +3,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxcast.functions.timekeys import valid_time
@@ -98,6 +98,41 @@ def fit_zscore(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]
     return {c: (r[f"m{i}"], r[f"s{i}"]) for i, c in enumerate(cols) if r[f"s{i}"]}
 
 
+# Mean and deviation that put the 2 m temperature target in normalised units.
+TARGET_MEAN, TARGET_DEVIATION = 10.565, 12.662
+# Inputs of the networks in order: forecast field, mean, deviation.  Thickness is scaled in metres.
+NETWORK_FIELDS = [
+    ("2t", 9.8198, 12.986), ("gh_500", 5661.8, 195.47), ("thick", 5525.8, 199.63), ("q_500", 0.00086652, 0.00082185),
+    ("u_500", 13.445, 11.286), ("v_500", -0.5291, 10.798), ("10si", 3.3827, 2.2737), ("al", 20.382, 12.725),
+    ("10u", 0.48103, 2.7273), ("10v", 0.22835, 2.9773), ("2d", 3.8937, 11.986), ("gh_1000", 134.2, 65.682),
+    ("gh_500", 5661.8, 195.47), ("gh_850", 1481.2, 73.154), ("prmsl", 1016.5, 8.2304), ("q_850", 0.0050483, 0.0038303),
+    ("t_500", -16.717, 8.3867), ("t_850", 6.2828, 10.911),
+]
+
+
+def network_features() -> list[Column]:
+    """Normalised forecast fields, then place, height, season and run hour."""
+
+    def scaled(field: str, mean: float, deviation: float) -> Column:
+        value = F.col(f"gdps_{field}") * 10 if field == "thick" else F.col(f"gdps_{field}")
+        return (value - mean) / deviation
+
+    return [scaled(*f) for f in NETWORK_FIELDS] + [
+        F.col("latitude") / RESCALE["latitude"], F.col("longitude") / RESCALE["longitude"],
+        elevation_feature(F.col("elevation")), F.dayofyear("forecast_time") / 366.0,
+        F.when(F.hour("forecast_time") == 0, 1.0).otherwise(0.0),
+    ]
+
+
+def target_scaled(temperature: Column) -> Column:
+    return (temperature - TARGET_MEAN) / TARGET_DEVIATION
+
+
+def target_restored(scaled: Column) -> Column:
+    """The temperature in degC of a normalised target or prediction."""
+    return scaled * TARGET_DEVIATION + TARGET_MEAN
+
+
 # ---------------------------------------------------------------- assembly
 
 # Forecast features of the corrector models, in order (the first is the forecast itself).

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wxcast.functions.units import fahrenheit_to_celsius
 from wxcast.operators.asof import bracketing_reports, gap_minutes
+from wxcast.operators.pairing import OBSERVATION_RULES
 from wxcast.sources.metar import clean_reports, has_temperature, new_reports, parse_responses, report_times, request_query
 from wxcast.sources.tables import read_table
 
@@ -30,6 +31,27 @@ def observation_dedup(spark: SparkSession, root: str) -> DataFrame:
     return r.select("station", "valid", "tmpf", "fetch_id", "line_no")
 
 
+SYNOPTIC_MICROS = 3 * 3600 * 1_000_000
+
+
+def synoptic_observations(spark: SparkSession, root: str, tolerance_min: int = 15) -> DataFrame:
+    """The report nearest to each 3-hourly time of a station, in forecast units.
+
+    The order that chooses the report also settles repeated loads of it, so one aggregation does both.
+    """
+    at = F.unix_micros("valid")
+    nearest = F.floor((at + SYNOPTIC_MICROS // 2) / SYNOPTIC_MICROS) * SYNOPTIC_MICROS
+    near = has_temperature(reports_table(spark, root)).withColumn("_time", nearest).withColumn("_off", F.abs(at - F.col("_time")))
+    order = ["_off", "valid", "fetched_at", "fetch_id", "line_no"]
+    chosen = near.where(F.col("_off") <= tolerance_min * 60_000_000).groupBy("station", "_time").agg(
+        F.min(F.struct(*order, *[source for source, _, _ in OBSERVATION_RULES])).alias("r")
+    )
+    return chosen.select(
+        "station", F.timestamp_micros("_time").alias("synoptic_time"), F.col("r.valid").alias("obs_valid"),
+        *[convert(F.col("r")[source]).cast("double").alias(name) for source, name, convert in OBSERVATION_RULES],
+    )
+
+
 def station_series(spark: SparkSession, root: str) -> DataFrame:
     """Each station's cleaned reports as one time-ordered list of (valid, tmpf)."""
     r = clean_reports(reports_table(spark, root), payload=["tmpf"])
@@ -346,3 +368,12 @@ METAR_FETCH_PLAN_SQL = """
 SELECT station, 'data=all&tz=Etc%2FUTC&format=onlycomma&latlon=yes&elev=yes&station=' || station
        || '&year1=2020&month1=10&day1=1&year2=2021&month2=1&day2=1' AS query FROM stations
 """
+
+SYNOPTIC_OBSERVATIONS_SQL = """
+WITH d AS (SELECT * FROM metar_reports WHERE tmpf IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY station, valid ORDER BY fetched_at, fetch_id, line_no) = 1),
+s AS (SELECT *, time_bucket(INTERVAL 3 HOUR, valid + INTERVAL 90 MINUTE, TIMESTAMPTZ '2020-01-01 00:00:00+00') AS t FROM d)
+SELECT station, t, valid, (tmpf - 32) * 5 / 9, (dwpf - 32) * 5 / 9, sknt / 1.94384, mslp, drct, relh, p01i FROM s
+WHERE abs(epoch(valid) - epoch(t)) <= 900
+QUALIFY row_number() OVER (PARTITION BY station, t ORDER BY abs(epoch(valid) - epoch(t)), valid) = 1
+"""

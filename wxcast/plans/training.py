@@ -8,10 +8,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wxcast.functions.timekeys import forecast_id, model_version
+from wxcast.operators.features import network_features, target_scaled
 from wxcast.operators.folds import FoldPart, calendar_fold_parts, fold_summary
 from wxcast.operators.ranking import with_positions
 from wxcast.sources.pairs import KEY, in_range, load_pairs, scored_rows
-from wxcast.sources.tables import utc_time
+from wxcast.sources.tables import read_table, utc_time
 
 N_STATIONS = 1226
 DAY = 86400
@@ -154,6 +156,21 @@ def training_export(spark: SparkSession, root: str) -> DataFrame:
     return training_features(load_pairs(spark, root))
 
 
+def model_features(spark: SparkSession, root: str) -> DataFrame:
+    """The networks' input: normalised features and target, and the ids that select embeddings.
+
+    Rows without one of the features are left out; a missing report gives a NULL target.
+    """
+    ids = read_table(spark, root, "stations").groupBy("station").agg(F.min("station_id").cast("long").alias("station_id"))
+    rows = load_pairs(spark, root).select(
+        *KEY, forecast_id(F.col("forecast_time")).alias("forecast_id"), model_version(F.col("forecast_time")).alias("model_id"),
+        F.array(*network_features()).alias("features"), target_scaled(F.col("obs_2t")).alias("target"),
+    ).where(F.forall("features", lambda x: x.isNotNull()))
+    return rows.join(ids, "station", "left").select(
+        *KEY, F.coalesce("station_id", F.lit(-1).cast("long")).alias("station_id"), "forecast_id", "model_id", "features", "target"
+    )
+
+
 def calendar_folds(spark: SparkSession, root: str) -> DataFrame:
     """Monthly folds, 24 h gap, 90-day training cap: rows and time extremes per part."""
     parts = calendar_fold_parts(datetime(2020, 12, 1), datetime(2021, 11, 30))
@@ -287,3 +304,22 @@ FROM parts LEFT JOIN pairs p ON (p.forecast_time > parts.lo OR (parts.incl_lo AN
  AND p.forecast_time <= parts.hi
 GROUP BY fold, part
 """
+
+MODEL_FEATURES_SQL = """
+WITH ids AS (SELECT station, min(station_id) AS station_id FROM stations GROUP BY station),
+f AS (SELECT *, [(gdps_2t - 9.8198) / 12.986, (gdps_gh_500 - 5661.8) / 195.47, (gdps_thick * 10 - 5525.8) / 199.63,
+        (gdps_q_500 - 0.00086652) / 0.00082185, (gdps_u_500 - 13.445) / 11.286, (gdps_v_500 + 0.5291) / 10.798,
+        (gdps_10si - 3.3827) / 2.2737, (gdps_al - 20.382) / 12.725, (gdps_10u - 0.48103) / 2.7273,
+        (gdps_10v - 0.22835) / 2.9773, (gdps_2d - 3.8937) / 11.986, (gdps_gh_1000 - 134.2) / 65.682,
+        (gdps_gh_500 - 5661.8) / 195.47, (gdps_gh_850 - 1481.2) / 73.154, (gdps_prmsl - 1016.5) / 8.2304,
+        (gdps_q_850 - 0.0050483) / 0.0038303, (gdps_t_500 + 16.717) / 8.3867, (gdps_t_850 - 6.2828) / 10.911,
+        latitude / 90, longitude / 180, (ln(elevation + 44.000001) - 5.069) / 1.5448, dayofyear(forecast_time) / 366,
+        CASE WHEN hour(forecast_time) = 0 THEN 1 ELSE 0 END]::DOUBLE[] AS features FROM pairs)
+SELECT f.station, forecast_time, step_id, coalesce(station_id, -1),
+       CASE hour(forecast_time) WHEN 0 THEN 2 * (least(dayofyear(forecast_time), 365) - 1)
+                                WHEN 12 THEN 2 * (least(dayofyear(forecast_time), 365) - 1) + 1 END,
+       CASE WHEN forecast_time < TIMESTAMPTZ '2019-07-03 00:00:00+00' THEN 0
+            WHEN forecast_time < TIMESTAMPTZ '2021-12-01 00:00:00+00' THEN 1 ELSE 2 END,
+       features, (obs_2t - 10.565) / 12.662
+FROM f LEFT JOIN ids ON ids.station = f.station WHERE len(list_filter(features, lambda x: x IS NULL)) = 0
+"""
