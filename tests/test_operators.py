@@ -21,9 +21,10 @@ from wxcast.operators.features import (
 from wxcast.operators.pairing import forecast_project, observation_project, synoptic_filter
 from wxcast.operators.tables import ColumnRule, apply_rules, date_split, metrics_unpivot, tagged_union
 from wxcast.plans import grids
+from wxcast.sources.grid import MESSAGES_SCHEMA
 from wxcast.sources.metar import network_stations
 from wxcast.sources.pairs import PAIRS_SCHEMA
-from wxcast.sources.tables import read_table
+from wxcast.sources.tables import broadcast_parts, read_table
 
 T = dt.datetime
 
@@ -50,6 +51,27 @@ def test_choosing_messages_inside_the_pivot_equals_resolving_them_first(spark, f
     assert sorted(first.collect()) == sorted(inside.collect())
 
 
+def test_the_grid_of_least_origin_serves_where_grids_overlap(spark):
+    messages = [
+        ("a", 1, T(2020, 1, 1), 0, "2t", "heightAboveGround", 2, "K", (10.0, 20.0, 1.0, 1.0, 3, 3), [280.0] * 9),
+        ("b", 9, T(2020, 1, 1), 0, "2t", "heightAboveGround", 2, "K", (11.0, 20.0, 1.0, 1.0, 3, 3), [290.0] * 9),
+    ]
+    m = spark.createDataFrame(messages, MESSAGES_SCHEMA)
+    places = spark.createDataFrame([("both", 11.5, 21.0), ("north", 12.5, 21.0), ("off", 40.0, 21.0)],
+                                   "station string, latitude double, longitude double")
+    for outside in (False, True):
+        want = {"both": 280.0, "north": 290.0} | ({"off": None} if outside else {})
+        for got in (grids.t2m_at_stations(m, places, outside), grids.fields_at_stations(m, places, outside)):
+            rows = got.collect()
+            assert len(rows) == len(want) and {r.station: r.value for r in rows} == want
+
+
+def test_stencils_in_several_parts(spark):
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("station"))
+    parts = broadcast_parts(rows, ["station"], max_rows=100)
+    assert len(parts) == 10 and sum(p.count() for p in parts) == 1000
+
+
 def test_synoptic_filter_worked_example(spark):
     times = [T(2020, 1, 1, 2, 39), T(2020, 1, 1, 2, 40), T(2020, 1, 1, 3, 20), T(2020, 1, 1, 3, 21), T(2020, 1, 1, 4, 0)]
     df = spark.createDataFrame([("S", t, 50.0) for t in times], "station string, valid timestamp, tmpf double")

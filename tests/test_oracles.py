@@ -103,6 +103,8 @@ CASES = {
     "training_length_scores": (scorecards.training_length_scores, scorecards.TRAINING_LENGTH_SCORES_SQL),
     "model_features": (training.model_features, training.MODEL_FEATURES_SQL),
     "synoptic_observations": (reports.synoptic_observations, reports.SYNOPTIC_OBSERVATIONS_SQL),
+    "node_climatology": (grids.node_climatology, grids.NODE_CLIMATOLOGY_SQL),
+    "station_forecast": (coefficients.station_forecast, coefficients.STATION_FORECAST_SQL),
     "error_by_dimensions": (verification.error_by_dimensions, verification.ERROR_BY_DIMENSIONS_SQL),
 }
 

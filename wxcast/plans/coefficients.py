@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxcast.functions.timekeys import forecast_id
+from wxcast.functions.timekeys import N_FORECAST_IDS, forecast_id, valid_time_from_step_id
+from wxcast.functions.units import kelvin_to_celsius
 from wxcast.operators.seasonal import centred_offsets, circular_sums, lead_neighbours, leads_served_own
+from wxcast.plans.grids import T2M_AT_STATIONS, messages_table, t2m_at_stations
 from wxcast.sources.pairs import in_range, load_pairs, scored_rows
 from wxcast.sources.tables import read_table
 
@@ -93,7 +95,7 @@ ROLLING_F_STRIDE, ROLLING_F_HALF = 2, 30
 ROLLING_LEADS = (-8, 0, 8)
 
 
-def rolling_cell_factors(cells: DataFrame, targets: DataFrame) -> DataFrame:
+def rolling_cell_factors(cells: DataFrame, targets: DataFrame, leads: tuple[int, ...] = ROLLING_LEADS) -> DataFrame:
     """Average weight and bias over the rolling window, missing cells as the identity.
 
     Window sums are computed once per needed (station, forecast id, lead)
@@ -101,17 +103,17 @@ def rolling_cell_factors(cells: DataFrame, targets: DataFrame) -> DataFrame:
     are read once.  Cells that receive sums but are no target are dropped
     by the caller's join.
     """
-    n_off = (2 * ROLLING_F_HALF + 1) * len(ROLLING_LEADS)
+    n_off = (2 * ROLLING_F_HALF + 1) * len(leads)
     sums = {"wsum": F.col("weights")[0] - 1.0, "bsum": F.col("bias")}
     probes = targets.select(
         "station_id", "forecast_id",
-        F.explode(lead_neighbours(F.col("step_id"), list(ROLLING_LEADS), N_LEADS, "own")).alias("step_id"),
+        F.explode(lead_neighbours(F.col("step_id"), list(leads), N_LEADS, "own")).alias("step_id"),
     ).distinct()
     s = circular_sums(
         cells, probes, ["station_id", "step_id"], "forecast_id", sums, ROLLING_F_STRIDE, -ROLLING_F_HALF, ROLLING_F_HALF
     )
     served = s.select(
-        "station_id", "forecast_id", F.explode(leads_served_own(F.col("step_id"), list(ROLLING_LEADS), N_LEADS)).alias("step_id"),
+        "station_id", "forecast_id", F.explode(leads_served_own(F.col("step_id"), list(leads), N_LEADS)).alias("step_id"),
         "wsum", "bsum",
     )
     agg = served.groupBy(*CELL).agg(F.sum("wsum").alias("wsum"), F.sum("bsum").alias("bsum"))
@@ -130,6 +132,25 @@ def rolling_mos_predict(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# A forecast issued from the grids uses cells from 61 runs before its own to 59 after it,
+# every other one, and the leads 12 and 4 steps earlier and 4 later.
+ISSUED_SHIFT, ISSUED_LEADS = -1, (-12, -4, 4)
+
+
+def station_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Raw and corrected 2 m temperature at every station inside a grid, from grids and stored cells alone."""
+    stations = read_table(spark, root, "stations")
+    raw = t2m_at_stations(messages_table(spark, root), stations).withColumn("raw_2t", kelvin_to_celsius(F.col("value")))
+    rows = with_cells(raw, stations).withColumn(
+        "forecast_id", F.pmod(F.col("forecast_id") + ISSUED_SHIFT, F.lit(N_FORECAST_IDS))
+    )
+    factors = rolling_cell_factors(coefficients_table(spark, root), rows.select(*CELL).distinct(), ISSUED_LEADS)
+    return rows.join(factors, CELL).select(
+        "station", "forecast_time", "step_id", valid_time_from_step_id(F.col("forecast_time"), F.col("step_id")).alias("valid"),
+        "raw_2t", (F.col("w_mean") * F.col("raw_2t") + F.col("b_mean")).alias("corrected_2t"),
+    )
+
+
 def seasonal_mos_fit(
     spark: SparkSession, root: str, begin: str = "2019-01-01", end: str = "2020-07-01", ridge: float = 1.0
 ) -> DataFrame:
@@ -207,3 +228,17 @@ SELECT o.station, o.forecast_time, o.step_id,
 FROM o LEFT JOIN c ON c.station_id = o.station_id AND c.forecast_id = o.f2 AND c.step_id = o.k2
 GROUP BY o.station, o.forecast_time, o.step_id
 """
+
+STATION_FORECAST_SQL = "WITH" + T2M_AT_STATIONS + """,
+c AS (SELECT DISTINCT ON (station_id, forecast_id, step_id) * FROM mos_coefficients),
+ids AS (SELECT DISTINCT ON (station) station, station_id FROM stations),
+r AS (SELECT fc.station, ids.station_id, forecast_time, step_id, value - 273.15 AS x,
+             2 * (least(dayofyear(forecast_time), 365) - 1) + CASE WHEN hour(forecast_time) = 12 THEN 1 ELSE 0 END AS f
+      FROM fc JOIN ids ON ids.station = fc.station WHERE hour(forecast_time) IN (0, 12)),
+o AS (SELECT r.*, (f + 2 * i - 61 + 730) % 730 AS f2,
+             CASE WHEN step_id + 8 * j - 12 BETWEEN 0 AND 80 THEN step_id + 8 * j - 12 ELSE step_id END AS k2
+      FROM r CROSS JOIN range(61) a(i) CROSS JOIN range(3) b(j))
+SELECT o.station, forecast_time, o.step_id, forecast_time + to_hours(3 * o.step_id) AS valid, x AS raw_2t,
+       avg(CASE WHEN c.station_id IS NULL THEN x ELSE c.weights[1] * x + c.bias END) AS corrected_2t
+FROM o LEFT JOIN c ON c.station_id = o.station_id AND c.forecast_id = o.f2 AND c.step_id = o.k2 GROUP BY ALL
+"""

@@ -10,10 +10,13 @@ from wxcast.functions.timekeys import STEP_SECONDS, valid_time_from_step_id
 from wxcast.functions.units import fahrenheit_to_celsius, kelvin_to_celsius
 from wxcast.operators.asof import nearest_within
 from wxcast.operators.interpolation import (
+    CANDIDATE_ORDER,
+    at_stencils,
     grid_geometries,
+    grid_rank,
     interpolate_to_stations,
-    latest_message_value,
     nearest_node,
+    preferred_value,
     station_points,
 )
 from wxcast.sources.grid import (
@@ -29,7 +32,7 @@ from wxcast.sources.grid import (
     superseded_messages,
 )
 from wxcast.sources.metar import clean_reports
-from wxcast.sources.tables import conform, read_table, sized_broadcast, utc
+from wxcast.sources.tables import broadcast_parts, conform, read_table, utc
 
 ORIGIN = ["lat0", "lon0"]
 
@@ -136,6 +139,32 @@ def field_mean(spark: SparkSession, root: str, short_name: str = "2t") -> DataFr
     return best.groupBy("step_id").agg(F.sum("w.c").alias("n"), (F.sum("w.s") / F.sum("w.c")).alias("mean_k"))
 
 
+def node_climatology(spark: SparkSession, root: str) -> DataFrame:
+    """Mean over runs of every labelled field at each grid node and lead.
+
+    Grids travel as packed rows of one latitude, dealt by field, lead and latitude.  Choosing the
+    latest message and averaging over runs then need no further shuffle.
+    """
+    g = F.col("geometry")
+    cut = F.transform(
+        F.sequence(F.lit(0), g["ny"] - 1),
+        lambda y: F.struct((g["lat0"] + y * g["dlat"]).alias("latitude"), F.slice("values", y * g["nx"] + 1, g["nx"]).alias("row")),
+    )
+    keys = ["field", "step_id", "latitude"]
+    rows = labelled(messages_table(spark, root)).select(
+        "field", "step_id", "forecast_time", "message_no", "path",
+        g["lat0"].alias("lat0"), g["lon0"].alias("lon0"), g["dlon"].alias("dlon"), F.inline(cut),
+    ).repartition(*keys)
+    latest = rows.groupBy(*keys, "forecast_time", "lat0", "lon0", "dlon").agg(
+        F.max(F.struct("message_no", "path", "row"))["row"].alias("row")
+    )
+    nodes = latest.select(*keys, "lon0", "dlon", F.posexplode("row").alias("x", "value"))
+    value = F.nanvl(F.col("value").cast("double"), F.lit(None).cast("double"))
+    return nodes.select(*keys, (F.col("lon0") + F.col("x") * F.col("dlon")).alias("longitude"), value.alias("value")).where(
+        F.col("value").isNotNull()
+    ).groupBy(*keys, "longitude").agg(F.count("value").alias("n_runs"), F.avg("value").alias("mean_value"))
+
+
 def level_thin(spark: SparkSession, root: str) -> DataFrame:
     """Messages kept by archive thinning (isobaric levels outside the keep list dropped)."""
     m = messages_table(spark, root)
@@ -153,7 +182,10 @@ def current_labelled(messages: DataFrame) -> DataFrame:
     """Labelled messages without those replaced by a later message of the same label."""
     lab = labelled(messages).withColumn("lat0", F.col("geometry.lat0")).withColumn("lon0", F.col("geometry.lon0"))
     old = superseded_messages(lab, ["forecast_time", "step_id", "lat0", "lon0", "field"])
-    return lab.join(sized_broadcast(old), ["path", "message_no"], "left_anti")
+    key = ["path", "message_no"]
+    for part in broadcast_parts(old, key):
+        lab = lab.join(part, key, "left_anti")
+    return lab
 
 
 def grid_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -171,11 +203,6 @@ def grid_scan(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- interpolation
 
 
-# Among the candidate values of one station, run, step and field: a grid that holds the
-# station first, then the latest message (highest message number, then path).
-CANDIDATE_ORDER = ["inside", "message_no", "path"]
-
-
 def field_candidates(messages: DataFrame, stations: DataFrame, inside_only: bool = False) -> DataFrame:
     """Every labelled field bilinear at every station, one row per message (repeats not resolved)."""
     keep = ["path", "message_no", "forecast_time", "step_id", "field"]
@@ -183,17 +210,13 @@ def field_candidates(messages: DataFrame, stations: DataFrame, inside_only: bool
 
 
 def fields_at_stations(messages: DataFrame, stations: DataFrame, keep_outside: bool = False) -> DataFrame:
-    """Every labelled field bilinear at each station inside a grid (latest message wins).
+    """Every labelled field bilinear at each station, one value per run, step and field.
 
+    Of overlapping grids the one of least origin serves, and its latest message.
     With ``keep_outside`` stations outside every grid get NULL values.
     """
-    if not keep_outside:
-        interp = field_candidates(messages, stations, inside_only=True)
-        return latest_message_value(interp, ["station", "forecast_time", "step_id", "lat0", "lon0", "field"]).drop("lat0", "lon0")
-    best = field_candidates(messages, stations).groupBy("station", "forecast_time", "step_id", "field").agg(
-        F.max(F.struct(*CANDIDATE_ORDER, "value")).alias("_w")
-    )
-    return best.select("station", "forecast_time", "step_id", "field", F.col("_w.value").alias("value"))
+    candidates = field_candidates(messages, stations, inside_only=not keep_outside)
+    return preferred_value(candidates, ["station", "forecast_time", "step_id", "field"], CANDIDATE_ORDER)
 
 
 def bilinear_at_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -203,20 +226,10 @@ def bilinear_at_stations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def t2m_at_stations(messages: DataFrame, stations: DataFrame, keep_outside: bool = False) -> DataFrame:
-    """2 m temperature (K) bilinear at the stations, latest message per run, step and grid.
-
-    By default only stations inside the grid get a row.  With
-    ``keep_outside`` every station gets one row per run and step: a value
-    from the grid that holds it (latest message first), else NULL.
-    """
+    """2 m temperature (K) bilinear at the stations, one value per run and step (see ``fields_at_stations``)."""
     m = messages.where(F.col("short_name") == "2t")
-    interp = interpolate_to_stations(m, stations, ["path", "message_no", "forecast_time", "step_id"], inside_only=not keep_outside)
-    if not keep_outside:
-        return latest_message_value(interp, ["station", "forecast_time", "step_id", "lat0", "lon0"]).drop("lat0", "lon0")
-    best = interp.groupBy("station", "forecast_time", "step_id").agg(
-        F.max(F.struct("inside", "message_no", "path", "value")).alias("_w")
-    )
-    return best.select("station", "forecast_time", "step_id", F.col("_w.value").alias("value"))
+    candidates = interpolate_to_stations(m, stations, ["path", "message_no", "forecast_time", "step_id"], inside_only=not keep_outside)
+    return preferred_value(candidates, ["station", "forecast_time", "step_id"], CANDIDATE_ORDER)
 
 
 def pair_forecasts(forecasts: DataFrame, reports: DataFrame, tolerance_s: int = 20 * 60) -> DataFrame:
@@ -344,11 +357,7 @@ def nearest_grid_node(spark: SparkSession, root: str) -> DataFrame:
 
 def distance_weighted_interp(spark: SparkSession, root: str) -> DataFrame:
     """Blend of the nearest node and three neighbours toward the station, weights (D - d_i) / 3D."""
-    m = messages_table(spark, root).where(F.col("short_name") == "2t").withColumn("lat0", F.col("geometry.lat0")).withColumn(
-        "lon0", F.col("geometry.lon0")
-    )
-    old = superseded_messages(m, ["forecast_time", "step_id", "lat0", "lon0"])
-    m = m.join(sized_broadcast(old), ["path", "message_no"], "left_anti")
+    m = messages_table(spark, root).where(F.col("short_name") == "2t")
     geoms = grid_geometries(m)
     near = nearest_node(station_points(read_table(spark, root, "stations")), geoms, per_geometry=True)
     g = F.col("geometry")
@@ -368,7 +377,6 @@ def distance_weighted_interp(spark: SparkSession, root: str) -> DataFrame:
         "station", "geometry",
         F.array(node(F.lit(0), F.lit(0)), node(sy, F.lit(0)), node(F.lit(0), sx), node(sy, sx)).alias("nodes"),
     )
-    j = m.join(sized_broadcast(stencil), "geometry")
     total = F.aggregate("nodes", F.lit(0.0), lambda acc, n: acc + n["d"])
     blend = F.aggregate(
         "nodes", F.lit(0.0),
@@ -378,7 +386,10 @@ def distance_weighted_interp(spark: SparkSession, root: str) -> DataFrame:
     first = F.element_at("nodes", 1)
     own = F.element_at("values", first["k"]).cast("double")
     value = F.when(~all_inside, F.lit(None).cast("double")).when(first["d"] == 0, own).otherwise(blend)
-    return j.select("station", "forecast_time", "step_id", value.alias("value"))
+    candidates = at_stencils(m, stencil).select(
+        "station", "forecast_time", "step_id", "message_no", "path", grid_rank().alias("grid"), value.alias("value")
+    )
+    return preferred_value(candidates, ["station", "forecast_time", "step_id"], ["grid", "message_no", "path"])
 
 
 # Reference SQL (DuckDB): direct statements of the same results, for tests.
@@ -438,7 +449,7 @@ v AS (SELECT step_id, unnest("values") AS x FROM m)
 SELECT step_id, count(*) AS n, avg(CAST(x AS DOUBLE)) AS mean_k FROM v GROUP BY step_id
 """
 
-_T2M_AT_STATIONS = """
+T2M_AT_STATIONS = """
 st AS (SELECT station, latitude AS lat, CASE WHEN longitude < 0 THEN longitude + 360 ELSE longitude END AS lon FROM stations),
 m AS (SELECT * FROM grid_messages WHERE short_name = '2t'),
 s AS (SELECT st.station, m.path, m.message_no, m.forecast_time, m.step_id, m.geometry AS g, m."values" AS vals,
@@ -461,7 +472,7 @@ clean AS (SELECT * FROM metar_reports WHERE tmpf IS NOT NULL
           QUALIFY row_number() OVER (PARTITION BY station, valid ORDER BY fetched_at, fetch_id, line_no) = 1)
 """
 
-BUILD_PAIRS_SQL = "WITH" + _T2M_AT_STATIONS + "," + _CLEAN + """,
+BUILD_PAIRS_SQL = "WITH" + T2M_AT_STATIONS + "," + _CLEAN + """,
 runs AS (SELECT DISTINCT forecast_time, step_id FROM m),
 fc_all AS (SELECT st.station, runs.forecast_time, runs.step_id, fc.value FROM st CROSS JOIN runs
            LEFT JOIN fc ON fc.station = st.station AND fc.forecast_time = runs.forecast_time AND fc.step_id = runs.step_id),
@@ -475,7 +486,7 @@ SELECT station, forecast_time, step_id, CAST(step_id AS BIGINT) * 10800 AS step,
 FROM cand QUALIFY row_number() OVER (PARTITION BY station, forecast_time, step_id ORDER BY d, obs_valid) = 1
 """
 
-EXACT_TIME_JOIN_SQL = "WITH" + _T2M_AT_STATIONS + "," + _CLEAN + """
+EXACT_TIME_JOIN_SQL = "WITH" + T2M_AT_STATIONS + "," + _CLEAN + """
 SELECT fc.station, fc.forecast_time, fc.step_id, (c.tmpf - 32) * 5 / 9 AS obs_2t, fc.value - 273.15 AS gdps_2t
 FROM fc JOIN clean c ON c.station = fc.station AND c.valid = fc.forecast_time + to_hours(3 * fc.step_id)
 """
@@ -545,7 +556,7 @@ FROM st CROSS JOIN nodes
 QUALIFY row_number() OVER (PARTITION BY station ORDER BY sqrt((lat - node_lat) ^ 2 + (lon - node_lon) ^ 2), node_lat, node_lon) = 1
 """
 
-SPACETIME_INTERP_SQL = "WITH" + _T2M_AT_STATIONS + "," + _CLEAN + """,
+SPACETIME_INTERP_SQL = "WITH" + T2M_AT_STATIONS + "," + _CLEAN + """,
 r AS (SELECT c.station, c.valid, c.tmpf FROM clean c WHERE c.station IN (SELECT station FROM stations)),
 runs AS (SELECT DISTINCT station, forecast_time FROM fc),
 x AS (SELECT r.*, runs.forecast_time, (epoch(r.valid) - epoch(runs.forecast_time)) / 3600.0 AS h FROM r
@@ -585,3 +596,8 @@ SELECT v.station, v.forecast_time, v.step_id,
 FROM v JOIN tot t ON t.station = v.station AND t.g = v.g
 GROUP BY v.station, v.forecast_time, v.step_id, t.all_in, t.d0, t.D
 """
+
+NODE_CLIMATOLOGY_SQL = GRID_SCAN_SQL.rsplit("SELECT", 1)[0] + """
+SELECT field, step_id, g.lat0 + (k // g.nx) * g.dlat AS latitude, g.lon0 + (k % g.nx) * g.dlon AS longitude,
+       count(value) AS n_runs, avg(CAST(value AS DOUBLE)) AS mean_value FROM v GROUP BY ALL
+"""

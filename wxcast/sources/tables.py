@@ -6,6 +6,7 @@ from text and always work in UTC.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 from datetime import datetime
 
@@ -67,14 +68,14 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast hint only when the table is proven to hold at most ``max_rows``.
+def broadcast_parts(df: DataFrame, key: list[str], max_rows: int = 1_000_000) -> list[DataFrame]:
+    """The table as broadcast parts of about ``max_rows`` rows at most, split by a hash of ``key``.
 
-    Beyond the bound the plain DataFrame is returned and the join falls
-    back to a shuffle join chosen by the optimizer.
+    Joining a large table with each part in turn never shuffles it, however many rows ``df`` has.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    parts = max(1, math.ceil(df.count() / max_rows))
+    part = F.pmod(F.xxhash64(*key), F.lit(parts))
+    return [F.broadcast(df.where(part == i)) for i in range(parts)]
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
