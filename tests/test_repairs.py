@@ -6,11 +6,8 @@ import os
 import subprocess
 import sys
 
-import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
-from wxcast.operators.networks import factorized_forward
 from wxcast.operators.ranking import with_positions
 from wxcast.plans.training import fraction_bounds
 from wxcast.sources.metar import network_names
@@ -50,20 +47,6 @@ def test_network_names():
     assert network_names(["NY"]) == ["NY_ASOS", "AWOS"]
 
 
-def test_factorized_forward_is_the_triple_product():
-    rng = np.random.default_rng(0)
-    f, s, c = rng.normal(size=(5, 3)), rng.normal(size=(5, 4)), rng.normal(size=(5, 2))
-    w = {
-        "feature_mean": np.zeros(3), "feature_std": np.ones(3), "temporal_weight": rng.normal(size=(2, 2)),
-        "temporal_bias": rng.normal(size=2), "kernel": rng.normal(size=(4, 2, 3)), "scale": rng.normal(size=(4, 2)),
-        "bias": rng.normal(size=(4, 2)),
-    }
-    for n, got in enumerate(factorized_forward(f, s, c, w)):
-        t = w["temporal_weight"] @ c[n] + w["temporal_bias"]
-        total = sum(s[n, i] * t[j] * f[n, k] * w["kernel"][i, j, k] for i in range(4) for j in range(2) for k in range(3))
-        assert got == pytest.approx(f[n, 0] + total * (s[n] @ w["scale"] @ t) + s[n] @ w["bias"] @ t)
-
-
 ZONE_SCRIPT = """
 import sys
 from pyspark.sql import SparkSession

@@ -8,6 +8,7 @@ per group) are then solved with NumPy inside ``mapInPandas``.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,27 +33,22 @@ def solve_normal(sums: DataFrame, keys: list[str], n_features: int, ridge: float
     schema = ", ".join([f"`{c}` {key_types[c]}" for c in keys] + ["n long", "coef array<double>"])
 
     def solve(batches):
-        for pdf in batches:
-            out = []
-            for _, row in pdf.iterrows():
-                a = np.zeros((k, k))
-                b = np.zeros(k)
-                for i in range(k):
-                    for j in range(i, k):
-                        a[i, j] = a[j, i] = row[f"xx_{i}_{j}"]
-                    b[i] = row[f"xy_{i}"]
-                if row["n"] < min_rows:
-                    out.append(None)
-                    continue
-                reg = ridge * np.eye(k)
-                reg[0, 0] = 0.0
-                try:
-                    out.append(np.linalg.solve(a + reg, b).tolist())
-                except np.linalg.LinAlgError:
-                    out.append(np.linalg.lstsq(a + reg, b, rcond=None)[0].tolist())
-            res = pdf[keys + ["n"]].copy()
-            res["coef"] = out
-            yield res
+        for batch in batches:
+            a, b = np.empty((len(batch), k, k)), np.empty((len(batch), k, 1))
+            for i in range(k):
+                for j in range(i, k):
+                    a[:, i, j] = a[:, j, i] = batch[f"xx_{i}_{j}"]
+                b[:, i, 0] = batch[f"xy_{i}"]
+            # The intercept is not penalised.
+            a += ridge * np.diag([0.0] + [1.0] * n_features)
+            enough = (batch["n"] >= min_rows).to_numpy()
+            a[~enough] = np.eye(k)
+            try:
+                found = np.linalg.solve(a, b)
+            except np.linalg.LinAlgError:
+                found = np.linalg.pinv(a, hermitian=True) @ b
+            coef = pd.Series([c.tolist() if ok else None for c, ok in zip(found[:, :, 0], enough)], index=batch.index, dtype=object)
+            yield batch[[*keys, "n"]].assign(coef=coef)
 
     return sums.mapInPandas(solve, schema)
 

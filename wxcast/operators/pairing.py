@@ -1,7 +1,7 @@
 """The wide pair table: every forecast field at the stations beside the report.
 
-``pair_table`` composes the report side (cleaning, synoptic filter,
-projection to SI-ish units) and the forecast side (bilinear fields, pivot
+``pair_table`` composes the report side (cleaning, projection to
+the units of the pair table) and the forecast side (bilinear fields, pivot
 to ``gdps_<field>`` columns with unit conversion), then the bucketed
 nearest-in-time join.  The output conforms to the declared pair schema.
 """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def blocks_for(n_rows: int, rows_per_block: int = 2000) -> int:
+def blocks_for(n_rows: int, rows_per_block: int = 200) -> int:
     return max(1, math.ceil(n_rows / rows_per_block))
 
 

@@ -271,7 +271,7 @@ class UnmatchedRunsError(RuntimeError):
     """Runs whose forecasts found no report at all; their pairs were not written."""
 
     def __init__(self, runs):
-        super().__init__(f"{len(runs)} run(s) without any matching report: {sorted(runs)[:10]}")
+        super().__init__(f"{len(runs)} run(s) without any matching report: {', '.join(str(r) for r in sorted(runs))}")
         self.runs = runs
 
 

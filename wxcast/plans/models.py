@@ -47,9 +47,8 @@ def fit_boosted_trees(pairs: DataFrame, features: list[str] | None = None, seed:
     that many rounds, which reproduces the same first trees.  The first
     trees do not depend on the round budget, so the search fits a growing
     budget (four times the patience, doubled up to ``max_rounds``) only until
-    the rule has stopped, instead of always fitting ``max_rounds``.  When the
-    validation window holds no rows the latest tenth of the training runs
-    validates instead.  Returns (model, test rows with ``prediction``,
+    the rule has stopped, instead of always fitting ``max_rounds``.  Without
+    validation rows all ``max_rounds`` rounds count.  Returns (model, test rows with ``prediction``,
     per-round (round, split, loss) on validation and test, feature importances).
     """
     from pyspark.ml.regression import GBTRegressor
@@ -59,13 +58,6 @@ def fit_boosted_trees(pairs: DataFrame, features: list[str] | None = None, seed:
     fit_rows = rows.where(in_range("forecast_time", None, TREE_SPLIT["train_end"]))
     val = rows.where(in_range("forecast_time", TREE_SPLIT["train_end"], TREE_SPLIT["valid_end"]))
     test = rows.where(in_range("forecast_time", TREE_SPLIT["valid_end"], None))
-    if not val.head(1):
-        # Hold out the latest tenth of the distinct training runs (at least one; run times are few).
-        runs = [r[0] for r in fit_rows.select("forecast_time").distinct().orderBy(F.desc("forecast_time")).collect()]
-        if len(runs) >= 2:
-            cut = runs[max(1, len(runs) // 10) - 1]
-            val = fit_rows.where(F.col("forecast_time") >= F.lit(cut))
-            fit_rows = fit_rows.where(F.col("forecast_time") < F.lit(cut))
     params = dict(labelCol="label", featuresCol="features", lossType="squared", stepSize=0.3, maxDepth=3,
                   minInstancesPerNode=20, seed=seed)
     fit_rows = fit_rows.cache()
@@ -106,9 +98,10 @@ def raw_forecast(pairs: DataFrame) -> DataFrame:
 def boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     features = [f"gdps_{f}" for f in FORECAST_FIELDS if f != "hpbl"]
     pairs = load_pairs(spark, root)
-    usable = _complete(pairs, features).where(in_range("forecast_time", None, TREE_SPLIT["train_end"]))
-    if not usable.head(1):
-        return pairs.select(*KEY, F.lit(None).cast("double").alias("predicted_error")).limit(0)
+    usable = _complete(pairs, features)
+    if not usable.where(in_range("forecast_time", None, TREE_SPLIT["train_end"])).head(1):
+        test = usable.where(in_range("forecast_time", TREE_SPLIT["valid_end"], None))
+        return test.select(*KEY, F.lit(0.0).alias("predicted_error"))
     _, scored, _, _ = fit_boosted_trees(pairs, features)
     return scored.select(*KEY, F.col("prediction").alias("predicted_error"))
 
