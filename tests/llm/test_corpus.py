@@ -181,6 +181,16 @@ def test_network_tells_secrets_from_words():
     assert found[400:].mean() > 0.95 and found[:400].mean() < 0.05
 
 
+def test_network_learns_from_rare_findings(spark):
+    # Made-up credentials in 40 of 4,000 texts, of which 200 are read for ordinary strings.
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=12)) for _ in range(8)) for _ in range(4000)]
+    for i in range(0, 4000, 100):
+        texts[i] += " token=" + "".join(rng.choices("ABCDEFGH0123456789", k=20))
+    network = secret_scan.train_network(documents(spark, texts), rows=200)
+    assert network.threshold <= 1
+
+
 def test_learned_scores_on_held_out_labels(spark):
     root = os.path.join(data_root(), "sf0.1")
     docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))

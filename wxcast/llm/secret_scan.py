@@ -37,7 +37,8 @@ _ORDINARY = re.compile(r"[^\s]{8,}")
 #: Characters read before and from the start of a candidate.
 BEFORE, INSIDE = 24, 40
 
-#: Documents and windows of a fit, and the share of held-out findings that the threshold keeps.
+#: Documents read for ordinary strings, windows of each label in a fit, and the share of held-out
+#: findings that the threshold keeps.
 TRAIN_ROWS, TRAIN_WINDOWS, RECALL = 6_000, 6_000, 0.98
 
 Span = tuple[int, int, str]
@@ -162,37 +163,54 @@ def fit_network(codes: np.ndarray, y: np.ndarray, recall: float = RECALL, seed:
     return network
 
 
-def _labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Windows of pattern findings (1) and of ordinary strings (0)."""
+def _secret_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Windows of the patterns' findings."""
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        for draw, text in zip(batch["draw"], batch["text"]):
             text = text or ""
             spans = pattern_spans(text)
+            if not spans:
+                continue
             values = [(m.end() - len(m[2]), m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
             secrets = values + [(a, b) for a, b, kind in spans if kind != "assign"]
-            rows += [(doc_id, 1, window(text, a, b, blank=i % 2 == 1)) for i, (a, b) in enumerate(secrets)]
+            rows += [(draw, window(text, a, b, blank=i % 2 == 1)) for i, (a, b) in enumerate(secrets)]
+        yield pd.DataFrame(rows, columns=["draw", "codes"])
+
+
+def _ordinary_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Windows of up to four ordinary strings a document."""
+    for batch in batches:
+        rows = []
+        for draw, text in zip(batch["draw"], batch["text"]):
+            text = text or ""
             plain = [
                 m.span() for m in _ORDINARY.finditer(text)
                 if not (_LETTER.search(m[0]) and _DIGIT.search(m[0])) or "@" in m[0] or "://" in m[0]
             ]
             step = max(1, len(plain) // 4)
-            rows += [(doc_id, 0, window(text, a, b, blank=i % 2 == 1)) for i, (a, b) in enumerate(plain[::step][:4])]
-        yield pd.DataFrame(rows, columns=["doc_id", "found", "codes"])
+            rows += [(draw, window(text, a, b, blank=i % 2 == 1)) for i, (a, b) in enumerate(plain[::step][:4])]
+        yield pd.DataFrame(rows, columns=["draw", "codes"])
 
 
 def train_network(docs: DataFrame, rows: int = TRAIN_ROWS, windows: int = TRAIN_WINDOWS) -> CharNetwork:
-    """Fit on at most ``windows`` windows of each label from at most ``rows`` documents."""
-    drawn = sample_by_id(docs.select("doc_id", "text"), docs.select("doc_id"), rows)
-    labelled = drawn.mapInPandas(_labelled, "doc_id long, found int, codes array<long>")
-    parts = [
-        labelled.where(F.col("found") == side).orderBy(F.xxhash64("doc_id", "codes")).limit(windows).toPandas()
-        for side in (0, 1)
+    """Fit on at most ``windows`` windows of each label.
+
+    Findings are rare, so they are drawn from those of all documents; ordinary strings are in
+    nearly every text, so ``rows`` documents give enough of them.
+    """
+    sources = [(docs, _secret_windows), (sample_by_id(docs.select("doc_id", "text"), docs.select("doc_id"), rows), _ordinary_windows)]
+    secrets, ordinary = [
+        source.select(F.xxhash64("doc_id").alias("draw"), "text")
+        .mapInPandas(read, "draw long, codes array<long>")
+        .orderBy(F.xxhash64("draw", "codes"))
+        .limit(windows)
+        .toPandas()["codes"].to_list()
+        for source, read in sources
     ]
-    both = pd.concat(parts)
-    if both.empty:
+    if not secrets or not ordinary:
         return CharNetwork.new(np.random.default_rng(0))
-    return fit_network(np.stack(both["codes"].to_list()), both["found"].to_numpy(np.float64))
+    return fit_network(np.stack(ordinary + secrets), np.repeat([0.0, 1.0], [len(ordinary), len(secrets)]))
 
 
 def scan_secrets(docs: DataFrame, network: CharNetwork) -> DataFrame:
