@@ -51,7 +51,7 @@ def test_choosing_messages_inside_the_pivot_equals_resolving_them_first(spark, f
     assert sorted(first.collect()) == sorted(inside.collect())
 
 
-def test_the_grid_of_least_origin_serves_where_grids_overlap(spark):
+def test_the_grid_of_least_origin_serves_where_grids_overlap(spark, tmp_path):
     messages = [
         ("a", 1, T(2020, 1, 1), 0, "2t", "heightAboveGround", 2, "K", (10.0, 20.0, 1.0, 1.0, 3, 3), [280.0] * 9),
         ("b", 9, T(2020, 1, 1), 0, "2t", "heightAboveGround", 2, "K", (11.0, 20.0, 1.0, 1.0, 3, 3), [290.0] * 9),
@@ -64,6 +64,10 @@ def test_the_grid_of_least_origin_serves_where_grids_overlap(spark):
         for got in (grids.t2m_at_stations(m, places, outside), grids.fields_at_stations(m, places, outside)):
             rows = got.collect()
             assert len(rows) == len(want) and {r.station: r.value for r in rows} == want
+    m.write.parquet(str(tmp_path / "grid_messages.parquet"))
+    places.write.parquet(str(tmp_path / "stations.parquet"))
+    rows = grids.distance_weighted_interp(spark, str(tmp_path)).collect()
+    assert sorted((r.station, r.value) for r in rows) == [("both", pytest.approx(280.0)), ("north", pytest.approx(290.0))]
 
 
 def test_stencils_in_several_parts(spark):

@@ -387,9 +387,10 @@ def distance_weighted_interp(spark: SparkSession, root: str) -> DataFrame:
     own = F.element_at("values", first["k"]).cast("double")
     value = F.when(~all_inside, F.lit(None).cast("double")).when(first["d"] == 0, own).otherwise(blend)
     candidates = at_stencils(m, stencil).select(
-        "station", "forecast_time", "step_id", "message_no", "path", grid_rank().alias("grid"), value.alias("value")
+        "station", "forecast_time", "step_id", "message_no", "path",
+        all_inside.alias("inside"), grid_rank().alias("grid"), value.alias("value"),
     )
-    return preferred_value(candidates, ["station", "forecast_time", "step_id"], ["grid", "message_no", "path"])
+    return preferred_value(candidates, ["station", "forecast_time", "step_id"], CANDIDATE_ORDER)
 
 
 # Reference SQL (DuckDB): direct statements of the same results, for tests.
