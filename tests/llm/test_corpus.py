@@ -65,6 +65,13 @@ def test_near_duplicates_equal_all_pairs(spark, odd_texts, monkeypatch, frequent
     assert [r["n_shingles"] for r in rows] == sizes
 
 
+def test_near_duplicates_of_texts_that_share_an_id(spark):
+    one, two = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "ab")
+    texts = [(5, one), (5, two), (7, one + " end"), (8, two + " end"), (3, two + " stop")]
+    rows = jaccard_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in rows) == [(3, 3), (5, 3), (5, 5), (7, 5), (8, 3)]
+
+
 def test_pairs_of_frequent_tokens_find_similar_sets():
     rng = np.random.default_rng(1)
     for n in (2, 5, 20, 90, 700):

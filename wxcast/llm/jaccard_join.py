@@ -88,7 +88,7 @@ def _first_looks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     limit = np.uint64(int(FIRST_LOOK * 2**64))
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        for doc_id, text_key, text in zip(batch["doc_id"], batch["text_key"], batch["text"]):
             tokens = shingle_set(text)
             n = len(tokens)
             digest = xxhash.xxh3_128_digest(tokens.tobytes()) if n else None
@@ -98,14 +98,14 @@ def _first_looks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if new:
                 seen.add(digest)
             low = tokens[: max(own, least)].view(np.int64) if new else None
-            rows.append((doc_id, n, digest, own < least, low))
-        yield pd.DataFrame(rows, columns=["doc_id", "n", "digest", "extended", "low"])
+            rows.append((doc_id, text_key, n, digest, own < least, low))
+        yield pd.DataFrame(rows, columns=["doc_id", "text_key", "n", "digest", "extended", "low"])
 
 
 def _token_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         tokens = [shingle_set(t).view(np.int64) for t in batch["text"]]
-        yield pd.DataFrame({"id": batch["doc_id"], "n": [len(t) for t in tokens], "tokens": tokens})
+        yield pd.DataFrame({"id": batch["id"], "n": [len(t) for t in tokens], "tokens": tokens})
 
 
 def index_entries(n: int, counts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -265,12 +265,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shingles and stay alone.  Rows without an id are left out; rows that repeat an id are
     documents of their own with that id.
     """
-    docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.where(F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text"
+    )
     looks = stored(
-        docs.mapInPandas(_first_looks, "doc_id long, n long, digest binary, extended boolean, low array<long>"),
+        docs.mapInPandas(
+            _first_looks, "doc_id long, text_key long, n long, digest binary, extended boolean, low array<long>"
+        ),
         "first-looks",
     )
-    groups = stored(looks.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("id")), "equal-sets")
+    # Sets have numbers of their own, since documents with different sets may share an id.
+    groups = stored(
+        looks.where("n > 0")
+        .groupBy("digest")
+        .agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+        .select("digest", "first.*", F.monotonically_increasing_id().alias("id")),
+        "equal-sets",
+    )
 
     # Documents with enough tokens in the first look that others hold too.
     holders = F.count("*").over(Window.partitionBy("token"))
@@ -285,13 +296,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("digest")
         .distinct()
     )
-    kept = groups.join(possible, "digest").select(F.col("id").alias("doc_id"))
-    texts = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = groups.join(possible, "digest").select("doc_id", "text_key", "id")
+    texts = docs.join(kept, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select("id", "text")
     sets = stored(texts.mapInPandas(_token_sets, "id long, n long, tokens array<long>"), "token-sets")
 
     found = connected_components(similar_links(sets))
+    linked = found.join(groups.select("id", "doc_id"), F.col("node") == F.col("id"))
+    least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    found = found.join(least, "component").select("node", "component_id")
     named = groups.join(found, F.col("id") == F.col("node"), "left").select(
-        "digest", F.coalesce("component", "id").alias("component_id")
+        "digest", F.coalesce("component_id", "doc_id").alias("component_id")
     )
     return looks.select("doc_id", "n", "digest").join(named, "digest", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
