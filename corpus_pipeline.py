@@ -25,6 +25,8 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with equal text; repeated rows go too, and so do rows without an id."""
+    # First, so that no row without an id is the one that stays of its group.
+    docs = docs.where(F.col("doc_id").isNotNull())
     groups = exact_dedup.exact_groups(docs).where("kept").select("doc_id", F.col("text_sha256").alias("_digest"))
     return (
         docs.withColumn("_digest", exact_dedup.text_digest(F.col("text")))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.conftest import data_root
 from wxcast.llm import bpe, exact_dedup, jaccard_join, piece_counts, posting_lists, quality_rules, secret_scan
 from wxcast.llm import source_mix, toxicity, url_filter
@@ -102,6 +103,11 @@ def test_exact_groups(spark, odd_texts):
     assert len(rows) == len(odd_texts)
 
 
+def test_copies_without_an_id_take_no_others_with_them(spark, tmp_path):
+    docs = spark.createDataFrame([(None, "a  b"), (1, "a b"), (2, "ab"), (None, "c")], "doc_id long, text string")
+    assert corpus_pipeline.drop_exact_copies(spark, docs, str(tmp_path)).collect() == [(1, "a b")]
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(2)
     docs = documents(spark, ["w " * rng.randrange(1, 30) for _ in range(3000)] + [None, ""], ("a", "b", "c", "d", None))
