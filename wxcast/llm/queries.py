@@ -17,6 +17,7 @@ from wxcast.llm import (
     piece_counts,
     posting_lists,
     quality_rules,
+    repeated_passages,
     secret_scan,
     source_mix,
     toxicity,
@@ -113,3 +114,27 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     digests = bpe.digest_function(spark, vocabulary_path())
     encoded = read_table(spark, root, "documents").select("doc_id", digests("text").alias("e"))
     return encoded.select("doc_id", "e.*")
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that documents before it hold: counts and a digest."""
+    docs = read_table(spark, root, "documents")
+    plain = repeated_passages.plain_words(F.col("text"))
+    whole = docs.select(
+        "doc_id",
+        repeated_passages.text_mark(F.col("text")).alias("mark"),
+        repeated_passages.count_words(plain).alias("n_words"),
+        F.sha2(plain, 256).alias("whole_sha256"),
+    )
+    cut = repeated_passages.without_repeats(docs).select(
+        "doc_id",
+        "mark",
+        repeated_passages.count_words(F.col("kept")).alias("n_kept"),
+        F.sha2("kept", 256).alias("cut_sha256"),
+    )
+    return whole.join(cut, ["doc_id", "mark"], "left").select(
+        "doc_id",
+        "n_words",
+        (F.col("n_words") - F.coalesce("n_kept", "n_words")).alias("n_removed"),
+        F.coalesce("cut_sha256", "whole_sha256").alias("kept_sha256"),
+    )
