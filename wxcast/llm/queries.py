@@ -6,12 +6,14 @@ Vocabulary files are read from the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxcast.llm import (
     bpe,
+    centroid_clusters,
     exact_dedup,
     jaccard_join,
     piece_counts,
@@ -138,3 +140,21 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
         (F.col("n_words") - F.coalesce("n_kept", "n_words")).alias("n_removed"),
         F.coalesce("cut_sha256", "whole_sha256").alias("kept_sha256"),
     )
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every vector after three rounds with 16 centroids, with the clusters' inertia."""
+    found, centroids = centroid_clusters.cluster_vectors(read_table(spark, root, "embeddings"))
+    sums = {r["cluster"]: int(r["d"]) for r in found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("d")).collect()}
+    fits = lambda total: total if total < 1 << 63 else None
+    # One small row per centroid.
+    totals = spark.createDataFrame(
+        [
+            (i, fits(sums.get(i, 0)), fits(sum(sums.values())), sha256(",".join(map(str, c.tolist())).encode()).hexdigest())
+            for i, c in enumerate(centroids)
+        ],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return found.join(F.broadcast(totals), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
