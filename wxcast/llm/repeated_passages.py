@@ -168,7 +168,7 @@ def _settled(parts: list[tuple[np.ndarray, ...]], last: bool) -> pa.RecordBatch:
 
 def _compare(words: int, level: int) -> Callable:
     """Function for ``mapInArrow`` from texts with an owner to the rows of their windows."""
-    last = level == len(lengths(words)) - 1
+    last, chunk = level == len(lengths(words)) - 1, CHUNK
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
@@ -182,7 +182,7 @@ def _compare(words: int, level: int) -> Callable:
                 if n:
                     parts.append((*found, np.full(n, owners[i], np.int64), np.full(n, marks[i], np.int64)))
                     held += n
-                if held >= CHUNK:
+                if held >= chunk:
                     yield _settled(parts, last)
                     parts, held = [], 0
         if parts:
