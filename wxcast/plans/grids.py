@@ -19,6 +19,7 @@ from wxcast.operators.interpolation import (
     preferred_value,
     station_points,
 )
+from wxcast.operators.node_means import node_means
 from wxcast.sources.grid import (
     EXPECTED_STEPS,
     MESSAGES_SCHEMA,
@@ -140,29 +141,8 @@ def field_mean(spark: SparkSession, root: str, short_name: str = "2t") -> DataFr
 
 
 def node_climatology(spark: SparkSession, root: str) -> DataFrame:
-    """Mean over runs of every labelled field at each grid node and lead.
-
-    Grids travel as packed rows of one latitude, dealt by field, lead and latitude.  Choosing the
-    latest message and averaging over runs then need no further shuffle.
-    """
-    g = F.col("geometry")
-    cut = F.transform(
-        F.sequence(F.lit(0), g["ny"] - 1),
-        lambda y: F.struct((g["lat0"] + y * g["dlat"]).alias("latitude"), F.slice("values", y * g["nx"] + 1, g["nx"]).alias("row")),
-    )
-    keys = ["field", "step_id", "latitude"]
-    rows = labelled(messages_table(spark, root)).select(
-        "field", "step_id", "forecast_time", "message_no", "path",
-        g["lat0"].alias("lat0"), g["lon0"].alias("lon0"), g["dlon"].alias("dlon"), F.inline(cut),
-    ).repartition(*keys)
-    latest = rows.groupBy(*keys, "forecast_time", "lat0", "lon0", "dlon").agg(
-        F.max(F.struct("message_no", "path", "row"))["row"].alias("row")
-    )
-    nodes = latest.select(*keys, "lon0", "dlon", F.posexplode("row").alias("x", "value"))
-    value = F.nanvl(F.col("value").cast("double"), F.lit(None).cast("double"))
-    return nodes.select(*keys, (F.col("lon0") + F.col("x") * F.col("dlon")).alias("longitude"), value.alias("value")).where(
-        F.col("value").isNotNull()
-    ).groupBy(*keys, "longitude").agg(F.count("value").alias("n_runs"), F.avg("value").alias("mean_value"))
+    """Mean over runs of every labelled field at each grid node and lead, from sums made where the grids are read."""
+    return node_means(current_labelled(messages_table(spark, root)))
 
 
 def level_thin(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wxcast.functions.scores import angular_error, gaussian_crps as crps_expr, score_aggs
 from wxcast.functions.timekeys import STEP_SECONDS
 from wxcast.operators.ranking import exact_quantiles
+from wxcast.operators.selection import selected_quantiles
 from wxcast.sources.pairs import FORECAST_FIELDS, in_range, load_pairs, scored_rows
 
 SPLIT_DATE = "2020-12-01"
@@ -84,7 +85,7 @@ def column_summary(spark: SparkSession, root: str) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quant = exact_quantiles(long, "value", {"q25": 0.25, "median": 0.5, "q75": 0.75}, ["column_name"]).drop("n")
+    quant = selected_quantiles(long, ["column_name"], "value", {"q25": 0.25, "median": 0.5, "q75": 0.75})
     return basic.join(quant, "column_name", "left").select(
         "column_name", "n", "mean", "std", "min", "q25", "median", "q75", "max"
     )
