@@ -25,36 +25,60 @@ def scored(folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_lagged_linear_matches_numpy(spark, folder):
     p = scored(folder)
-    recent = []
-    groups = {k: g for k, g in p.groupby(["station", "step_id"])}
-    for row in p.itertuples():
-        g = groups[(row.station, row.step_id)]
-        d = row.t - g.t
-        seen = g[(d >= 1) & (d <= 7 * DAY) & (d % DAY == 0) & (g.ov < row.t)]
-        recent.append(seen.error.mean() if len(seen) else 0.0)
-    p["recent"] = recent
+    known = {(r.station, r.step_id, r.t): (r.error, r.ov) for r in p.itertuples()}
+
+    def lags(row):
+        nearest, found = max(1, -(-row.step_id * 3 // 24)), []
+        for day in range(nearest, nearest + 7):
+            error, reported = known.get((row.station, row.step_id, row.t - day * DAY), (0.0, 0))
+            found.append(error if reported < row.t else 0.0)
+        return found
+
+    p["lags"] = [lags(row) for row in p.itertuples()]
     split = pd.Timestamp("2020-12-01", tz="UTC").value // 1_000_000_000
     coef = {}
     for key, g in p[p.t < split].groupby(["station", "step_id"]):
-        if len(g) < 3:
-            continue
-        x = np.column_stack([np.ones(len(g)), g.gdps_2t, g.recent])
-        reg = 1e-6 * np.eye(3)
-        reg[0, 0] = 0
-        a = x.T @ x + reg
-        try:
-            coef[key] = np.linalg.solve(a, x.T @ g.obs_2t.to_numpy())
-        except np.linalg.LinAlgError:
-            coef[key] = np.linalg.lstsq(a, x.T @ g.obs_2t.to_numpy(), rcond=None)[0]
-    want = {}
-    for row in p.itertuples():
-        c = coef.get((row.station, row.step_id))
-        want[(row.station, row.forecast_time.to_pydatetime().replace(tzinfo=None), row.step_id)] = (
-            row.gdps_2t if c is None else c[0] + c[1] * row.gdps_2t + c[2] * row.recent)
+        if len(g) >= 8:
+            x = np.column_stack([np.ones(len(g)), np.array(g.lags.tolist())])
+            coef[key] = np.linalg.lstsq(x, -g.error.to_numpy(), rcond=None)[0]
     got = {(r.station, r.forecast_time, r.step_id): r.prediction for r in models.lagged_linear(spark, os.path.join(data_root(), folder)).collect()}
-    assert got.keys() == want.keys()
-    for k, v in want.items():
-        assert got[k] == pytest.approx(v, rel=1e-6, abs=1e-6)
+    assert len(got) == len(p[["station", "forecast_time", "step_id"]].drop_duplicates())
+    for row in p.itertuples():
+        c = coef.get((row.station, row.step_id), np.zeros(8))
+        want = row.gdps_2t + c[0] + np.dot(c[1:], row.lags)
+        assert got[row.station, row.forecast_time.to_pydatetime().replace(tzinfo=None), row.step_id] == pytest.approx(want, abs=1e-5)
+
+
+def test_lagged_fit_recovers_planted_weights(spark):
+    # Invented series whose errors follow earlier errors, with runs missing; at step 16 two days are never known.
+    rng = np.random.default_rng(5)
+    weights, rows = np.array([0.5, 0.0, -0.3, 0.0, 0.0, 0.2, 0.0]), []
+    for station, step in [("A", 2), ("B", 16)]:
+        errors = {}
+        nearest = max(1, -(-step * 3 // 24))
+        for day in range(400):
+            if rng.random() < 0.1:
+                continue
+            past = [errors.get(day - nearest - lag, 0.0) for lag in range(7)]
+            # A report exactly at the run time is not known yet.
+            past = [0.0 if (nearest + lag) * 24 == step * 3 else e for lag, e in enumerate(past)]
+            errors[day] = -(1.5 + np.dot(weights, past)) + rng.normal(0, 1e-3) + (rng.normal() if day < 20 else 0)
+            run = pd.Timestamp("2020-01-01") + pd.Timedelta(days=day)
+            valid = run + pd.Timedelta(hours=3 * step)
+            rows.append((station, run.to_pydatetime(), step, valid.to_pydatetime(), float(10.0 - errors[day]), 10.0, float(errors[day])))
+    df = spark.createDataFrame(rows, "station string, forecast_time timestamp, step_id int, obs_valid timestamp, obs_2t double, gdps_2t double, error double")
+    lagged = models.with_lags(df, "error").where("forecast_time >= '2020-02-01'")
+    found = {r.station: r.coef for r in models.fit_lagged(lagged).collect()}
+    assert found["A"] == pytest.approx([1.5, *weights], abs=0.02)
+    # The first lag of B is a gap throughout and gets no weight.
+    assert found["B"][1] == pytest.approx(0, abs=1e-9) and found["B"][3] == pytest.approx(-0.3, abs=0.02)
+
+
+def test_dependent_lags_share_the_weight(spark):
+    rng = np.random.default_rng(6)
+    rows = [("A", 1, float(20 + 0.8 * e), 20.0, [float(e), float(e), 0.0]) for e in rng.normal(0, 2, 50)]
+    df = spark.createDataFrame(rows, "station string, step_id int, obs_2t double, gdps_2t double, lags array<double>")
+    assert models.fit_lagged(df, 3).first().coef == pytest.approx([0, 0.4, 0.4, 0], abs=1e-8)
 
 
 def test_seasonal_fit_matches_pooled_ridge(spark):

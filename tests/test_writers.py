@@ -2,15 +2,17 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from tests.test_plans import plan
 from wxcast.plans import grids, streams
 from wxcast.plans.reports import write_station_catalog, station_catalog
-from wxcast.sources.metar import ingest_responses
+from wxcast.sources.report_store import DAY, ingest_responses, read_reports, report_days, write_reports
 from wxcast.sources.tables import read_table
 
 
@@ -43,6 +45,25 @@ def test_ingest_twice_appends_nothing(spark):
     assert spark.read.parquet(f"{d}/failed").where(F.col("http_status") != 200).count() > 0
 
 
+def test_ingest_reads_only_the_days_of_the_new_reports(spark):
+    d = scratch()
+    header = "station,valid,tmpf"
+    # Made-up responses: one for a day that the store holds already, one for a new day.
+    rows = [(1, "A", 200, f"{header}\nA,2020-10-02 00:00,50\nA,2020-10-02 01:00,51"), (2, "A", 200, f"{header}\nA,2020-11-05 00:00,40\nA,M,41")]
+    fetches = spark.createDataFrame(rows, "fetch_id long, station string, http_status int, body string").selectExpr(
+        "*", "timestamp '2021-01-01' fetched_at", "timestamp '2020-10-01' begin_date", "timestamp '2020-12-01' end_date", "'u' url"
+    )
+    stored = read_table(spark, os.path.join(data_root(), "sf0.01"), "metar_reports").where("tmpf IS NOT NULL")
+    write_reports(stored.selectExpr("station", "valid", "tmpf").union(spark.sql("SELECT 'A', timestamp '2020-10-02 01:00', 9D")), f"{d}/store")
+    days = report_days(fetches.selectExpr("timestamp '2020-10-02' valid"))
+    pruned = read_reports(spark, f"{d}/store", days)
+    assert re.search(rf"PartitionFilters: \[[^\]]*{DAY}", plan(pruned))
+    assert [r[0] for r in pruned.select(DAY).distinct().collect()] == days
+    assert ingest_responses(spark, fetches, f"{d}/store", f"{d}/quarantine", f"{d}/failed") == 2
+    assert ingest_responses(spark, fetches, f"{d}/store", f"{d}/quarantine", f"{d}/failed") == 0
+    assert read_reports(spark, f"{d}/store").where("station = 'A' AND tmpf = 9").count() == 1
+
+
 def test_landing_restart_equals_one_pass(spark):
     root = os.path.join(data_root(), "sf0.01")
     first = sorted(streams.notification_landing(spark, root).collect())

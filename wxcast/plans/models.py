@@ -115,7 +115,7 @@ def random_forest(spark: SparkSession, root: str, n_trees: int = 100, split: str
     train = rows.where(in_range("forecast_time", None, split))
     test = rows.where(in_range("forecast_time", split, None))
     if not train.head(1):
-        return test.select(*KEY, F.lit(None).cast("double").alias("predicted_error")).limit(0)
+        return test.select(*KEY, F.lit(0.0).alias("predicted_error"))
     rf = RandomForestRegressor(labelCol="label", featuresCol="features", numTrees=n_trees, seed=seed)
     model = rf.fit(train)
     return model.transform(test).select(*KEY, F.col("prediction").alias("predicted_error"))
@@ -140,23 +140,51 @@ def per_station_model(spark: SparkSession, root: str, split: str = "2020-12-01")
     return test.where(F.col("coef").isNotNull()).select(*KEY, predict(F.col("coef"), cols).alias("predicted_error"))
 
 
-def lagged_linear(spark: SparkSession, root: str, window: int = 7, split: str = "2020-12-01") -> DataFrame:
-    """Forecast corrected by a per-station, per-lead linear model over recent history.
+#: Days of history that the lagged model reads, one weight for each.
+LAG_DAYS = 7
+
+
+def with_lags(rows: DataFrame, value: str, days: int = LAG_DAYS) -> DataFrame:
+    """Add ``lags``: ``value`` in the station's runs of the same hour and lead, one entry per day.
+
+    Entry 0 belongs to the first day whose report can be known at the run time: the lead in whole
+    days, rounded up, and at least one day back.  Days without a run, or whose report came later,
+    are gaps and hold 0.
+    """
+    day, t = 86400, F.unix_seconds("forecast_time")
+    series = Window.partitionBy("station", "step_id", F.pmod(t, F.lit(day))).orderBy(t)
+    furthest = (80 * 3 + 23) // 24 + days
+    past = F.collect_list(F.struct(t.alias("t"), F.col("obs_valid").alias("known"), F.col(value).alias("v"))).over(
+        series.rangeBetween(-furthest * day, -1)
+    )
+    known = F.filter(past, lambda h: h["known"] < F.col("forecast_time"))
+    nearest = F.greatest(F.ceil(F.col("step_id") * 3 / 24), F.lit(1))
+    lags = F.transform(
+        F.sequence(F.lit(0), F.lit(days - 1)),
+        lambda lag: F.coalesce(F.get(F.filter("_past", lambda h: h["t"] == t - (nearest + lag) * day), F.lit(0))["v"], F.lit(0.0)),
+    )
+    return rows.withColumn("_past", known).withColumn("lags", lags).drop("_past")
+
+
+def fit_lagged(rows: DataFrame, days: int = LAG_DAYS) -> DataFrame:
+    """``coef`` per station and lead: an intercept and one weight per lag for what the forecast misses.
+
+    Of all best fits the one with the smallest weights is taken, so lags that repeat each other, or
+    are gaps throughout, do no harm.  Cells with fewer rows than weights have none.
+    """
+    lags = [F.get("lags", F.lit(i)) for i in range(days)]
+    sums = normal_sums(rows, ["station", "step_id"], lags, F.col("obs_2t") - F.col("gdps_2t"))
+    return solve_normal(sums, ["station", "step_id"], days, least_norm=True).select("station", "step_id", "coef")
+
+
+def lagged_linear(spark: SparkSession, root: str, days: int = LAG_DAYS, split: str = "2020-12-01") -> DataFrame:
+    """The forecast plus a weighted sum of the station's latest known errors, one weight per lag.
 
-    Inputs: the forecast and the mean error of the station's same-hour,
-    same-lead runs of the last ``window`` days whose reports were known at
-    the run time (0 when none).  Fitted on earlier runs, applied to all.
+    Weights are fitted per station and lead on runs before ``split`` and applied to all runs; a
+    station and lead without enough of them keeps its forecast.
     """
-    p = scored_rows(load_pairs(spark, root))
-    w = Window.partitionBy("station", "step_id").orderBy(F.unix_seconds("forecast_time")).rangeBetween(-window * 86400, -1)
-    hist = F.collect_list(F.struct(F.unix_seconds("forecast_time").alias("t"), F.col("error").alias("e"), "obs_valid")).over(w)
-    t = F.unix_seconds("forecast_time")
-    seen = F.filter(hist, lambda h: ((t - h["t"]) % 86400 == 0) & (h["obs_valid"] < F.col("forecast_time")))
-    recent = F.when(F.size(seen) > 0, F.aggregate(seen, F.lit(0.0), lambda a, h: a + h["e"]) / F.size(seen)).otherwise(0.0)
-    x = p.withColumn("recent_error", recent)
-    feats = [F.col("gdps_2t"), F.col("recent_error")]
-    sums = normal_sums(x.where(in_range("forecast_time", None, split)), ["station", "step_id"], feats, F.col("obs_2t"))
-    coef = solve_normal(sums, ["station", "step_id"], 2)
-    out = x.join(coef.select("station", "step_id", "coef"), ["station", "step_id"], "left")
-    pred = F.when(F.col("coef").isNotNull(), predict(F.col("coef"), feats)).otherwise(F.col("gdps_2t"))
-    return out.select(*KEY, pred.alias("prediction"))
+    rows = with_lags(scored_rows(load_pairs(spark, root)), "error", days)
+    coef = fit_lagged(rows.where(in_range("forecast_time", None, split)), days)
+    out = rows.join(coef, ["station", "step_id"], "left")
+    correction = predict(F.col("coef"), [F.get("lags", F.lit(i)) for i in range(days)])
+    return out.select(*KEY, (F.col("gdps_2t") + F.coalesce(correction, F.lit(0.0))).alias("prediction"))

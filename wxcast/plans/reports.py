@@ -10,6 +10,7 @@ from wxcast.functions.units import fahrenheit_to_celsius
 from wxcast.operators.asof import bracketing_reports, gap_minutes
 from wxcast.operators.pairing import OBSERVATION_RULES
 from wxcast.sources.metar import clean_reports, has_temperature, new_reports, parse_responses, report_times, request_query
+from wxcast.sources.report_store import between_times
 from wxcast.sources.tables import read_table
 
 PERIOD_START = datetime(2020, 10, 1)
@@ -243,9 +244,9 @@ def metar_fetch_plan(
 
 
 def metar_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Reports parsed from raw responses that the report store does not hold yet."""
+    """Reports parsed from raw responses that the report table does not hold yet; it is read over their time range alone."""
     reports, _, _ = parse_responses(read_table(spark, root, "metar_fetches"))
-    stored = reports_table(spark, root)
+    stored = between_times(reports_table(spark, root), reports)
     return new_reports(reports, stored).select("station", "valid", "tmpf", "fetch_id")
 
 

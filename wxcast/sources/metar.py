@@ -7,8 +7,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxcast.sources.tables import append_new
-
 # Numeric fields of an archive response line (parsed as doubles).
 NUMERIC_FIELDS = [
     "lon", "lat", "elevation", "tmpf", "dwpf", "relh", "drct", "sknt", "p01i", "alti", "mslp", "vsby",
@@ -181,32 +179,6 @@ def new_reports(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     return fresh.join(stored.select("station", "valid").distinct(), ["station", "valid"], "left_anti")
 
 
-def ingest_responses(spark, fetches: DataFrame, store_path: str, quarantine_path: str, failed_path: str) -> int:
-    """Append new reports to a Parquet report store; quarantine bad lines and failed requests.
-
-    Stored rows are never changed, so running twice on the same input
-    appends nothing the second time.  Returns the number of rows appended.
-    """
-    from pyspark.sql.utils import AnalysisException
-
-    reports, rejected, failed = parse_responses(fetches)
-    try:
-        stored = spark.read.parquet(store_path)
-    except AnalysisException:
-        stored = None
-    fresh = clean_reports(reports)
-    if stored is not None:
-        fresh = fresh.join(stored.select("station", "valid").distinct(), ["station", "valid"], "left_anti")
-    fresh = fresh.cache()
-    n = fresh.count()
-    if n:
-        fresh.write.mode("append").parquet(store_path)
-    append_new(rejected, quarantine_path)
-    append_new(failed, failed_path)
-    fresh.unpersist()
-    return n
-
-
 def network_names(regions: list[str], provinces: list[str] | None = None) -> list[str]:
     """Observation network names: ``CA_xx_ASOS`` for provinces, ``xx_ASOS`` for states, and with states also AWOS."""
     names = [f"CA_{p}_ASOS" for p in (provinces or [])] + [f"{r}_ASOS" for r in regions]
