@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from tests.conftest import data_root, normalized_rows
-from wxcast.plans import coefficients, correctors, experiments, grids, pair_audit, reports, scorecards, stations, training, verification
+from wxcast.plans import coefficients, correctors, experiments, grids, pair_audit, reports, scorecards, stations, streams, training, verification
 
 TABLES = [
     "stations", "metar_reports", "metar_fetches", "pairs", "grid_messages", "grid_files", "swob_docs",
@@ -105,6 +105,7 @@ CASES = {
     "synoptic_observations": (reports.synoptic_observations, reports.SYNOPTIC_OBSERVATIONS_SQL),
     "node_climatology": (grids.node_climatology, grids.NODE_CLIMATOLOGY_SQL),
     "station_forecast": (coefficients.station_forecast, coefficients.STATION_FORECAST_SQL),
+    "run_arrival": (streams.run_arrival, streams.RUN_ARRIVAL_SQL),
     "error_by_dimensions": (verification.error_by_dimensions, verification.ERROR_BY_DIMENSIONS_SQL),
 }
 

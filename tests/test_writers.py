@@ -72,6 +72,19 @@ def test_landing_restart_equals_one_pass(spark):
     assert len({r.url for r in first}) == len(first)
 
 
+def test_replaced_feed_file_lands_its_new_rows(spark):
+    root = scratch()
+    feed = read_table(spark, os.path.join(data_root(), "sf0.01"), "notifications").toPandas().sort_values("received_at")
+    path = os.path.join(root, "notifications.parquet")
+    feed[: len(feed) // 2].to_parquet(path, coerce_timestamps="us")
+    half, runs = streams.notification_landing(spark, root).count(), streams.run_arrival(spark, root).count()
+    assert streams.notification_landing(spark, root).count() == half
+    feed.to_parquet(path, coerce_timestamps="us")
+    whole = sorted(streams.notification_landing(spark, os.path.join(data_root(), "sf0.01")).collect())
+    assert sorted(streams.notification_landing(spark, root).collect()) == whole and len(whole) > half
+    assert streams.run_arrival(spark, root).count() > runs
+
+
 def test_station_catalog_csv_is_sorted_with_header(spark):
     root = os.path.join(data_root(), "sf0.01")
     out = os.path.join(scratch(), "catalog")

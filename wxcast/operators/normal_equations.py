@@ -58,7 +58,8 @@ def solve_normal(
             a[~enough] = np.eye(k)
             if least_norm:
                 # Features are brought to one scale, so that the cut-off treats them alike.
-                scale = np.sqrt(np.maximum(np.diagonal(a, axis1=1, axis2=2), 1e-300))[:, :, None]
+                scale = np.sqrt(np.diagonal(a, axis1=1, axis2=2))[:, :, None]
+                scale = np.where(scale > 0, scale, 1)
                 inverse = np.linalg.pinv(a / scale / scale.transpose(0, 2, 1), rcond=1e-10, hermitian=True)
                 yield solved(batch, inverse @ (b / scale) / scale, enough)
                 continue

@@ -3,10 +3,10 @@
 An announcement value is ``<yyyyMMddHHmmss[.fff]> <server> <path>``.  The
 stream keeps announcements of one topic pattern (AMQP rules: ``*`` is one
 word, ``#`` zero or more), parses them, quarantines malformed values and
-lands one download task per file.  Each micro-batch is written under its
-own batch folder with overwrite, so a batch replayed after a failure
-replaces itself and progress in the checkpoint never loses or repeats a
-task.
+lands one download task per file.  Which files are known already, and since
+when, is the stream's keyed state.  Each micro-batch writes its new tasks
+under its own batch folder, so a batch replayed after a failure finds its
+work done and progress in the checkpoint never loses or repeats a task.
 """
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxcast.streaming.feeds import file_exists, first_by_key, read_state
+
 GLOBAL_GRIB_TOPIC = "v02.post.model_gem_global.25km.grib2.lat_lon.#"
 RUN_LABEL_TOKEN = 7
 
@@ -65,44 +67,43 @@ def topic_filter(df: DataFrame, pattern: str = GLOBAL_GRIB_TOPIC) -> DataFrame:
     return df.where(F.col("routing_key").rlike(topic_regex(pattern)))
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds a committed write (``_SUCCESS``), on any Hadoop file system."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))
-
-
 def land_batch(tasks_path: str, quarantine_path: str):
-    """foreachBatch writer: tasks and malformed values under the batch's own folder.
+    """foreachBatch writer: new tasks and malformed values under the batch's own folder.
 
-    A batch replayed after a restart finds its folder committed and writes
-    nothing; an uncommitted attempt is completed by appending, and repeats
-    collapse when tasks are read (one task per url).
+    A batch replayed after a restart finds its folder committed and writes nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tasks_dir = f"{tasks_path}/batch_id={batch_id}"
-        bad_dir = f"{quarantine_path}/batch_id={batch_id}"
         spark = batch.sparkSession
-        done_tasks, done_bad = _committed(spark, tasks_dir), _committed(spark, bad_dir)
-        if done_tasks and done_bad:
-            return
-        parsed = parse_announcements(batch).persist()
-        if not done_tasks:
-            parsed.where(~F.col("malformed")).select("url", "target", "run_label", "announced_at").write.mode(
-                "append"
-            ).parquet(tasks_dir)
-        if not done_bad:
-            parsed.where(F.col("malformed")).select("received_at", "routing_key", "value").write.mode("append").parquet(bad_dir)
-        parsed.unpersist()
+        tasks = batch.where("value IS NULL").select("url", "first.target", "first.run_label", "first.announced_at")
+        bad = batch.where("value IS NOT NULL").select("first.received_at", "routing_key", "value")
+        batch.persist()
+        for rows, path in ((tasks, tasks_path), (bad, quarantine_path)):
+            folder = f"{path}/batch_id={batch_id}"
+            if not file_exists(spark, f"{folder}/_SUCCESS"):
+                rows.write.mode("append").parquet(folder)
+        batch.unpersist()
 
     return write
 
 
 def start_landing(stream: DataFrame, landing_root: str, pattern: str = GLOBAL_GRIB_TOPIC, available_now: bool = True):
-    """Start the landing query: topic filter, parse, land per micro-batch, checkpointed."""
+    """Start the landing query: topic filter, parse, keep the first announcement per url, land what is new.
+
+    An announcement that comes late but was made earlier lands its task again with the earlier time.
+    """
+    parsed = parse_announcements(topic_filter(stream, pattern))
+    bad = F.col("malformed")
+    keyed = parsed.select(
+        F.when(~bad, F.col("url")).alias("url"),
+        F.when(bad, F.col("routing_key")).alias("routing_key"),
+        F.when(bad, F.coalesce("value", F.lit(""))).alias("value"),
+        *["announced_at", "target", "run_label", "received_at"],
+    )
+    firsts = first_by_key(keyed, ["url", "routing_key", "value"], ["announced_at", "target", "run_label", "received_at"])
     writer = (
-        topic_filter(stream, pattern)
-        .writeStream.foreachBatch(land_batch(f"{landing_root}/tasks", f"{landing_root}/quarantine"))
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(land_batch(f"{landing_root}/tasks", f"{landing_root}/quarantine"))
         .option("checkpointLocation", f"{landing_root}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -110,17 +111,52 @@ def start_landing(stream: DataFrame, landing_root: str, pattern: str = GLOBAL_GR
 
 
 def landed_tasks(spark: SparkSession, landing_root: str) -> DataFrame:
-    """One task per url over everything landed; repeats collapse to the earliest announcement."""
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        t = spark.read.parquet(f"{landing_root}/tasks")
-    except AnalysisException:
+    """One task per url with its earliest announcement, as the stream's state holds them."""
+    state = read_state(spark, f"{landing_root}/checkpoint")
+    if state is None:
         return spark.createDataFrame([], "url string, target string, run_label string, announced_at timestamp")
-    best = t.groupBy("url").agg(F.min(F.struct("announced_at", "target", "run_label")).alias("b"))
-    return best.select("url", F.col("b.target").alias("target"), F.col("b.run_label").alias("run_label"), F.col("b.announced_at").alias("announced_at"))
+    return state.where("value IS NULL").select("url", "target", "run_label", "announced_at")
+
+
+#: Steps of a complete run, in hours.
+RUN_STEPS = range(0, 241, 3)
 
 
+def announced_files(announcements: DataFrame) -> DataFrame:
+    """``run``, ``step``, ``file`` and ``announced_at`` of announcements whose file name ends in a run and a step."""
+    parsed = parse_announcements(announcements).where(~F.col("malformed"))
+    file = F.substring_index("url", "/", -1)
+    name = r"_([0-9]{10})_P([0-9]{3})(?:\.[^.]*)?$"
+    run = F.try_to_timestamp(F.regexp_extract(file, name, 1), F.lit("yyyyMMddHH"))
+    step = F.regexp_extract(file, name, 2).try_cast("int")
+    named = parsed.select(run.alias("run"), step.alias("step"), file.alias("file"), "announced_at")
+    return named.where(F.col("run").isNotNull() & F.col("step").isin(*RUN_STEPS))
+
+
+def start_arrivals(stream: DataFrame, home: str, pattern: str = GLOBAL_GRIB_TOPIC, available_now: bool = True):
+    """Start following which files of each run have been announced, and when first."""
+    files = first_by_key(announced_files(topic_filter(stream, pattern)), ["run", "step", "file"], ["announced_at"])
+    # The state is the result; batches themselves need no output.
+    writer = files.writeStream.outputMode("update").format("noop").option("checkpointLocation", f"{home}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def run_arrivals(spark: SparkSession, home: str) -> DataFrame:
+    """Per run: its files and steps so far, and since when every step has had a file (NULL until then)."""
+    files = read_state(spark, f"{home}/checkpoint")
+    if files is None:
+        files = spark.createDataFrame([], "run timestamp, step int, file string, announced_at timestamp")
+    steps = files.groupBy("run", "step").agg(
+        F.count("*").alias("n"), F.min("announced_at").alias("first_at"), F.max("announced_at").alias("last_at")
+    )
+    return steps.groupBy("run").agg(
+        F.sum("n").alias("n_files"),
+        F.count("*").alias("n_steps"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.when(F.count("*") == len(RUN_STEPS), F.max("first_at")).alias("complete_at"),
+    )
 
 
 def download_tasks(tasks: DataFrame, fetcher, root: str, parallelism: int) -> DataFrame:
