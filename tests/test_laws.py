@@ -7,6 +7,7 @@ import os
 import re
 from collections import defaultdict
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +95,26 @@ def test_farthest_point_sample_matches_greedy_brute_force(spark, folder):
     assert got == {c.station: i for i, c in enumerate(chosen)}
 
 
+def test_farthest_points_need_few_jobs(spark, monkeypatch):
+    # Invented stations, some at the same place.
+    rng = np.random.default_rng(9)
+    lat, lon = np.degrees(np.arcsin(rng.uniform(-1, 1, 3000))), rng.uniform(-180, 180, 3000)
+    lat[10:20], lon[10:20] = lat[0], lon[0]
+    df = spark.createDataFrame([(f"S{i:04}", float(a), float(b)) for i, (a, b) in enumerate(zip(lat, lon))], "station string, latitude double, longitude double")
+    jobs, fetch = [], stations.farthest_stations
+    monkeypatch.setattr(stations, "farthest_stations", lambda *a: jobs.append(1) or fetch(*a))
+    picked = [int(r["station"][1:]) for r in stations.choose_farthest(df.cache(), 200, fetched=500)]
+    a, b = np.radians(lat), np.radians(lon)
+    nearest, want = np.full(3000, np.inf), [0]
+    while len(want) < 200:
+        i = want[-1]
+        angle = np.arccos(np.clip(np.sin(a) * np.sin(a[i]) + np.cos(a) * np.cos(a[i]) * np.cos(b - b[i]), -1, 1))
+        nearest = np.minimum(nearest, angle)
+        nearest[i] = -1
+        want.append(int(nearest.argmax()))
+    assert picked == want and len(jobs) <= 20
+
+
 def _parse_body(body):
     lines = body.split("\n")
     header = lines[0].split(",")

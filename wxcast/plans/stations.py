@@ -1,13 +1,13 @@
 """Station geometry and learned station embeddings."""
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from wxcast.functions.geo import central_angle
 from wxcast.operators.pairs import blocks_for, unordered_pairs
-from wxcast.sources.tables import read_table, shared_dir
+from wxcast.sources.tables import read_table
 
 
 def great_circle_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -55,45 +55,53 @@ def similarity_vs_distance(spark: SparkSession, root: str, min_norm: float = 1e-
     )
 
 
-def farthest_point_sample(spark: SparkSession, root: str, total: int = 200, checkpoint_every: int = 10) -> DataFrame:
-    """Greedy farthest-point selection of a spread-out station set.
+#: Stations fetched at once by the farthest-point search.
+FETCHED = 2000
 
-    Each round keeps a distributed "distance to the chosen set" column,
-    picks the farthest unchosen station (ties to the lower code) with a
-    distributed top-1, and folds the new station into the distances.  The
-    lineage is cut with reliable checkpoints in the shared checkpoint
-    folder every few rounds.
+#: Smaller angles, and smaller differences of angles, are left to Spark, so that one arithmetic settles all ties.
+LEAST_ANGLE, SAME_ANGLE = 1e-6, 1e-9
+
+
+def farthest_stations(stations: DataFrame, chosen: list[Row], rows: int) -> list[Row]:
+    """The unchosen stations farthest from all chosen ones, with their least ``angle``; ties by lower code."""
+    points = F.array(*[F.struct(F.lit(c["latitude"]).alias("lat"), F.lit(c["longitude"]).alias("lon")) for c in chosen])
+    angles = F.transform(points, lambda p: central_angle(F.col("latitude"), F.col("longitude"), p["lat"], p["lon"]))
+    left = stations.where(~F.col("station").isin([c["station"] for c in chosen]))
+    return left.withColumn("angle", F.array_min(angles)).orderBy(F.desc("angle"), "station").limit(rows).collect()
+
+
+def choose_farthest(stations: DataFrame, total: int, fetched: int = FETCHED) -> list[Row]:
+    """Greedy farthest-point selection of ``total`` stations, the first being the least code.
+
+    One job fetches the farthest few stations.  Choosing goes on among them for as long as the
+    farthest is provably farther than every station left behind: those were no farther than the last
+    one fetched, and distances to a growing set never grow.
     """
-    shared_dir(spark, "farthest_point_sample")
-    s = read_table(spark, root, "stations").select("station", "latitude", "longitude").dropDuplicates(["station"])
-    seed = s.orderBy("station").select("station", "latitude", "longitude").first()
-    if seed is None:
-        return spark.createDataFrame([], "station string, pick_order int")
-    cur = s.select(
-        "station", "latitude", "longitude",
-        central_angle(F.col("latitude"), F.col("longitude"), F.lit(seed["latitude"]), F.lit(seed["longitude"])).alias("mind"),
-        (F.col("station") == seed["station"]).alias("chosen"),
-        F.when(F.col("station") == seed["station"], F.lit(0)).cast("int").alias("pick_order"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    previous = [cur]
-    for r in range(1, total):
-        nxt = cur.where(~F.col("chosen")).orderBy(F.desc("mind"), F.asc("station")).select("station", "latitude", "longitude").first()
-        if nxt is None:
+    chosen = stations.orderBy("station").limit(1).collect()
+    while chosen and len(chosen) < total:
+        near = farthest_stations(stations, chosen, fetched)
+        if not near:
             break
-        cur = cur.select(
-            "station", "latitude", "longitude",
-            F.least(F.col("mind"), central_angle(F.col("latitude"), F.col("longitude"), F.lit(nxt["latitude"]), F.lit(nxt["longitude"]))).alias("mind"),
-            (F.col("chosen") | (F.col("station") == nxt["station"])).alias("chosen"),
-            F.when(F.col("station") == nxt["station"], F.lit(r)).otherwise(F.col("pick_order")).alias("pick_order"),
-        )
-        if r % checkpoint_every == 0:
-            cur = cur.checkpoint(eager=True)
-        else:
-            cur = cur.persist(StorageLevel.MEMORY_AND_DISK)
-        previous.append(cur)
-        if len(previous) > 2:
-            previous.pop(0).unpersist()
-    return cur.where(F.col("chosen")).select("station", "pick_order")
+        lat, lon = (np.radians([r[c] for r in near]) for c in ("latitude", "longitude"))
+        angle = np.array([r["angle"] for r in near])
+        behind = angle[-1] if len(near) == fetched else LEAST_ANGLE
+        best = 0
+        while len(chosen) < total:
+            chosen.append(near[best])
+            cosine = np.sin(lat) * np.sin(lat[best]) + np.cos(lat) * np.cos(lat[best]) * np.cos(lon - lon[best])
+            angle = np.minimum(angle, np.arccos(np.clip(cosine, -1, 1)))
+            angle[best] = -np.inf
+            best = int(angle.argmax())
+            if not (angle[best] > behind + SAME_ANGLE and (angle >= angle[best] - SAME_ANGLE).sum() == 1):
+                break
+    return chosen
+
+
+def farthest_point_sample(spark: SparkSession, root: str, total: int = 200) -> DataFrame:
+    """A spread-out set of stations: each one is the farthest from those chosen before it."""
+    stations = read_table(spark, root, "stations").select("station", "latitude", "longitude").dropDuplicates(["station"])
+    picked = [(row["station"], order) for order, row in enumerate(choose_farthest(stations, total))]
+    return spark.createDataFrame(picked, "station string, pick_order int")
 
 
 # Reference SQL (DuckDB) of the jobs above, for tests.
