@@ -127,3 +127,26 @@ def test_round_search_on_a_prefix_agrees_with_the_full_curve():
             if stopped:
                 assert rounds == full
         assert models._patience_search(curve, 10)[0] == full
+
+
+def test_first_trees_equal_a_shorter_fit(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    rng = np.random.default_rng(7)
+    rows = [(float(a), float(b), float(a * b)) for a, b in rng.normal(0, 1, (400, 2))]
+    df = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(spark.createDataFrame(rows, "a double, b double, label double"))
+    long, short = (GBTRegressor(maxIter=n, maxDepth=3, seed=1).fit(df) for n in (6, 2))
+    cut = models.first_trees(long, 2)
+    assert cut.getNumTrees == 2
+    assert cut.featureImportances.toArray() == pytest.approx(short.featureImportances.toArray())
+    assert [r.prediction for r in cut.transform(df).collect()] == pytest.approx([r.prediction for r in short.transform(df).collect()])
+
+
+def test_random_forest_without_training_runs_keeps_test_rows(spark, tmp_path):
+    pairs = spark.read.parquet(os.path.join(data_root(), "sf0.01", "pairs.parquet"))
+    late = pairs.where("forecast_time >= '2021-06-01'")
+    late.write.parquet(str(tmp_path / "pairs.parquet"))
+    found = models.random_forest(spark, str(tmp_path), split="2020-12-01")
+    assert found.count() == late.dropna(subset=["obs_2t", *[c for c in pairs.columns if c.startswith("gdps_")]]).count() > 0
+    assert found.agg({"predicted_error": "max"}).first()[0] == 0

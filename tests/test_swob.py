@@ -3,11 +3,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+from xml.parsers import expat
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_root
+from tests.test_plans import plan
 from wxcast.plans import documents
+from wxcast.sources.swob import parsed
 
 
 def doc(ident: dict, meas: dict | None, undeclared_prefix: bool = True) -> str:
@@ -120,8 +124,6 @@ def test_xml_jobs_match_an_independent_reading(spark, folder):
 
     import pandas as pd
 
-    from tests.conftest import data_root
-
     root = os.path.join(data_root(), folder)
     docs = pd.read_parquet(os.path.join(root, "swob_docs.parquet"))
     required = ["date_tm", "stn_nam", "stn_elev", "msc_id", "lat", "long"]
@@ -151,3 +153,29 @@ def test_xml_jobs_match_an_independent_reading(spark, folder):
     assert got == want
     freq = {r.name: (r.n_docs, r.share) for r in documents.key_frequency(spark, root).collect()}
     assert freq == {k: (v, pytest.approx(v / n_ok)) for k, v in names.items()}
+
+
+def test_documents_are_parsed_without_python(spark):
+    for job in (documents.swob_ingest, documents.key_frequency, documents.observation_geo_export):
+        read = plan(job(spark, os.path.join(data_root(), "sf0.01")))
+        assert "Python" not in read and "Arrow" not in read
+
+
+def test_well_formed_documents_as_the_xml_parser_sees_them(spark):
+    # Made-up documents, many of them broken on purpose.
+    shell = (
+        '<a:C xmlns="u"><a:member><a:Observation><a:metadata><set><identification-elements><element name="x" value="&lt;1"/>'
+        '%s</identification-elements></set></a:metadata></a:Observation></a:member></a:C>'
+    )
+    whole = shell % ""
+    texts = [whole, whole + "\n<!-- end -->\n", whole + "junk", whole + "<b/>", whole[:-4], shell % "<b></c>", shell % "<&>", "", "text",
+             shell % '<element name="y"/>', shell % '<element name="y" name="z"/>', "<a:C/>", whole.replace("><", ">\n <"), whole + whole]
+    found = {r.path: r for r in parsed(spark.createDataFrame([*enumerate(texts)], "path int, xml string")).collect()}
+    for i, text in enumerate(texts):
+        try:
+            expat.ParserCreate().Parse(text.encode(), True)
+            fine = True
+        except expat.ExpatError:
+            fine = False
+        assert found[i].ok == fine, text
+    assert [tuple(e) for e in found[9].elements] == [("x", "<1"), ("y", None)]

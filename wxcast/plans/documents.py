@@ -47,8 +47,8 @@ def key_frequency(spark: SparkSession, root: str) -> DataFrame:
     Documents are parsed once: each contributes its distinct names plus one
     NULL marker row, so the document total is counted in the same pass.
     """
-    d = parsed(docs_table(spark, root)).where(F.col("doc.ok"))
-    names = d.select(F.explode(F.concat("doc.names", F.array(F.lit(None).cast("string")))).alias("name"))
+    d = parsed(docs_table(spark, root)).where("ok")
+    names = d.select(F.explode(F.concat(F.array_distinct("elements._name"), F.array(F.lit(None).cast("string")))).alias("name"))
     counts = names.groupBy("name").agg(F.count(F.lit(1)).alias("n_docs"))
     # One row per distinct element name: a vocabulary, small whatever the document count.
     total = F.max(F.when(F.col("name").isNull(), F.col("n_docs"))).over(Window.partitionBy())
@@ -67,15 +67,11 @@ def observation_geo_export(spark: SparkSession, root: str) -> DataFrame:
         value("lat").try_cast("double").alias("latitude"),
         value("long").try_cast("double").alias("longitude"),
         value("stn_elev").try_cast("double").alias("elevation"),
-        F.try_element_at("doc.merged", F.lit("air_temp")).alias("_t"),
+        value("air_temp").try_cast("double").alias("air_temperature"),
         value("stn_pres").try_cast("double").alias("station_pressure"),
         value("vis").try_cast("double").alias("visibility"),
         value("wmo_synop_id").alias("wmo_synop_id"),
         F.concat(F.lit("POINT("), value("long"), F.lit(" "), value("lat"), F.lit(")")).alias("geog"),
-    ).select(
-        "path", "network", "valid_time", "latitude", "longitude", "elevation",
-        F.when(F.col("_t") != "MSNG", F.col("_t")).try_cast("double").alias("air_temperature"),
-        "station_pressure", "visibility", "wmo_synop_id", "geog",
     )
 
 

@@ -39,16 +39,28 @@ def _patience_search(losses: list[float], patience: int) -> tuple[int, bool]:
     return best_i + 1, False
 
 
+def first_trees(model, rounds: int):
+    """The boosted model as it was after its first ``rounds`` rounds."""
+    from pyspark import SparkContext
+    from pyspark.ml.regression import GBTRegressionModel
+
+    gateway = SparkContext._active_spark_context._gateway
+    kinds = gateway.jvm.org.apache.spark.ml.regression
+    trees, weights = gateway.new_array(kinds.DecisionTreeRegressionModel, rounds), gateway.new_array(gateway.jvm.double, rounds)
+    for i in range(rounds):
+        trees[i], weights[i] = model._java_obj.trees()[i], model.treeWeights[i]
+    return model._copyValues(GBTRegressionModel(kinds.GBTRegressionModel(f"{model.uid}_{rounds}", trees, weights)))
+
+
 def fit_boosted_trees(pairs: DataFrame, features: list[str] | None = None, seed: int = 7, max_rounds: int = 100, patience: int = 10):
     """Gradient-boosted trees on the error with patience-based early stopping.
 
     The validation runs pick the number of rounds (the first ``patience``
-    rounds without a new best stop the search); the model is refitted with
-    that many rounds, which reproduces the same first trees.  The first
-    trees do not depend on the round budget, so the search fits a growing
-    budget (four times the patience, doubled up to ``max_rounds``) only until
-    the rule has stopped, instead of always fitting ``max_rounds``.  Without
-    validation rows all ``max_rounds`` rounds count.  Returns (model, test rows with ``prediction``,
+    rounds without a new best stop the search); the model keeps that many of
+    its first trees.  They do not depend on the round budget, so the search
+    fits a growing budget (four times the patience, doubled up to
+    ``max_rounds``) only until the rule has stopped, instead of always fitting
+    ``max_rounds``.  Without validation rows all ``max_rounds`` rounds count.  Returns (model, test rows with ``prediction``,
     per-round (round, split, loss) on validation and test, feature importances).
     """
     from pyspark.ml.regression import GBTRegressor
@@ -71,7 +83,7 @@ def fit_boosted_trees(pairs: DataFrame, features: list[str] | None = None, seed:
             break
         budget = min(max_rounds, 2 * budget)
     if rounds < budget:
-        model = GBTRegressor(maxIter=rounds, **params).fit(fit_rows)
+        model = first_trees(model, rounds)
     fit_rows.unpersist()
     importances = list(zip(features, model.featureImportances.toArray().tolist()))
     test_losses = model.evaluateEachIteration(test, "squared") if test.head(1) else []

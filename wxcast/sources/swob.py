@@ -1,90 +1,72 @@
 """Automatic-station XML observations.
 
 A document holds identification elements and measurement elements, each
-``<element name=... value=...>``.  Parsing one document is a small
-per-row helper run as an Arrow-batched pandas UDF; everything after it
-(typing, fallbacks, rejects) is Column expressions.
+``<element name=... value=...>``.  Spark's own XML reader takes them apart;
+everything after it (typing, fallbacks, rejects) is Column expressions too.
 """
 from __future__ import annotations
 
-import xml.parsers.expat
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, BooleanType, MapType, StringType, StructField, StructType
 
 MISSING = "MSNG"
 REQUIRED = ["date_tm", "stn_nam", "stn_elev", "msc_id", "lat", "long"]
 # Temperature keys in order of preference.
 TEMPERATURE_KEYS = ["air_temp", "air_temp_1", "avg_air_temp_pst10mts", "avg_air_temp_pst1hr"]
-_TEXT_MAP = MapType(StringType(), StringType())
-PARSED_TYPE = StructType(
-    [
-        StructField("ok", BooleanType()),
-        StructField("ident", _TEXT_MAP),
-        StructField("meas", _TEXT_MAP),
-        StructField("merged", _TEXT_MAP),
-        StructField("names", ArrayType(StringType())),
-    ]
-)
-
-
-def _local(tag: str) -> str:
-    return tag.rsplit(":", 1)[-1]
-
-
-def parse_document(text) -> dict:
-    """Name/value maps of one document; ``ok`` is False when it is not well-formed XML.
 
-    Parsing is not namespace-aware: documents may use prefixes they never
-    declare, which breaks no well-formedness rule.
-    """
-    ident, meas, names, stack = {}, {}, [], []
-
-    def start(tag, attrs):
-        local = _local(tag)
-        if local == "element" and stack and stack[-1] in ("identification-elements", "elements") and "name" in attrs:
-            target = ident if stack[-1] == "identification-elements" else meas
-            target[attrs["name"]] = attrs.get("value")
-            names.append(attrs["name"])
-        stack.append(local)
+# Elements are attributes alone; documents may use prefixes that they never declare.
+_ELEMENTS = "element: array<struct<_name: string, _value: string>>"
+_SCHEMA = (
+    "member struct<Observation: struct<"
+    f"metadata: struct<`set`: struct<`identification-elements`: struct<{_ELEMENTS}>>>, result: struct<`elements`: struct<{_ELEMENTS}>>>>, "
+    "_malformed string"
+)
+_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_malformed",
+    "attributePrefix": "_",
+    "ignoreNamespace": "true",
+    "ignoreSurroundingSpaces": "false",
+}
 
-    def end(tag):
-        stack.pop()
 
-    parser = xml.parsers.expat.ParserCreate()
-    parser.StartElementHandler = start
-    parser.EndElementHandler = end
-    try:
-        parser.Parse(text.encode("utf-8") if isinstance(text, str) else text, True)
-    except (xml.parsers.expat.ExpatError, ValueError, TypeError, AttributeError):
-        return {"ok": False, "ident": None, "meas": None, "merged": None, "names": None}
-    merged = dict(ident)
-    merged.update(meas)
-    return {"ok": True, "ident": ident, "meas": meas, "merged": merged, "names": sorted(set(names))}
+def _nothing_after_root(xml: Column) -> Column:
+    """The reader stops behind the root element; anything but comments there breaks the document."""
+    root = F.regexp_extract(xml, r"<([\w:][^\s/>]*)", 1)
+    end = F.instr(xml, F.concat(F.lit("</"), root))
+    return (end == 0) | F.substring(xml, end, F.length(xml)).rlike(r"^</[^>]*>(\s|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*$")
 
 
-@pandas_udf(PARSED_TYPE)
-def parse_documents(xml: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([parse_document(x) for x in xml])
+def parsed(docs: DataFrame) -> DataFrame:
+    """Add ``ok``, whether a document is well-formed XML, and its ``elements``: identification, then measurements."""
+    observation = F.col("_doc.member.Observation")
+    parts = [
+        F.coalesce(part["element"], F.array())
+        for part in (observation["metadata"]["set"]["identification-elements"], observation["result"]["elements"])
+    ]
+    named = F.filter(F.concat(*parts), lambda e: e["_name"].isNotNull())
+    return (
+        docs.withColumn("_doc", F.from_xml("xml", _SCHEMA, _OPTIONS))
+        .withColumn("ok", F.col("_doc").isNotNull() & F.col("_doc._malformed").isNull() & _nothing_after_root(F.col("xml")))
+        .withColumn("elements", named)
+        .drop("_doc")
+    )
 
 
-def parsed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("doc", parse_documents(F.col("xml")))
+def _named(name: str) -> Column:
+    return F.filter("elements", lambda e: e["_name"] == name)
 
 
 def value(name: str) -> Column:
-    """A merged element value, with MSNG as NULL."""
-    v = F.try_element_at("doc.merged", F.lit(name))
+    """Value of the last element of a name, so that measurements go before identification; MSNG is NULL."""
+    v = F.try_element_at(_named(name), F.lit(-1))["_value"]
     return F.when(v != MISSING, v)
 
 
 def reject_reason() -> Column:
-    expr = F.when(~F.col("doc.ok"), F.lit("malformed"))
+    expr = F.when(~F.col("ok"), F.lit("malformed"))
     for k in REQUIRED:
-        expr = expr.when(~F.map_contains_key("doc.merged", F.lit(k)), F.lit(f"missing_{k}"))
+        expr = expr.when(F.size(_named(k)) == 0, F.lit(f"missing_{k}"))
     return expr
 
 
