@@ -108,8 +108,8 @@ def test_normalize_and_features(spark):
     assert n.gdps_prate == pytest.approx(2 ** (1 / 3))
     f = feature_assemble(df, features=["gdps_2t"]).first().features
     assert f[0] == 10.0 and f[-1] == 1.0 and f[-2] == pytest.approx(1 / 366)
-    e = error_columns(df, [("2t", "gdps_2t", "obs_2t")]).first()
-    assert (e.error_2t, e.sq_error_2t, e.abs_error_2t) == (9.0, 81.0, 9.0)
+    e = error_columns(df, {"2t": F.col("gdps_2t") - F.col("obs_2t")}).first()
+    assert (e.error_2t, e.squared_error_2t, e.abs_error_2t) == (9.0, 81.0, 9.0)
     assert fit_zscore(spark.createDataFrame([(1.0,), (3.0,)], "x double"), ["x"]) == {"x": (2.0, pytest.approx(2 ** 0.5))}
 
 

@@ -7,7 +7,21 @@ import duckdb
 import pytest
 
 from tests.conftest import data_root, normalized_rows
-from wxcast.plans import coefficients, correctors, experiments, grids, pair_audit, reports, scorecards, stations, streams, training, verification
+from wxcast.plans import (
+    coefficients,
+    correctors,
+    experiments,
+    forecast_changes,
+    grids,
+    pair_audit,
+    reports,
+    scorecards,
+    station_reports,
+    stations,
+    streams,
+    training,
+    verification,
+)
 
 TABLES = [
     "stations", "metar_reports", "metar_fetches", "pairs", "grid_messages", "grid_files", "swob_docs",
@@ -106,6 +120,18 @@ CASES = {
     "node_climatology": (grids.node_climatology, grids.NODE_CLIMATOLOGY_SQL),
     "station_forecast": (coefficients.station_forecast, coefficients.STATION_FORECAST_SQL),
     "run_arrival": (streams.run_arrival, streams.RUN_ARRIVAL_SQL),
+    "observation_records": (station_reports.observation_records, station_reports.OBSERVATION_RECORDS_SQL),
+    "neighbour_check": (station_reports.neighbour_check, station_reports.NEIGHBOUR_CHECK_SQL),
+    "crawl_gaps": (station_reports.crawl_gaps, station_reports.CRAWL_GAPS_SQL),
+    "run_blend_scores": (forecast_changes.run_blend_scores, forecast_changes.RUN_BLEND_SCORES_SQL, 7),
+    "issued_forecast_scores": (forecast_changes.issued_forecast_scores, forecast_changes.ISSUED_FORECAST_SCORES_SQL),
+    "long_scores": (scorecards.long_scores, scorecards.LONG_SCORES_SQL),
+    "model_change_recovery": (forecast_changes.model_change_recovery, forecast_changes.MODEL_CHANGE_RECOVERY_SQL),
+    "cold_start_correction": (forecast_changes.cold_start_correction, forecast_changes.COLD_START_CORRECTION_SQL),
+    "flatten_params": (experiments.flatten_params, experiments.FLATTEN_PARAMS_SQL),
+    "run_labels": (grids.run_labels, grids.RUN_LABELS_SQL),
+    "pair_errors": (verification.pair_errors, verification.PAIR_ERRORS_SQL),
+    "attention_examples": (training.attention_examples, training.ATTENTION_EXAMPLES_SQL),
     "error_by_dimensions": (verification.error_by_dimensions, verification.ERROR_BY_DIMENSIONS_SQL),
 }
 
@@ -124,8 +150,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, name, folder):
     root = os.path.join(data_root(), folder)
-    job, sql = CASES[name]
-    got = normalized_rows(job(spark, root).collect(), 6)
-    want = normalized_rows(duck(root).execute(sql).fetchall(), 6)
+    job, sql, *digits = CASES[name]
+    got = normalized_rows(job(spark, root).collect(), *(digits or [6]))
+    want = normalized_rows(duck(root).execute(sql).fetchall(), *(digits or [6]))
     assert len(got) == len(want), f"{name}: {len(got)} rows, expected {len(want)}"
     assert got == want

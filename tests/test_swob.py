@@ -8,9 +8,10 @@ from xml.parsers import expat
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import data_root
+from tests.conftest import data_root, normalized_rows
+from tests.test_oracles import duck
 from tests.test_plans import plan
-from wxcast.plans import documents
+from wxcast.plans import documents, station_reports
 from wxcast.sources.swob import parsed
 
 
@@ -179,3 +180,13 @@ def test_well_formed_documents_as_the_xml_parser_sees_them(spark):
             fine = False
         assert found[i].ok == fine, text
     assert [tuple(e) for e in found[9].elements] == [("x", "<1"), ("y", None)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_networks_are_stacked_unchanged(spark, folder):
+    root = os.path.join(data_root(), folder)
+    rows = station_reports.all_networks(spark, root)
+    assert rows.columns == ["network", "station", "valid", "latitude", "longitude", "elevation", "obs_2t", "obs_prmsl"]
+    want = duck(root).execute(station_reports.SURFACE_REPORTS_SQL).fetchall()
+    want += [("swob", r.msc_id, r.obs_time, r.latitude, r.longitude, r.elevation, r.air_temp, r.mslp) for r in documents.swob_ingest(spark, root).collect()]
+    assert normalized_rows(rows.collect(), 6) == normalized_rows(want, 6)

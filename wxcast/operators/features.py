@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxcast.functions.timekeys import valid_time
+from wxcast.sources.pairs import in_range
 
 # Inputs of the exported training set, in order.
 EXPORT_FORECAST_FEATURES = ["gdps_2t", "gdps_2d", "gdps_10si", "gdps_prmsl"]
@@ -22,14 +23,14 @@ def cyclic_features(valid):
 
 def training_features(pairs: DataFrame) -> DataFrame:
     """Split 2019 runs into train and 2020 runs into validation, with the feature vector."""
-    year = F.year("forecast_time")
-    split = F.when(year == 2019, "train").when(year == 2020, "validation")
+    split = F.when(F.col("forecast_time") < F.lit("2020-01-01").cast("timestamp"), "train").otherwise("validation")
     valid = valid_time(F.col("forecast_time"), F.col("step"))
     feats = [F.col(c) for c in EXPORT_FORECAST_FEATURES] + cyclic_features(valid) + [F.col("step") / LEAD_SCALE_SECONDS]
     not_null = F.col("obs_2t").isNotNull()
     for c in EXPORT_FORECAST_FEATURES:
         not_null = not_null & F.col(c).isNotNull()
-    return pairs.where(split.isNotNull() & not_null).select(
+    # A time range, unlike a year, can skip data in the scan.
+    return pairs.where(in_range("forecast_time", "2019-01-01", "2021-01-01") & not_null).select(
         "station", "forecast_time", "step_id", split.alias("split"),
         F.array(*[f.cast("double") for f in feats]).alias("features"),
         F.col("obs_2t").alias("target"),
@@ -166,15 +167,14 @@ def as_vector(df: DataFrame, col: str = "features") -> DataFrame:
     return df.withColumn(col, array_to_vector(col))
 
 
-def error_columns(df: DataFrame, pairs: list[tuple[str, str, str]]) -> DataFrame:
-    """Signed, squared and absolute error (forecast - observed) for each (name, forecast, observed)."""
-    out = {}
-    for name, fc, ob in pairs:
-        e = F.col(fc) - F.col(ob)
-        out[f"error_{name}"] = e
-        out[f"sq_error_{name}"] = e * e
-        out[f"abs_error_{name}"] = F.abs(e)
-    return df.withColumns(out)
+def error_columns(df: DataFrame, errors: dict[str, Column]) -> DataFrame:
+    """Add ``error_``, ``squared_error_`` and ``abs_error_`` columns for each named error expression."""
+    named = df.withColumns({f"error_{name}": e for name, e in errors.items()})
+    powers = {}
+    for name in errors:
+        e = F.col(f"error_{name}")
+        powers |= {f"squared_error_{name}": e * e, f"abs_error_{name}": F.abs(e)}
+    return named.withColumns(powers)
 
 
 def one_hot_stations(encoded: DataFrame, n_stations: int, index_col: str = "station_idx", out_col: str = "station_onehot") -> DataFrame:

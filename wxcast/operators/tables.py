@@ -48,17 +48,16 @@ class ColumnRule:
 
 
 def apply_rules(df: DataFrame, rules: list[ColumnRule], keep: list[str] | None = None) -> DataFrame:
-    """Compile user rules into one ``select``; inputs missing from ``df`` give NULL outputs."""
+    """Compile user rules into one ``select``; inputs missing from ``df`` count as NULL."""
     present = set(df.columns)
+    needed = F.lit(True)
     cols = [F.col(c) for c in (keep or [])]
     for r in rules:
         src = F.col(r.input) if r.input in present else F.lit(None).cast("double")
         cols.append(r.conversion(src).alias(r.output))
-    out = df.select(*cols)
-    for r in rules:
         if r.required:
-            out = out.where(F.col(r.output).isNotNull())
-    return out
+            needed &= src.isNotNull()
+    return df.where(needed).select(*cols)
 
 
 def transform_chain(df: DataFrame, steps: list[Callable[[DataFrame], DataFrame]]) -> DataFrame:

@@ -56,10 +56,14 @@ def experiment_duration(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def flatten_params(runs: DataFrame) -> DataFrame:
-    """Nested parameters as one row per (run, dotted key, value)."""
-    e = runs.select("run_id", F.explode("params").alias("key", "value"))
-    return e.select("run_id", F.regexp_replace("key", "/", ".").alias("key"), "value")
+def flatten_params(spark: SparkSession, root: str) -> DataFrame:
+    """Every run's parameters under dotted keys, however the run was logged.
+
+    If several names of a run give one key, the first in byte order supplies the value.
+    """
+    named = read_table(spark, root, "experiment_runs").select("run_id", F.explode("params").alias("name", "value"))
+    key = F.replace("name", F.lit("/"), F.lit(".")).alias("key")
+    return named.groupBy("run_id", key).agg(F.min(F.struct("name", "value")).alias("first")).select("run_id", "key", "first.value")
 
 
 # Reference SQL (DuckDB) of the jobs above, for tests.
@@ -92,3 +96,9 @@ SELECT coalesce(params['model.name'], params['model/name']) AS model, count(*) A
        sum(end_time - start_time) / 3600000.0 AS hours
 FROM experiment_runs WHERE end_time IS NOT NULL GROUP BY ALL
 """
+
+FLATTEN_PARAMS_SQL = """
+WITH e AS (SELECT run_id, unnest(map_entries(params)) AS p FROM experiment_runs)
+SELECT run_id, replace(p.key, '/', '.'), p.value FROM e
+QUALIFY row_number() OVER (PARTITION BY run_id, replace(p.key, '/', '.') ORDER BY p.key) = 1
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wxcast.functions.timekeys import STEP_SECONDS, valid_time_from_step_id
 from wxcast.functions.units import fahrenheit_to_celsius, kelvin_to_celsius
 from wxcast.operators.asof import nearest_within
+from wxcast.operators.features import run_time_from_label
 from wxcast.operators.interpolation import (
     CANDIDATE_ORDER,
     at_stencils,
@@ -96,6 +97,20 @@ def limit_per_run(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     return parts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).select("path")
 
 
+def run_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The archive's run labels as run times and as the date and time numbers of grid messages.
+
+    Labels that name no run keep their row, without times.
+    """
+    parts = F.split("path", "/")
+    labels = files_table(spark, root).where(F.size(parts) >= 3).select(F.get(parts, F.lit(1)).alias("label")).distinct()
+    time = F.when(F.col("label").rlike("^[0-9]{10}$") & (F.length("label") == 10), run_time_from_label(F.col("label")))
+    return labels.withColumn("forecast_time", time).select(
+        "label", "forecast_time", F.date_format("forecast_time", "yyyyMMdd").cast("int").alias("data_date"),
+        (F.hour("forecast_time") * 100).alias("data_time"),
+    )
+
+
 # ---------------------------------------------------------------- message scans
 
 
@@ -582,3 +597,9 @@ NODE_CLIMATOLOGY_SQL = GRID_SCAN_SQL.rsplit("SELECT", 1)[0] + """
 SELECT field, step_id, g.lat0 + (k // g.nx) * g.dlat AS latitude, g.lon0 + (k % g.nx) * g.dlon AS longitude,
        count(value) AS n_runs, avg(CAST(value AS DOUBLE)) AS mean_value FROM v GROUP BY ALL
 """
+
+RUN_LABELS_SQL = """
+WITH l AS (SELECT DISTINCT split_part(path, '/', 2) AS label FROM grid_files WHERE len(string_split(path, '/')) >= 3),
+t AS (SELECT label, CASE WHEN regexp_full_match(label, '[0-9]{10}') THEN try_strptime(label, '%Y%m%d%H') END AS t FROM l)
+SELECT label, t, CAST(strftime(t, '%Y%m%d') AS INTEGER), CAST(hour(t) * 100 AS INTEGER) FROM t
+"""

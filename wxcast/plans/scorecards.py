@@ -13,6 +13,7 @@ from wxcast.functions.scores import angular_error
 from wxcast.operators.features import TARGET_DEVIATION
 from wxcast.operators.folds import month_starts
 from wxcast.operators.linear import fit_cells
+from wxcast.operators.tables import metrics_unpivot, tagged_union
 from wxcast.plans.correctors import DAY, MOS_SPLITS, mos_cells
 from wxcast.plans.verification import monthly_corrections
 from wxcast.sources.pairs import in_range, load_pairs, scored_rows
@@ -97,6 +98,19 @@ def corrector_comparison(spark: SparkSession, root: str, history_days: int = 29)
     ]))).select("corrector", "step_id", "n", "bias", "mae", "rmse", "skill")
 
 
+def long_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The scores of all correctors and of all forecast elements in one long table, a score per row."""
+
+    def long(wide: DataFrame, series: str) -> DataFrame:
+        scores = [c for c in wide.columns if c not in (series, "step_id")]
+        doubles = wide.select(F.col(series).alias("series"), "step_id", *[F.col(c).cast("double") for c in scores])
+        return metrics_unpivot(doubles, ["series", "step_id"], scores)
+
+    both = {"corrector": corrector_comparison(spark, root), "element": verification_scorecard(spark, root)}
+    stacked = tagged_union({series: long(wide, series) for series, wide in both.items()}, "evaluation")
+    return stacked.select("evaluation", "series", "step_id", "variable", "value")
+
+
 def evaluation_set_scores(spark: SparkSession, root: str) -> DataFrame:
     """A corrector trained on the reference stations, scored on all, the reference and the new stations."""
     subset = F.col("subset")
@@ -267,3 +281,13 @@ b AS (SELECT start, days, count(*) AS n, sqrt(avg(e * e)) AS raw, sqrt(avg(c * c
 SELECT start, days, CAST(coalesce(n_train, 0) AS BIGINT), coalesce(n, 0), raw, cor
 FROM f LEFT JOIN a USING (start, days) LEFT JOIN b USING (start, days)
 """
+
+LONG_SCORES_SQL = "WITH c(series, step_id, n, bias, mae, rmse, skill) AS (" + CORRECTOR_COMPARISON_SQL + """),
+e(series, step_id, n, bias, mae, rmse, n_stations, best_rmse, worst_rmse) AS (""" + VERIFICATION_SCORECARD_SQL + """),
+cd AS (SELECT series, step_id, COLUMNS(* EXCLUDE (series, step_id))::DOUBLE FROM c),
+ed AS (SELECT series, step_id, COLUMNS(* EXCLUDE (series, step_id))::DOUBLE FROM e)
+SELECT 'corrector', series, step_id, variable, value FROM cd UNPIVOT INCLUDE NULLS (value FOR variable IN (n, bias, mae, rmse, skill))
+UNION ALL
+SELECT 'element', series, step_id, variable, value FROM ed
+UNPIVOT INCLUDE NULLS (value FOR variable IN (n, bias, mae, rmse, n_stations, best_rmse, worst_rmse))
+"""

@@ -2,6 +2,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from fractions import Fraction
 
@@ -12,6 +13,7 @@ from wxcast.functions.timekeys import forecast_id, model_version
 from wxcast.operators.features import network_features, target_scaled
 from wxcast.operators.folds import FoldPart, calendar_fold_parts, fold_summary
 from wxcast.operators.ranking import with_positions
+from wxcast.operators.tables import DEFAULT_SPLIT, date_split, transform_chain
 from wxcast.sources.pairs import KEY, in_range, load_pairs, scored_rows
 from wxcast.sources.tables import read_table, utc_time
 
@@ -156,21 +158,54 @@ def training_export(spark: SparkSession, root: str) -> DataFrame:
     return training_features(load_pairs(spark, root))
 
 
+def network_input(stations: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Transform of pair rows into normalised features, target and the ids that select embeddings.
+
+    Rows without one of the features are left out; a missing report gives a NULL target, and a
+    station that the catalogue lacks the id -1.
+    """
+    ids = stations.groupBy("station").agg(F.min("station_id").cast("long").alias("station_id"))
+
+    def prepare(pairs: DataFrame) -> DataFrame:
+        rows = pairs.select(
+            *KEY, forecast_id(F.col("forecast_time")).alias("forecast_id"), model_version(F.col("forecast_time")).alias("model_id"),
+            F.array(*network_features()).alias("features"), target_scaled(F.col("obs_2t")).alias("target"),
+        ).where(F.forall("features", lambda x: x.isNotNull()))
+        return rows.join(ids, "station", "left").select(
+            *KEY, F.coalesce("station_id", F.lit(-1).cast("long")).alias("station_id"), "forecast_id", "model_id", "features", "target"
+        )
+
+    return prepare
+
+
 def model_features(spark: SparkSession, root: str) -> DataFrame:
-    """The networks' input: normalised features and target, and the ids that select embeddings.
+    """The networks' input: normalised features and target, and the ids that select embeddings."""
+    return network_input(read_table(spark, root, "stations"))(load_pairs(spark, root))
+
 
-    Rows without one of the features are left out; a missing report gives a NULL target.
+def group_stations(rows: DataFrame) -> DataFrame:
+    """One example per run and lead: its stations' ids, features and targets in order of their codes.
+
+    An example is as long as the station list.
     """
-    ids = read_table(spark, root, "stations").groupBy("station").agg(F.min("station_id").cast("long").alias("station_id"))
-    rows = load_pairs(spark, root).select(
-        *KEY, forecast_id(F.col("forecast_time")).alias("forecast_id"), model_version(F.col("forecast_time")).alias("model_id"),
-        F.array(*network_features()).alias("features"), target_scaled(F.col("obs_2t")).alias("target"),
-    ).where(F.forall("features", lambda x: x.isNotNull()))
-    return rows.join(ids, "station", "left").select(
-        *KEY, F.coalesce("station_id", F.lit(-1).cast("long")).alias("station_id"), "forecast_id", "model_id", "features", "target"
+    members = F.sort_array(F.collect_list(F.struct("station", "station_id", "features", "target")))
+    grouped = rows.groupBy("forecast_time", "step_id", "split").agg(members.alias("m"))
+    return grouped.select(
+        "forecast_time", "step_id", "split", F.size("m").cast("long").alias("n_stations"),
+        F.col("m.station_id").alias("station_ids"), F.col("m.features").alias("features"), F.col("m.target").alias("targets"),
     )
 
 
+def attention_examples(spark: SparkSession, root: str, steps: list[Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
+    """The attention model's examples from pair rows, by a chain of transforms that the caller may choose and order.
+
+    Without ``steps`` rows are normalised and assembled, split by run time, and grouped.
+    """
+    if steps is None:
+        steps = [network_input(read_table(spark, root, "stations")), lambda rows: date_split(rows, DEFAULT_SPLIT), group_stations]
+    return transform_chain(load_pairs(spark, root), steps)
+
+
 def calendar_folds(spark: SparkSession, root: str) -> DataFrame:
     """Monthly folds, 24 h gap, 90-day training cap: rows and time extremes per part."""
     parts = calendar_fold_parts(datetime(2020, 12, 1), datetime(2021, 11, 30))
@@ -323,3 +358,12 @@ SELECT f.station, forecast_time, step_id, coalesce(station_id, -1),
        features, (obs_2t - 10.565) / 12.662
 FROM f LEFT JOIN ids ON ids.station = f.station WHERE len(list_filter(features, lambda x: x IS NULL)) = 0
 """
+
+ATTENTION_EXAMPLES_SQL = """
+WITH f(station, forecast_time, step_id, station_id, forecast_id, model_id, features, target) AS (""" + MODEL_FEATURES_SQL + """),
+s AS (SELECT *, CASE WHEN forecast_time < TIMESTAMPTZ '2020-07-01 00:00:00+00' THEN 'train'
+                     WHEN forecast_time < TIMESTAMPTZ '2020-12-01 00:00:00+00' THEN 'validation' ELSE 'test' END AS split FROM f
+      WHERE forecast_time >= TIMESTAMPTZ '2019-01-01 00:00:00+00' AND forecast_time < TIMESTAMPTZ '2021-12-01 00:00:00+00')
+SELECT forecast_time, step_id, split, count(*), list(station_id ORDER BY station), list(features ORDER BY station), list(target ORDER BY station)
+FROM s GROUP BY ALL
+"""

@@ -4,15 +4,17 @@ All scores use error = forecast - observation, pooled over rows.
 """
 from __future__ import annotations
 
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxcast.functions.scores import angular_error, gaussian_crps as crps_expr, score_aggs
 from wxcast.functions.timekeys import STEP_SECONDS
+from wxcast.operators.features import error_columns
 from wxcast.operators.ranking import exact_quantiles
 from wxcast.operators.selection import selected_quantiles
-from wxcast.sources.pairs import FORECAST_FIELDS, in_range, load_pairs, scored_rows
+from wxcast.sources.pairs import FORECAST_FIELDS, KEY, in_range, load_pairs, scored_rows
 
 SPLIT_DATE = "2020-12-01"
 
@@ -91,6 +93,24 @@ def column_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def difference(element: str) -> Column:
+    return F.col(f"gdps_{element}") - F.col(f"obs_{element}")
+
+
+def direction_angle(element: str) -> Column:
+    return angular_error(F.col(f"gdps_{element}"), F.col(f"obs_{element}"))
+
+
+#: The elements of the error table, with the error function of each.
+ELEMENT_ERRORS = {"2t": difference, "2r": difference, "10si": difference, "10wdir": direction_angle}
+
+
+def pair_errors(spark: SparkSession, root: str, errors: dict[str, Callable[[str], Column]] = ELEMENT_ERRORS) -> DataFrame:
+    """Every pair row with the signed, squared and absolute error of the caller's elements."""
+    found = error_columns(load_pairs(spark, root), {element: error(element) for element, error in errors.items()})
+    return found.select(*KEY, *[f"{kind}{element}" for element in errors for kind in ("error_", "squared_error_", "abs_error_")])
+
+
 def error_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of attributes and forecast fields with the error, one pass."""
     pairs = load_pairs(spark, root)
@@ -392,3 +412,9 @@ SELECT CAST(GROUPING_ID(lead_day, station, step_id, valid_hour) AS BIGINT) AS gr
        avg(e * e) AS mse, sqrt(avg(e * e)) AS rmse
 FROM r GROUP BY GROUPING SETS ((step_id), (station, step_id), (valid_hour), (lead_day))
 """
+
+PAIR_ERRORS_SQL = """
+WITH e AS (SELECT station, forecast_time, step_id, gdps_2t - obs_2t AS a, gdps_2r - obs_2r AS b, gdps_10si - obs_10si AS c,
+           radians(180 - abs(180 - abs(gdps_10wdir - obs_10wdir))) AS d FROM pairs)
+SELECT station, forecast_time, step_id, a, a * a, abs(a), b, b * b, abs(b), c, c * c, abs(c), d, d * d, abs(d) FROM e
+"""
