@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.conftest import data_root
@@ -249,3 +250,12 @@ def test_empty_tables(spark):
     assert secret_scan.scan_secrets(docs, secret_scan.train_network(docs)).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert posting_lists.nearest_neighbours(vectors, F.lit(True)).count() == 0
+
+
+def test_very_long_words_encode_like_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    codec, library = bpe.Codec(PieceFile.load(path)), Tokenizer.from_file(path)
+    rng = random.Random(3)
+    for text in ["a" * 3001, "ab" * 900, "é" * 500, "".join(rng.choices("aeinrst", k=4000))]:
+        assert codec.encode(text) == library.encode(text, add_special_tokens=False).ids
+    assert len(codec.encode("a" * 300_000)) > 1000

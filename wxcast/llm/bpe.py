@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -32,7 +33,8 @@ class Codec:
         self._joined = {
             t[i : i + 2] for t in (p.removesuffix(pieces.end) for p in pieces.ids) for i in range(len(t) - 1)
         }
-        self._fragments = Memo(self._encode_fragment, FRAGMENTS_KEPT)
+        self._inner = Memo(self._encode_fragment, FRAGMENTS_KEPT)
+        self._last = Memo(lambda text: self._encode_fragment(text, pieces.end), FRAGMENTS_KEPT)
         self._chunks = Memo(self._encode_chunk, CHUNKS_KEPT)
         self._text_of = {i: p for p, i in (pieces.ids | pieces.special).items()}
         self._special = regex.compile("(" + "|".join(map(regex.escape, pieces.special)) + ")") if pieces.special else None
@@ -42,31 +44,40 @@ class Codec:
         cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self._joined]
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
-    def _encode_fragment(self, key: tuple[str, bool]) -> tuple[int, ...]:
-        """Ids of a fragment; the flag tells whether it ends its word."""
-        text, last = key
-        parts = list(text)
-        if last:
-            parts[-1] += self._pieces.end
-        never = len(self._rank)
-        ranks = [self._rank.get(pair, never) for pair in zip(parts, parts[1:])]
-        while ranks and (lowest := min(ranks)) < never:
-            i = ranks.index(lowest)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = self._rank.get((parts[i - 1], parts[i]), never)
-            if i < len(ranks):
-                ranks[i] = self._rank.get((parts[i], parts[i + 1]), never)
-        return tuple(self._pieces.ids[p] for p in parts)
+    def _encode_fragment(self, text: str, end: str = "") -> tuple[int, ...]:
+        """Ids of a fragment, followed by ``end`` if it ends its word.
+
+        Pairs wait in a heap by rank and place, and parts know their neighbours, so a merge costs the
+        same in a fragment of any length.
+        """
+        parts: list[str | None] = list(text)
+        parts[-1] += end
+        before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
+        rank = self._rank.get
+        waiting = [(r, i) for i, pair in enumerate(zip(parts, parts[1:])) if (r := rank(pair)) is not None]
+        heapify(waiting)
+        while waiting:
+            lowest, i = heappop(waiting)
+            j = after[i]
+            # Merges make waiting pairs out of date.
+            if parts[i] is None or j == len(parts) or rank((parts[i], parts[j])) != lowest:
+                continue
+            parts[i] += parts[j]
+            parts[j], after[i] = None, after[j]
+            if after[j] < len(parts):
+                before[after[j]] = i
+            for left in (before[i], i):
+                if left >= 0 and after[left] < len(parts) and (r := rank((parts[left], parts[after[left]]))) is not None:
+                    heappush(waiting, (r, left))
+        return tuple(self._pieces.ids[p] for p in parts if p is not None)
 
     def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
         ids: list[int] = []
         for word in self._pieces.words(chunk):
             *inner, last = self.fragments(word)
             for fragment in inner:
-                ids += self._fragments[fragment, False]
-            ids += self._fragments[last, True]
+                ids += self._inner[fragment]
+            ids += self._last[last]
         return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
@@ -102,8 +113,15 @@ def bpe_functions(spark: SparkSession, path: str):
     @F.pandas_udf("array<int>")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(path, pieces)
+        text, ids = None, np.empty(0, np.int32)
         for batch in texts:
-            yield pd.Series([np.array(codec.encode(t or ""), np.int32) for t in batch], dtype=object)
+            found = []
+            for t in batch:
+                # Repeated rows of a mix follow each other and are encoded once.
+                if t != text:
+                    text, ids = t, np.array(codec.encode(t or ""), np.int32)
+                found.append(ids)
+            yield pd.Series(found, dtype=object)
 
     @F.pandas_udf("string")
     def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:

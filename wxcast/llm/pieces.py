@@ -53,14 +53,19 @@ class PieceFile:
 
 
 class Memo(dict):
-    """A bounded memo of a pure function; it starts anew when it is full."""
+    """A bounded memo of a pure function of a text; it starts anew when it is full.
 
-    def __init__(self, function, most: int) -> None:
+    Texts longer than ``longest`` hardly ever come again and are not kept, so ``most`` bounds its memory.
+    """
+
+    def __init__(self, function, most: int, longest: int = 64) -> None:
         super().__init__()
-        self._function, self._most = function, most
+        self._function, self._most, self._longest = function, most, longest
 
     def __missing__(self, key):
         value = self._function(key)
+        if len(key) > self._longest:
+            return value
         if len(self) >= self._most:
             self.clear()
         self[key] = value
