@@ -37,9 +37,17 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest id of each group of near duplicates."""
-    first = jaccard_join.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The document of smallest id of each group of near duplicates.
+
+    Rows that share an id but not a text count as documents of their own; rows without an id go.
+    """
+    docs = docs.where(F.col("doc_id").isNotNull())
+    # A number for each id and text, since the join below must not confuse texts of one id.
+    numbered = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = jaccard_join.near_duplicates(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    named = groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
+    first = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    return numbered.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
