@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from wxcast.llm.pieces import Memo, PieceFile, plain_chunks
 
 #: Entries of a worker's memos of text chunks and of fragments.
-CHUNKS_KEPT, FRAGMENTS_KEPT = 300_000, 200_000
+CHUNKS_KEPT, FRAGMENTS_KEPT = 300_000, 150_000
+
+#: Encoded texts that a worker gathers before it passes them on.
+TEXTS_TOGETHER = 500
 
 
 class Codec:
@@ -33,8 +36,7 @@ class Codec:
         self._joined = {
             t[i : i + 2] for t in (p.removesuffix(pieces.end) for p in pieces.ids) for i in range(len(t) - 1)
         }
-        self._inner = Memo(self._encode_fragment, FRAGMENTS_KEPT)
-        self._last = Memo(lambda text: self._encode_fragment(text, pieces.end), FRAGMENTS_KEPT)
+        self._fragments = Memo(self._encode_fragment, FRAGMENTS_KEPT)
         self._chunks = Memo(self._encode_chunk, CHUNKS_KEPT)
         self._text_of = {i: p for p, i in (pieces.ids | pieces.special).items()}
         self._special = regex.compile("(" + "|".join(map(regex.escape, pieces.special)) + ")") if pieces.special else None
@@ -44,14 +46,16 @@ class Codec:
         cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self._joined]
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
-    def _encode_fragment(self, text: str, end: str = "") -> tuple[int, ...]:
-        """Ids of a fragment, followed by ``end`` if it ends its word.
+    def _encode_fragment(self, text: str) -> tuple[int, ...]:
+        """Ids of a fragment; one that ends its word is followed by a space.
 
         Pairs wait in a heap by rank and place, and parts know their neighbours, so a merge costs the
         same in a fragment of any length.
         """
         parts: list[str | None] = list(text)
-        parts[-1] += end
+        if parts[-1] == " ":
+            parts.pop()
+            parts[-1] += self._pieces.end
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
         rank = self._rank.get
         waiting = [(r, i) for i, pair in enumerate(zip(parts, parts[1:])) if (r := rank(pair)) is not None]
@@ -76,8 +80,8 @@ class Codec:
         for word in self._pieces.words(chunk):
             *inner, last = self.fragments(word)
             for fragment in inner:
-                ids += self._inner[fragment]
-            ids += self._last[last]
+                ids += self._fragments[fragment]
+            ids += self._fragments[last + " "]
         return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
@@ -115,13 +119,14 @@ def bpe_functions(spark: SparkSession, path: str):
         codec = _codec(path, pieces)
         text, ids = None, np.empty(0, np.int32)
         for batch in texts:
-            found = []
-            for t in batch:
-                # Repeated rows of a mix follow each other and are encoded once.
-                if t != text:
-                    text, ids = t, np.array(codec.encode(t or ""), np.int32)
-                found.append(ids)
-            yield pd.Series(found, dtype=object)
+            for start in range(0, len(batch), TEXTS_TOGETHER):
+                found = []
+                for t in batch[start : start + TEXTS_TOGETHER]:
+                    # Repeated rows of a mix follow each other and are encoded once.
+                    if t != text:
+                        text, ids = t, np.array(codec.encode(t or ""), np.int32)
+                    found.append(ids)
+                yield pd.Series(found, dtype=object)
 
     @F.pandas_udf("string")
     def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:

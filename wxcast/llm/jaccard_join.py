@@ -171,8 +171,9 @@ def block_components(sizes: np.ndarray, tokens: list[np.ndarray]) -> np.ndarray:
         incidence = np.zeros((count, 2048), np.float32)
         incidence[owner[~few][here], place[here] - start] = 1
         common += incidence @ incidence.T
-    # In whole numbers, so that a pair at exactly the least similarity is linked at any size.
-    linked = (100 + SIMILAR) * common.astype(np.int64) >= SIMILAR * (sizes[:, None] + sizes)
+    # The least number of common tokens, in whole numbers: pairs at exactly the least similarity are linked.
+    sizes = sizes.astype(np.int32)
+    linked = common >= -(-SIMILAR * (sizes[:, None] + sizes) // (100 + SIMILAR))
     root = np.full(count, -1)
     for i in range(count):
         if root[i] < 0:
