@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from itertools import chain
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,10 @@ from pyspark.sql import functions as F
 from wxcast.llm.pieces import Memo, PieceFile, plain_chunks
 
 #: Entries of a worker's memos of text chunks and of fragments.
-CHUNKS_KEPT, FRAGMENTS_KEPT = 300_000, 150_000
+CHUNKS_KEPT, FRAGMENTS_KEPT = 300_000, 200_000
+
+#: Parts up to which looking at all pairs is quicker than a heap of them.
+SHORT_FRAGMENT = 40
 
 #: Encoded texts that a worker gathers before it passes them on.
 TEXTS_TOGETHER = 500
@@ -43,19 +47,41 @@ class Codec:
 
     def fragments(self, word: str) -> list[str]:
         """``word`` cut at every certain boundary."""
-        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self._joined]
+        joined = self._joined
+        cuts = [i for i, pair in enumerate(map(add, word, word[1:]), 1) if pair not in joined]
+        if not cuts:
+            return [word]
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
     def _encode_fragment(self, text: str) -> tuple[int, ...]:
-        """Ids of a fragment; one that ends its word is followed by a space.
-
-        Pairs wait in a heap by rank and place, and parts know their neighbours, so a merge costs the
-        same in a fragment of any length.
-        """
-        parts: list[str | None] = list(text)
+        """Ids of a fragment; one that ends its word is followed by a space."""
+        parts = list(text)
         if parts[-1] == " ":
             parts.pop()
             parts[-1] += self._pieces.end
+        merged = self._merge_short(parts) if len(parts) <= SHORT_FRAGMENT else self._merge_long(parts)
+        return tuple(map(self._pieces.ids.__getitem__, merged))
+
+    def _merge_short(self, parts: list[str]) -> list[str]:
+        """Merge the pair of lowest rank, the first of equal ones, until none is left; looks at all pairs each time."""
+        rank, never = self._rank.get, len(self._rank)
+        ranks = [rank(pair, never) for pair in zip(parts, parts[1:])]
+        ranks.append(never)  # behind the last part there is no pair
+        while (lowest := min(ranks)) < never:
+            i = ranks.index(lowest)
+            parts[i] += parts.pop(i + 1)
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), never)
+            if i + 1 < len(parts):
+                ranks[i] = rank((parts[i], parts[i + 1]), never)
+        return parts
+
+    def _merge_long(self, parts: list[str | None]) -> list[str]:
+        """The same for long fragments: pairs wait in a heap and parts know their neighbours.
+
+        A merge then costs about the same in a fragment of any length.
+        """
         before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
         rank = self._rank.get
         waiting = [(r, i) for i, pair in enumerate(zip(parts, parts[1:])) if (r := rank(pair)) is not None]
@@ -73,7 +99,7 @@ class Codec:
             for left in (before[i], i):
                 if left >= 0 and after[left] < len(parts) and (r := rank((parts[left], parts[after[left]]))) is not None:
                     heappush(waiting, (r, left))
-        return tuple(self._pieces.ids[p] for p in parts if p is not None)
+        return [p for p in parts if p is not None]
 
     def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
         ids: list[int] = []
