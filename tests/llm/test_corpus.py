@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -259,3 +260,16 @@ def test_very_long_words_encode_like_the_library():
     for text in ["a" * 3001, "ab" * 900, "é" * 500, "".join(rng.choices("aeinrst", k=4000))]:
         assert codec.encode(text) == library.encode(text, add_special_tokens=False).ids
     assert len(codec.encode("a" * 300_000)) > 1000
+
+
+def test_index_entries_come_from_arrays_of_numbers_and_few_sets_at_a_time():
+    rng = np.random.default_rng(3)
+    tokens = [np.unique(rng.integers(0, 1 << 60, 40)) for _ in range(1200)]
+    holders = [rng.integers(2, 60, len(t)) for t in tokens]
+    sets = pd.DataFrame({"id": range(1200), "n": [len(t) + 3 for t in tokens], "holders": holders, "tokens": tokens})
+    parts = list(jaccard_join._entries(iter([sets])))
+    assert max(map(len, parts)) <= jaccard_join.SETS_TOGETHER
+    got = pd.concat(parts)
+    assert got["id"].tolist() == list(range(1200)) and set(got["own"]) == {3}
+    for n, h, t, entry in zip(sets["n"], holders, tokens, got["entry"]):
+        assert entry.tolist() == jaccard_join.index_entries(n, h, t).tolist()

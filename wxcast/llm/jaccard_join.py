@@ -38,6 +38,9 @@ FREQUENT = 32
 #: Weight of a block; a set weighs its tokens and a fixed part, which bounds the sets of a block.
 BLOCK_WEIGHT, SET_WEIGHT = 400_000, 200
 
+#: Documents whose tokens a worker holds at a time, however many rows it is handed.
+SETS_TOGETHER = 500
+
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
 _RANDOM = np.random.default_rng(20)
@@ -78,6 +81,12 @@ def _may_differ(n):
     return n - -(-SIMILAR * n // 100)
 
 
+def _some_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch), SETS_TOGETHER):
+            yield batch.iloc[start : start + SETS_TOGETHER]
+
+
 def _first_looks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each document's set: size, digest, and its tokens low in the hash range, once per distinct set of a task.
 
@@ -86,7 +95,7 @@ def _first_looks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     seen: set[bytes] = set()
     limit = np.uint64(int(FIRST_LOOK * 2**64))
-    for batch in batches:
+    for batch in _some_rows(batches):
         rows = []
         for doc_id, text_key, text in zip(batch["doc_id"], batch["text_key"], batch["text"]):
             tokens = shingle_set(text)
@@ -103,7 +112,7 @@ def _first_looks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _token_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in _some_rows(batches):
         tokens = [shingle_set(t).view(np.int64) for t in batch["text"]]
         yield pd.DataFrame({"id": batch["id"], "n": [len(t) for t in tokens], "tokens": tokens})
 
@@ -140,12 +149,12 @@ def index_entries(n: int, counts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 
 
 def _entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in _some_rows(batches):
         entries = [
-            index_entries(n, np.array([s["holders"] for s in shared]), np.array([s["token"] for s in shared], np.int64))
-            for n, shared in zip(batch["n"], batch["shared"])
+            index_entries(n, np.asarray(holders), np.asarray(tokens, np.int64))
+            for n, holders, tokens in zip(batch["n"], batch["holders"], batch["tokens"])
         ]
-        own = [n - len(shared) for n, shared in zip(batch["n"], batch["shared"])]
+        own = batch["n"] - batch["tokens"].map(len)
         yield pd.DataFrame({"id": batch["id"], "n": batch["n"], "own": own, "entry": entries})
 
 
@@ -210,7 +219,9 @@ def similar_links(sets: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("holders", "token")).alias("shared"))
         .where(F.col("n") - F.size("shared") <= F.col("n") - F.ceil(F.col("n") * SIMILAR / 100))
     )
-    listed = shared.mapInPandas(_entries, "id long, n long, own long, entry array<long>")
+    # Two arrays of numbers: an array of structs would become a Python object for each token of a batch.
+    counted = shared.select("id", "n", F.col("shared.holders").alias("holders"), F.col("shared.token").alias("tokens"))
+    listed = counted.mapInPandas(_entries, "id long, n long, own long, entry array<long>")
     entry = Window.partitionBy("entry")
     members = stored(
         listed.select("id", "n", "own", F.explode("entry").alias("entry"))
