@@ -18,6 +18,7 @@ from wxcast.operators.interpolation import interpolate_to_stations
 from wxcast.operators.pairs import unordered_pairs
 from wxcast.operators.ranking import exact_quantiles, with_positions
 from wxcast.operators.seasonal import circular_sums, lead_neighbours
+from wxcast.plans.training import history_window
 from wxcast.sources.grid import MESSAGES_SCHEMA, label
 from wxcast.sources.metar import clean_reports
 from wxcast.streaming.notifications import parse_announcements, topic_regex
@@ -235,3 +236,20 @@ def test_stations_outside_the_grid_keep_a_null_forecast(spark):
     both = {r.station: r.value for r in t2m_at_stations(msg, st, keep_outside=True).collect()}
     assert inside == {"IN": pytest.approx(283.15)}
     assert both == {"IN": pytest.approx(283.15), "OUT": None}
+
+
+def test_history_has_gaps_late_reports_and_repeated_rows(spark, tmp_path):
+    run = dt.datetime(2020, 3, 31)
+    rows = [("A", run - dt.timedelta(days=d), 1, run - dt.timedelta(days=d, hours=-3), 1.0, 1.0 + d) for d in (0, 1, 2, 30, 31)]
+    rows.append(rows[2])
+    rows.append(("A", run - dt.timedelta(days=5), 1, run, 1.0, 9.0))  # its report is not known before the run
+    rows.append(("A", run - dt.timedelta(days=6), 1, run - dt.timedelta(days=6), 1.0, None))
+    rows.append(("A", run - dt.timedelta(hours=12), 1, run - dt.timedelta(hours=9), 1.0, 7.0))  # another time of day
+    schema = "station string, forecast_time timestamp, step_id int, obs_valid timestamp, obs_2t double, gdps_2t double"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "pairs.parquet"))
+    got = {r.forecast_time: r.history for r in history_window(spark, str(tmp_path)).collect()}
+    want = [None] * 30
+    want[29], want[28], want[0] = 1.0, 2.0, 30.0
+    assert got[run] == want
+    assert got[run - dt.timedelta(days=31)] == [None] * 30
+    assert got[run - dt.timedelta(days=30)] == [None] * 29 + [31.0]

@@ -139,15 +139,18 @@ def history_window(spark: SparkSession, root: str, n_days: int = 30) -> DataFram
     """Trailing same-hour, same-lead errors, hiding reports not yet known at the run time."""
     p = load_pairs(spark, root)
     h = _visible_history(p, n_days)
-    t = F.unix_seconds("forecast_time")
-    # Run time -> (bias, obs_valid): run times are unique within a station-lead series.
-    by_time = F.map_from_entries(F.transform("_hist", lambda e: F.struct(e["t"], e)))
-
-    def element(i):
-        e = F.element_at(by_time, t - (n_days - i) * DAY)
-        return F.when(e["obs_valid"] < F.col("forecast_time"), e["bias"])
+    ago = F.transform("_hist", lambda e: F.floor((F.unix_seconds("forecast_time") - e["t"]) / DAY).cast("int"))
+    known = F.transform("_hist", lambda e: F.when(e["obs_valid"] < F.col("forecast_time"), e["bias"]))
+
+    def on_days(series):
+        """The known error of each day, NULL where the series has none (position 0 is no entry)."""
+        return F.transform(
+            F.sequence(F.lit(n_days), F.lit(1), F.lit(-1)),
+            lambda day: F.get(series["known"], F.array_position(series["ago"], day).cast("int") - 1),
+        )
 
-    hist = F.transform(F.sequence(F.lit(0), F.lit(n_days - 1)), element)
+    # Bound by an outer transform, both arrays are made once per row and not once per day.
+    hist = F.transform(F.array(F.struct(ago.alias("ago"), known.alias("known"))), on_days)[0]
     return h.select(*KEY, hist.cast("array<double>").alias("history"))
 
 
