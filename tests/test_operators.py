@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from wxcast.operators import packed_interpolation
 from wxcast.operators.features import (
     error_columns,
     feature_assemble,
@@ -18,12 +19,12 @@ from wxcast.operators.features import (
     run_time_from_label,
     run_time_from_parts,
 )
-from wxcast.operators.pairing import forecast_project, observation_project, synoptic_filter
+from wxcast.operators.pairing import forecast_columns, forecast_project, observation_project, synoptic_filter
 from wxcast.operators.tables import ColumnRule, apply_rules, date_split, metrics_unpivot, tagged_union
 from wxcast.plans import grids
 from wxcast.sources.grid import MESSAGES_SCHEMA
 from wxcast.sources.metar import network_stations
-from wxcast.sources.pairs import PAIRS_SCHEMA
+from wxcast.sources.pairs import FORECAST_FIELDS, PAIRS_SCHEMA
 from wxcast.sources.tables import broadcast_parts, read_table
 
 T = dt.datetime
@@ -51,6 +52,33 @@ def test_choosing_messages_inside_the_pivot_equals_resolving_them_first(spark, f
     assert sorted(first.collect()) == sorted(inside.collect())
 
 
+def test_packed_fields_equal_one_row_per_message_and_station(spark, monkeypatch):
+    monkeypatch.setattr(packed_interpolation, "STATIONS_TOGETHER", 2)
+    run, south, north = T(2020, 1, 1), (10.0, 20.0, 1.0, 1.0, 3, 3), (11.0, 20.0, 0.5, 1.0, 4, 3)
+    ramp = [280.0 + k * k for k in range(12)]
+    holes = [float("nan"), None, *ramp[2:9]]
+    m = spark.createDataFrame([
+        ("a", 1, run, 0, "2t", "heightAboveGround", 2, "K", south, ramp[:9]),
+        ("b", 1, run, 0, "2t", "heightAboveGround", 2, "K", south, ramp[3:]),
+        ("a", 2, run, 0, "2d", "heightAboveGround", 2, "K", south, holes),
+        ("b", 9, run, 0, "2t", "heightAboveGround", 2, "K", north, ramp),
+        ("b", 8, run, 0, "2r", "heightAboveGround", 2, "%", north, ramp),
+        ("b", 7, run, 1, "2r", "heightAboveGround", 2, "%", north, None),
+    ], MESSAGES_SCHEMA)
+    places = spark.createDataFrame(
+        [("both", 11.3, 21.6), ("edge", 12.0, 22.0), ("south", 10.2, 20.1), ("north", 12.4, 21.0), ("off", 40.0, 21.0),
+         ("nowhere", None, 1.0), ("silent", 11.0, 21.0)],
+        "station string, latitude double, longitude double",
+    )
+    times = F.array(F.lit(run), F.lit(run + dt.timedelta(hours=3)))
+    heard = places.where("station <> 'silent'").select("station", F.explode(times).alias("valid"))
+    got = packed_interpolation.fields_at_reports(grids.labelled(m), places, heard, FORECAST_FIELDS)
+    got = got.select("station", *forecast_columns())
+    want = forecast_project(grids.field_candidates(m, places), prefer=grids.CANDIDATE_ORDER).where("station <> 'silent'")
+    assert got.schema == want.schema and want.count() == 12
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
 def test_the_grid_of_least_origin_serves_where_grids_overlap(spark, tmp_path):
     messages = [
         ("a", 1, T(2020, 1, 1), 0, "2t", "heightAboveGround", 2, "K", (10.0, 20.0, 1.0, 1.0, 3, 3), [280.0] * 9),

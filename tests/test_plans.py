@@ -53,3 +53,9 @@ def test_fact_table_windows_are_partitioned(spark, job):
     for spec in specs:
         parts = re.findall(r"\[([^\]]*)\]", spec)
         assert len(parts) >= 2 and parts[1].strip(), f"window without partition keys: {spec}"
+
+
+def test_pair_rows_are_not_shuffled_once_interpolated(spark):
+    tree = plan(grids.pair_table(spark, root())).split("\n\n")[0]
+    above = tree[: tree.index("MapInArrow")]
+    assert "Exchange" not in above and "Aggregate" not in above and "Join" not in above

@@ -31,17 +31,22 @@ def nearest_within(
     """For each distinct (key, target_time), the nearest report within ``tolerance_s``.
 
     Both ends are included and a tie goes to the earlier report.  Output:
-    key, target_time, report_time and the payload columns.
+    key, target_time, report_time and the payload columns.  Targets without
+    the key column are times that hold for every key.
     """
     payload = payload or []
     width = max(int(tolerance_s), 1)
-    t = targets.select(key, target_time).distinct()
+    on = [key, "_b"] if key in targets.columns else ["_b"]
+    t = targets.select(*on[:-1], target_time).distinct()
     t = t.withColumn("_b", F.explode(F.sequence(
         F.floor(F.unix_seconds(target_time) / width) - 1, F.floor(F.unix_seconds(target_time) / width) + 1
     )))
     r = reports.select(key, report_time, *payload).withColumn("_b", F.floor(F.unix_seconds(report_time) / width))
     d = F.abs(F.unix_seconds(report_time) - F.unix_seconds(target_time))
-    cand = t.join(r, [key, "_b"]).withColumn("_d", d).where(F.col("_d") <= tolerance_s)
+    if key not in targets.columns:
+        # Times are few beside reports, which may all lie in a few busy buckets.
+        t = F.broadcast(t)
+    cand = r.join(t, on).withColumn("_d", d).where(F.col("_d") <= tolerance_s)
     best = cand.groupBy(key, target_time).agg(
         F.min(F.struct("_d", report_time, *payload)).alias("_m")
     )

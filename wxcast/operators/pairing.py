@@ -1,9 +1,9 @@
 """The wide pair table: every forecast field at the stations beside the report.
 
 ``pair_table`` composes the report side (cleaning, projection to
-the units of the pair table) and the forecast side (bilinear fields, pivot
-to ``gdps_<field>`` columns with unit conversion), then the bucketed
-nearest-in-time join.  The output conforms to the declared pair schema.
+the units of the pair table, the bucketed nearest-in-time join) and the
+forecast side (bilinear fields where a report was found, unit conversion).
+The output conforms to the declared pair schema.
 """
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wxcast.functions.timekeys import STEP_SECONDS, valid_time_from_step_id
 from wxcast.functions.units import fahrenheit_to_celsius, kelvin_to_celsius, knots_to_ms, pascal_to_hectopascal
 from wxcast.operators.asof import nearest_within
+from wxcast.operators.packed_interpolation import fields_at_reports
 from wxcast.sources.metar import clean_reports
 from wxcast.sources.pairs import FORECAST_FIELDS, PAIRS_SCHEMA
 from wxcast.sources.tables import conform
@@ -65,6 +66,15 @@ def convert_field(field: str, value: Column) -> Column:
     return value
 
 
+def forecast_columns() -> list[Column]:
+    """Run, step and the ``gdps_<field>`` columns in their units, from a column per field."""
+    return [
+        F.col("forecast_time"), F.col("step_id"),
+        (F.col("step_id").cast("long") * STEP_SECONDS).alias("step"),
+        *[convert_field(f, F.col(f"`{f}`")).cast("double").alias(f"gdps_{f}") for f in FORECAST_FIELDS],
+    ]
+
+
 def forecast_project(fields_long: DataFrame, prefer: list[str] | None = None) -> DataFrame:
     """Long (station, run, step, field, value) to one row per forecast with ``gdps_<field>`` columns.
 
@@ -81,22 +91,17 @@ def forecast_project(fields_long: DataFrame, prefer: list[str] | None = None) ->
         wide = keys.agg(*[
             F.max(F.when(F.col("field") == f, F.struct(*prefer, "value")))["value"].alias(f) for f in FORECAST_FIELDS
         ])
-    return wide.select(
-        "station", "forecast_time", "step_id",
-        (F.col("step_id").cast("long") * STEP_SECONDS).alias("step"),
-        *[convert_field(f, F.col(f"`{f}`")).cast("double").alias(f"gdps_{f}") for f in FORECAST_FIELDS],
-    )
+    return wide.select("station", *forecast_columns())
 
 
-def pair_table(
-    fields_long: DataFrame, reports: DataFrame, tolerance_s: int = 20 * 60, prefer: list[str] | None = None
-) -> DataFrame:
-    """Wide pairs: all forecast fields and the nearest report within the tolerance (both ends included).
+def pair_table(messages: DataFrame, stations: DataFrame, reports: DataFrame, tolerance_s: int = 20 * 60) -> DataFrame:
+    """Wide pairs: all fields of the labelled ``messages`` and the nearest report within the tolerance (both ends included).
 
-    ``prefer`` is passed to ``forecast_project`` when ``fields_long`` holds candidate rows.
+    Reports are matched to valid times first, so fields are interpolated only where there is a report.
     """
-    fc = forecast_project(fields_long, prefer).withColumn("valid", valid_time_from_step_id(F.col("forecast_time"), F.col("step_id")))
+    times = messages.select(valid_time_from_step_id(F.col("forecast_time"), F.col("step_id")).alias("valid"))
     obs = observation_project(clean_reports(reports))
     payload = [c for c in obs.columns if c not in ("station", "obs_valid")]
-    best = nearest_within(fc, obs, tolerance_s, payload=payload)
-    return conform(fc.join(best, ["station", "valid"]), PAIRS_SCHEMA)
+    best = nearest_within(times, obs, tolerance_s, payload=payload)
+    pairs = fields_at_reports(messages, stations, best, FORECAST_FIELDS)
+    return conform(pairs.select(*best.drop("valid").columns, *forecast_columns()), PAIRS_SCHEMA)
